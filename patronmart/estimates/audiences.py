@@ -1,0 +1,87 @@
+"""Distinct buyers of categories, over any span of months and in any pair of categories."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patronmart.plans.lines import customer_lines
+from patronmart.plans.masters import goods_categories
+from patronmart.rules import REPORT_DATE
+from patronmart.sinks.scratch import checkpoint, scratch_folder
+from patronmart.sinks.snapshot import SnapshotTable
+from patronmart.sources.tables import ShopTables, Source, open_tables
+
+# 2^14 registers take 16 KB at most and have a standard error of 0.8%.
+HLL_BITS = 14
+# 2^15 hashes take about 256 KB, are exact below that count, and err by 0.55% of a union above it.
+THETA_BITS = 15
+
+
+def _category_lines(tables: ShopTables, as_of: date) -> DataFrame:
+    """Lines once per category, with a numeric `buyer` because sketches skip an empty text."""
+    lines = customer_lines(tables.order_lines, as_of).withColumn("buyer", F.xxhash64("customer"))
+    return lines.join(goods_categories(tables.goods_work), "goods")
+
+
+def _buyers(sketch: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def buyer_summaries(tables: ShopTables, as_of: date) -> DataFrame:
+    """Per month and category, the exact `line_count` and a HyperLogLog `sketch` of the buyers."""
+    return (
+        _category_lines(tables, as_of)
+        .groupBy("order_month", "category_medium")
+        .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("buyer", HLL_BITS).alias("sketch"))
+    )
+
+
+def buyers_between(summaries: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Estimate each category's buyers over a span of months from the summaries alone."""
+    span = summaries.where(F.col("order_month").between(first_month, last_month))
+    return span.groupBy("category_medium").agg(_buyers("sketch").alias("buyers"))
+
+
+def approx_buyer_counts(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+) -> DataFrame:
+    """Store the buyer summaries, and estimate from them each month's and each year's buyers."""
+    table = SnapshotTable(spark, f"{target or scratch_folder(spark)}/buyer_summaries")
+    summaries = table.publish(buyer_summaries(open_tables(spark, source), as_of), as_of.isoformat())
+    keys = ["order_month", "category_medium"]
+    years = (
+        summaries.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .withColumn("order_month", F.add_months("order_month", "later"))
+        .groupBy(keys)
+        .agg(_buyers("sketch").alias("buyers_12m"))
+    )
+    months = summaries.select(*keys, "line_count", F.hll_sketch_estimate("sketch").alias("buyers"))
+    return months.join(years, keys)
+
+
+def approx_audience_overlap(
+    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Estimate for every two categories how many customers bought from either and from both.
+
+    Lines are reduced to one theta sketch per category. Only the categories' names are paired,
+    which is the shape of the result, and customers never are.
+    """
+    audiences = checkpoint(
+        _category_lines(open_tables(spark, source), as_of)
+        .groupBy(F.col("category_medium").alias("name"))
+        .agg(F.theta_sketch_agg("buyer", THETA_BITS).alias("sketch"))
+    )
+    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return (
+        audiences.agg(F.sort_array(F.collect_list("name")).alias("names"))
+        .select("names", F.posexplode("names").alias("position", "category_a"))
+        .select("category_a", F.explode(later_names).alias("category_b"))
+        .join(audiences.toDF("category_a", "sketch_a"), "category_a")
+        .join(audiences.toDF("category_b", "sketch_b"), "category_b")
+        .select("category_a", "category_b", either.alias("in_either"), both.alias("in_both"))
+        .withColumn("in_both", F.least("in_both", "in_either"))
+    )
