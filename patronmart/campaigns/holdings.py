@@ -8,26 +8,19 @@ from pyspark.sql import functions as F
 from patronmart.functions.coupons import BIRTHDAY, OTHER, coupon_kind
 from patronmart.operators.intervals import first_uncovered_day
 from patronmart.operators.joins import lookup
-from patronmart.operators.ranking import weight_before
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import customer_lines
-from patronmart.plans.wallet import EXPIRY_ORDER, coupon_terms, wallet
+from patronmart.plans.wallet import EXPIRY_ORDER, coupon_terms, numbered, wallet
 from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
 def valid_coupon_ranks(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
-    """Number each customer's unexpired coupons by expiry, birthday and other coupons apart.
-
-    The wallet of a shared account is numbered by many tasks at once.
-    """
+    """Number each customer's unexpired coupons by expiry, birthday and other coupons apart."""
     keys, shown = ["customer", "kind"], ["coupon", "coupon_event", "expires_dt"]
     held = wallet(open_tables(spark, source).coupons, as_of).select(*keys, *shown)
-    return weight_before(held, keys, [*EXPIRY_ORDER, "coupon_event"], F.lit(1), "ahead").select(
-        *keys,
-        (F.col("ahead") + 1).alias("row_no"),
-        *shown,
-        F.datediff("expires_dt", F.lit(as_of)).alias("days_left"),
+    return numbered(held, [*EXPIRY_ORDER, "coupon_event"]).select(
+        *keys, "row_no", *shown, F.datediff("expires_dt", F.lit(as_of)).alias("days_left")
     )
 
 

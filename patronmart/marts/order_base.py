@@ -16,6 +16,10 @@ from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 _DAY = ["customer", "order_date"]
+_DERIVED = (
+    "goods_type order_date ship_date order_rank max_order_rank first_ship_date "
+    "regular_contract_date first_regular_flg"
+).split()
 
 MAIN_COLUMNS = (
     "id customer order_id goods order_date ship_date qty price goods_type order_rank "
@@ -45,7 +49,7 @@ def enriched_lines(tables: ShopTables, as_of: date) -> DataFrame:
         .withColumns(
             {**as_double, "price": F.col("net_price"), "first_regular_flg": first_delivery_flag()}
         )
-        .drop("order_month", "tax_percent", "net_price", "value")
+        .select(*tables.order_lines.columns, *tables.goods_work.drop("goods").columns, *_DERIVED)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmart.functions.coupons import BIRTHDAY, OTHER, coupon_kind, is_unexpired
-from patronmart.operators.ranking import top_per_key
+from patronmart.operators.ranking import top_per_key, weight_before
 
 # Each slot's kind of coupon, and its place within that kind.
 SLOTS = {"birthday": (BIRTHDAY, 1), "other_1": (OTHER, 1), "other_2": (OTHER, 2)}
@@ -21,6 +21,16 @@ def wallet(coupons: DataFrame, as_of: date) -> DataFrame:
     return held.withColumn("kind", coupon_kind())
 
 
+def numbered(held: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All wallet rows with their `row_no` within customer and kind, by `order` with nulls last.
+
+    The wallet of a shared account is numbered by many tasks at once.
+    """
+    ordering = [F.asc_nulls_last(name) for name in order]
+    ranked = weight_before(held, ["customer", "kind"], ordering, F.lit(1), "row_no")
+    return ranked.withColumn("row_no", F.col("row_no") + 1)
+
+
 def slotted(
     held: DataFrame, order: Sequence[str] = EXPIRY_ORDER, per: Sequence[str] = ("customer",)
 ) -> DataFrame:
