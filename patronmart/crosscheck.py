@@ -14,17 +14,22 @@ from importlib.resources.abc import Traversable
 
 def crosscheck_sql(job: Callable) -> str | None:
     """One statement over views named like the source tables, or None if the job has none."""
-    package = job.__module__.split(".")[1]
-    if not _file(package, job.__name__).is_file():
-        return None
+    statement = _file(job.__module__.split(".")[1], job.__name__)
+    return with_shared_tables(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """Make a statement that uses the shared tables or other jobs' results stand on its own."""
     shared = _file("plans", "shared_tables").read_text("utf-8")
-    return f"{shared}SELECT * FROM {_subquery(package, job.__name__)}"
+    return f"{shared}SELECT * FROM {_subquery(statement)}"
 
 
 def _file(package: str, name: str) -> Traversable:
     return files("patronmart") / package / "sql" / f"{name}.sql"
 
 
-def _subquery(package: str, name: str) -> str:
-    text = _file(package, name).read_text("utf-8")
-    return "(\n" + re.sub(r"\{(\w+)\.(\w+)\}", lambda part: _subquery(*part.groups()), text) + ")"
+def _subquery(statement: str) -> str:
+    def included(mention: re.Match) -> str:
+        return _subquery(_file(*mention.groups()).read_text("utf-8"))
+
+    return "(\n" + re.sub(r"\{(\w+)\.(\w+)\}", included, statement) + ")"

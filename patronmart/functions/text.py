@@ -20,7 +20,9 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
 def comma_list(values: Column) -> Column:
     """An array's distinct non-null texts in code-point order, or null if it has none.
 
-    An empty text is a value, so the list of just that is empty and not null.
+    An empty text is a value, so the list of just that is empty and not null. Testing with `exists`
+    also keeps a row of many lists out of one generated method, which would be too long for the JVM
+    to compile and three times slower.
     """
     joined = F.array_join(F.sort_array(F.array_distinct(values)), ",")
-    return F.when(F.isnotnull(F.array_max(values)), joined)
+    return F.when(F.size(values) < 2, F.get(values, 0)).when(F.exists(values, F.isnotnull), joined)

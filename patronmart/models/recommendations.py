@@ -1,6 +1,6 @@
 """Goods to suggest to each customer, learned from customers with the same taste.
 
-A customer's profile is the few product lines that they have bought the most goods of. The whole
+A customer's profile is the two product lines that they have bought the most goods of. The whole
 catalogue is ranked once per profile, and each customer gets the head of that list less what they
 own. The work thus grows with the customers and not with pairs of customers or of goods.
 """
@@ -17,8 +17,10 @@ from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
-# The weight in a score of all customers, and of those who share the first, second and third line.
-WEIGHTS = (0.05, 1.0, 0.7, 0.5)
+# The weight in a score of all customers, and of those who share the first and the second line.
+WEIGHTS = (1, 20, 14)
+# Shares are kept in whole parts of this, so that sums, and with them ties, are the same each run.
+PARTS = 10**12
 
 
 def _profiles(lines: DataFrame, goods_work: DataFrame) -> DataFrame:
@@ -44,38 +46,36 @@ def _scores(customers: DataFrame) -> DataFrame:
     # A null taste stands for everyone, and gives a score to goods that no like customer owns.
     tastes = F.posexplode(F.array_prepend("profile", F.lit(None).cast("string")))
     tastes = tastes.alias("position", "taste")
+    share = F.col("owners") / F.sum("owners").over(Window.partitionBy("taste"))
     shares = (
         customers.select("profile", F.explode("owned").alias("goods"))
         .select("goods", tastes)
         .groupBy("taste", "goods")
         .agg(F.count("*").alias("owners"))
-        .withColumn("share", F.col("owners") / F.sum("owners").over(Window.partitionBy("taste")))
+        .withColumn("share", F.ceil(share * PARTS))
     )
     profiles = customers.select("profile").distinct().select("profile", tastes)
-    weighted = F.col("share") * F.get(F.lit(list(WEIGHTS)), "position")
-    # An exact sum keeps ties, and so the order of a list, the same from run to run.
+    profiles = profiles.withColumn("weight", F.get(F.lit(list(WEIGHTS)), "position"))
     return (
-        lookup(profiles, shares, "taste", null_safe=True)
+        lookup(shares, profiles, "taste", null_safe=True)
         .groupBy("profile", "goods")
-        .agg(F.sum(weighted.cast("decimal(18,15)")).cast("double").alias("score"))
+        .agg((F.sum(F.col("share") * F.col("weight")) / (PARTS * sum(WEIGHTS))).alias("score"))
     )
 
 
 def recommend(lines: DataFrame, goods_work: DataFrame, count: int) -> DataFrame:
     """The best `count` listed goods of `lines` that each customer in them has not bought."""
     customers = checkpoint(_profiles(lines, goods_work))
-    scores = checkpoint(_scores(customers))
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "goods")))["goods"]
-    rankings = scores.groupBy("profile").agg(best_first.alias("ranking"))
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "goods", "score")))
+    rankings = _scores(customers).groupBy("profile").agg(best_first.alias("ranking"))
     # Owned goods can push the picks no further down the list than their own number.
     head = F.slice("ranking", 1, F.size("owned") + count)
-    picks = lookup(customers, rankings, "profile").select(
-        "customer",
-        "profile",
-        F.posexplode(F.slice(F.array_except(head, "owned"), 1, count)).alias("position", "goods"),
-    )
-    return lookup(picks, scores, ["profile", "goods"]).select(
-        "customer", (F.col("position") + 1).alias("place"), "goods", "score"
+    fresh = F.filter("head", lambda pick: ~F.array_contains("owned", pick["goods"]))
+    return (
+        lookup(customers, rankings, "profile", "left")
+        .select("customer", "owned", head.alias("head"))
+        .select("customer", F.posexplode(F.slice(fresh, 1, count)).alias("position", "pick"))
+        .select("customer", (F.col("position") + 1).alias("place"), "pick.goods", "pick.score")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmart.operators.joins import lookup
-from patronmart.sinks.scratch import checkpoint
+from patronmart.sinks.scratch import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,36 +17,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links are redrawn between the groups. The graph shrinks by a constant factor each time, so
     even a chain takes a logarithmic number of passes. No node's neighbours are ever collected.
     """
-    flipped = links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    edges = _proper(links.select("node", "neighbour").union(flipped))
+    edges = _undirected(links, "node", "neighbour")
     passes = []
     while not edges.isEmpty():
-        leaders = checkpoint(_choose_leaders(edges, seed=len(passes)))
+        leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = _proper(_rename_and_flip(_rename_and_flip(edges, leaders), leaders))
+        for end in ("low", "high"):
+            edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end, "left")
+        edges = _undirected(edges, "low_leader", "high_leader")
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
         labels = lookup(leaders, labels.toDF("component", "later"), "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return labels
+    return written(labels)
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where(F.col("node") != F.col("neighbour")).distinct())
+def _undirected(links: DataFrame, *ends: str) -> DataFrame:
+    """Each link between two different nodes once, as (low, high), with its lineage cut."""
+    edges = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return written(edges.where(F.col("low") != F.col("high")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     drawn = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
+        for end in ("low", "high")
     ]
-    return edges.groupBy("node").agg(F.min(F.least(*drawn))["name"].alias("component"))
-
-
-def _rename_and_flip(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace one end of every edge by its leader, and turn the other end to the front."""
-    return lookup(edges, leaders, "node").select(
-        F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
+    return (
+        edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*drawn).alias("best"))
+        .groupBy("node")
+        .agg(F.min("best")["name"].alias("component"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmart.operators.joins import lookup
-from patronmart.sinks.scratch import checkpoint
+from patronmart.sinks.scratch import checkpoint, written
 
 # A basket with more items than this is worked off in blocks of this size, by different tasks.
 BLOCK = 64
@@ -31,7 +31,7 @@ def frequent_sets(held: DataFrame, least: int) -> DataFrame:
     support = _support(held, least)
     baskets = _baskets(held, support)
     pairs = _pairs(baskets, support, least).select(F.array("a", "b").alias("items"), "together")
-    levels = [checkpoint(pairs)]
+    levels = [written(pairs)]
     stems = _branch(baskets.select(F.slice("items", 1, 0).alias("stem"), "items"))
     while not levels[-1].isEmpty():
         stems = checkpoint(_branch(_prune(stems, levels[-1])))
@@ -39,7 +39,7 @@ def frequent_sets(held: DataFrame, least: int) -> DataFrame:
         counted = grown.groupBy(F.array_append("stem", F.col("item")).alias("items")).agg(
             F.count("*").alias("together")
         )
-        levels.append(checkpoint(counted.where(F.col("together") >= least)))
+        levels.append(written(counted.where(F.col("together") >= least)))
 
     found = functools.reduce(DataFrame.union, levels)
     contained = found.select("items", F.explode("items").alias("item")).select(

@@ -11,7 +11,7 @@ from patronmart.operators.components import connected_components
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import customer_lines
 from patronmart.rules import REPORT_DATE
-from patronmart.sinks.scratch import checkpoint, scratch_folder
+from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import Source, open_tables
 
@@ -76,8 +76,7 @@ def customer_identity_groups(
     A group goes by its smallest code.
     """
     tables = open_tables(spark, source)
-    linked = connected_components(identity_links(tables.customers))
-    linked = checkpoint(linked.toDF("customer", "component"))
+    linked = connected_components(identity_links(tables.customers)).toDF("customer", "component")
 
     def by_person(rows: DataFrame) -> DataFrame:
         person = F.coalesce("component", "customer")
@@ -87,11 +86,8 @@ def customer_identity_groups(
     groups = linked.groupBy(F.col("component").alias("person")).agg(
         F.min("customer").alias("smallest"), F.count("*").alias("size")
     )
-    purchases = (
-        by_person(customer_lines(tables.order_lines, as_of))
-        .groupBy("person")
-        .agg(F.count_distinct("order_date").alias("days"))
-    )
+    days = customer_lines(tables.order_lines, as_of).select("customer", "order_date").distinct()
+    purchases = by_person(days).groupBy("person").agg(F.count_distinct("order_date").alias("days"))
     return lookup(lookup(codes, groups, "person", "left"), purchases, "person", "left").select(
         "customer",
         F.coalesce("smallest", "customer").alias("group_customer"),

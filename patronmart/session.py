@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to declare a wide mart.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One mart build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs ship no code of their own, and per-session class loaders slow down compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from patronmart.operators.joins import lookup
 from patronmart.operators.ranking import first_per_key
 from patronmart.sinks.versions import Version, VersionedFolder
 
@@ -53,7 +54,7 @@ class KeyedTable(VersionedFolder):
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            return rows if only is None else lookup(rows, only.distinct(), only.columns)
 
         layers = self._layers(before)
         if not layers:
@@ -62,7 +63,7 @@ class KeyedTable(VersionedFolder):
         if layers[-1].label == _FULL:
             full = wanted(self.spark.read.schema(self.schema).parquet(layers.pop().path))
             if not layers:
-                return full.select(self.schema.names)
+                return full
 
         reader = self.spark.read.schema(self._change_schema)
         aged = [reader.parquet(v.path).withColumn("_age", F.lit(n)) for n, v in enumerate(layers)]

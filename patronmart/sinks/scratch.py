@@ -36,3 +36,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of `frame` by way of a Parquet table under the shared root.
+
+    Loops use this instead of a checkpoint, which hands on Spark's size estimate. Every join
+    multiplies that estimate, and after a dozen passes just computing it takes minutes.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -57,8 +57,8 @@ class OrderCorrections:
         with reused(winning_updates(batch, self.lines, number)) as winners:
             self.lines.upsert(winners, number)
             entries = winners.select(F.inline(F.array(_entry("", 1), _entry("stored.", -1))))
-            touched = entries.select("customer").distinct()
-            booked = self.table.read(number, only=touched).select("customer", F.inline("days"))
+            touched = self.table.read(number, only=entries.select("customer"))
+            booked = touched.select("customer", F.inline("days"))
             self.table.upsert(_totals(entries.unionByName(booked)), number)
 
 

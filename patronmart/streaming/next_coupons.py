@@ -46,7 +46,7 @@ class NextCoupons:
         return self.table.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        stored = self.table.read(before=number, only=batch.select("customer").distinct())
+        stored = self.table.read(before=number, only=batch.select("customer"))
         rivals = batch.unionByName(_as_wallet(stored))
         self.table.upsert(side_by_side(slotted(rivals), LAYOUT), number)
 

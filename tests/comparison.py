@@ -1,38 +1,18 @@
 """Compare a job's result with its plain SQL statement, run by DuckDB."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-import patronmart
-from patronmart.crosscheck import crosscheck_sql
+from patronmart.crosscheck import crosscheck_sql, with_shared_tables
 from patronmart.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def all_jobs() -> list[Callable]:
-    """Every public function that can be called with just a session and a source."""
-    jobs = []
-    for found in pkgutil.walk_packages(patronmart.__path__, "patronmart."):
-        if found.name.count(".") != 2:
-            continue
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and needed == ["spark", "source"] and signature.return_annotation is DataFrame:
-                jobs.append(function)
-    return jobs
-
-
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every source table in `folder`."""
     connection = duckdb.connect()
@@ -42,6 +22,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared table expressions."""
+    with connect(folder) as connection:
+        return connection.sql(with_shared_tables(statement)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
