@@ -37,8 +37,12 @@ def _scope_tests(as_of: date) -> dict[str, Column]:
     }
 
 
-def _bought_in(bit: int) -> Column:
-    return F.filter("bought", lambda item: F.bit_get(item["scopes"], F.lit(bit)) == 1)
+def _bought_in(scope_no: Column) -> Column:
+    return F.filter("bought", lambda item: F.bit_get(item["scopes"], scope_no) == 1)
+
+
+def _list_per_subject(items: Column) -> Column:
+    return F.transform(F.array(*[items[column] for column in SUBJECTS.values()]), comma_list)
 
 
 def goods_lists(tables: ShopTables, as_of: date, scopes: Sequence[str] = SCOPES) -> DataFrame:
@@ -56,17 +60,18 @@ def goods_lists(tables: ShopTables, as_of: date, scopes: Sequence[str] = SCOPES)
         .groupBy("customer", "goods")
         .agg(F.bit_or("scopes").alias("scopes"))
     )
-    lists = [
-        comma_list(F.col(f"{scope}.{column}")).alias(f"{scope}_{subject}")
-        for subject, column in SUBJECTS.items()
-        for scope in scopes
+    by_scope = F.transform(F.sequence(F.lit(0), F.lit(len(scopes) - 1)), _bought_in)
+    named = [
+        f"lists[{scope_no}][{subject_no}] AS {scope}_{subject}"
+        for subject_no, subject in enumerate(SUBJECTS)
+        for scope_no, scope in enumerate(scopes)
     ]
     return (
         with_goods(bought, tables.goods_work)
         .groupBy("customer")
         .agg(F.collect_list(F.struct("scopes", *SUBJECTS.values())).alias("bought"))
-        .select("customer", *[_bought_in(n).alias(scope) for n, scope in enumerate(scopes)])
-        .select("customer", *lists)
+        .select("customer", F.transform(by_scope, _list_per_subject).alias("lists"))
+        .selectExpr("customer", *named)
     )
 
 

@@ -44,5 +44,8 @@ def customer_clusters(
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = with_features(habits, [F.col(name) for name in FEATURES])
-    k_means = KMeans(k=segments, seed=0, maxIter=40, tol=0.003, predictionCol="segment")
+    # The block solver fails when all customers are alike.
+    k_means = KMeans(
+        k=segments, seed=0, maxIter=40, tol=0.003, solver="row", predictionCol="segment"
+    )
     return k_means.fit(points).transform(points).drop("features")

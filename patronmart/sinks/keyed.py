@@ -54,7 +54,9 @@ class KeyedTable(VersionedFolder):
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only.distinct(), only.columns)
+            if only is None:
+                return rows
+            return lookup(rows, only.distinct(), only.columns, null_safe=True)
 
         layers = self._layers(before)
         if not layers:
@@ -74,7 +76,8 @@ class KeyedTable(VersionedFolder):
         rows = newest.where(~F.col(DELETED)).select(self.schema.names)
         if full is None:
             return rows
-        return rows.unionByName(full.join(changes.select(self.keys), self.keys, "left_anti"))
+        unchanged = lookup(full, changes.select(self.keys), self.keys, "left_anti", null_safe=True)
+        return rows.unionByName(unchanged)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last step open any more."""
