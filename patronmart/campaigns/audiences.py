@@ -62,9 +62,8 @@ def coupon_expiry_reminders(
 
 def _next_birthday(as_of: date) -> Column:
     """The first birthday on or after `as_of`. In other years, 29 February falls on the 28th."""
-    this_year, next_year = (
-        F.add_months("birth", (year - F.year("birth")) * 12) for year in (as_of.year, as_of.year + 1)
-    )
+    age = as_of.year - F.year("birth")
+    this_year, next_year = F.add_months("birth", age * 12), F.add_months("birth", (age + 1) * 12)
     return F.when(this_year >= as_of, this_year).otherwise(next_year)
 
 

@@ -14,7 +14,8 @@ occasions AS (
     SELECT customer, NULL, day, day
     FROM (
         SELECT customer,
-            CAST(unnest(generate_series(joined, DATE '2020-02-01', INTERVAL 1 MONTH)) AS DATE) AS day
+            CAST(unnest(generate_series(joined, DATE '2020-02-01', INTERVAL 1 MONTH)) AS DATE)
+                AS day
         FROM people
     )
 ),

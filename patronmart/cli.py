@@ -54,8 +54,8 @@ def _list(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
-    totals = refresh(spark, _tables(spark, options), options.target, options.as_of, options.database)
-    totals.show(truncate=False)
+    tables = _tables(spark, options)
+    refresh(spark, tables, options.target, options.as_of, options.database).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.estimates.merging import merger
 from patronmart.functions.money import total
 from patronmart.plans.lines import customer_lines
 from patronmart.rules import REPORT_DATE
@@ -15,8 +16,6 @@ from patronmart.sources.tables import Source, open_tables
 RANK_ACCURACY = 1000
 # A frequent-items sketch of this size miscounts a code by less than 0.1% of the rows.
 TRACKED_CODES = 3000
-# Sketches are merged by this many tasks before one task merges their results.
-MERGE_TASKS = 256
 
 
 def approx_spend_quantiles(
@@ -57,7 +56,7 @@ def approx_heavy_keys(
         open_tables(spark, source)
         .order_lines.unpivot([], list(dimensions), "dimension", "code")
         .where(F.isnotnull("code"))
-        .withColumn("merger", F.spark_partition_id() % MERGE_TASKS)
+        .withColumn("merger", merger())
         .groupBy("dimension", "merger")
         .agg(
             F.count("*").alias("rows"),

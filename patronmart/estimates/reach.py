@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.estimates.merging import merger
 from patronmart.plans.lines import customer_lines
 from patronmart.plans.masters import goods_categories
 from patronmart.rules import REPORT_DATE
@@ -70,8 +71,11 @@ def approx_audience_overlap(
     """
     audiences = checkpoint(
         _category_lines(open_tables(spark, source), as_of)
-        .groupBy(F.col("category_medium").alias("name"))
+        .withColumn("merger", merger())
+        .groupBy(F.col("category_medium").alias("name"), "merger")
         .agg(F.theta_sketch_agg("buyer", THETA_BITS).alias("sketch"))
+        .groupBy("name")
+        .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
     )
     later_names = F.slice("names", F.col("position") + 2, F.size("names"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_BITS))

@@ -21,9 +21,9 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
     return F.months_between(month_of(later), month_of(earlier)).cast("int")
 
 
-def whole_days(later: Column | str, earlier: Column | str) -> Column:
+def whole_days(later: Column, earlier: Column) -> Column:
     """Complete spans of 24 hours between two times, cut toward zero."""
-    return F.timestamp_diff("DAY", earlier, later)
+    return F.extract(F.lit("DAY"), later - earlier).cast("long")
 
 
 def month_start(day: date, months_later: int = 0) -> date:

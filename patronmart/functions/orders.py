@@ -1,9 +1,11 @@
 """Rules about order lines, subscriptions and purchase frequency."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patronmart.functions.dates import whole_days
+from patronmart.functions.dates import days_since, whole_days
 from patronmart.rules import FIRST_DELIVERY_DAYS, TOP_RANK
 
 _PLAIN_NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
@@ -23,7 +25,7 @@ def delivery_number() -> Column:
 
 def days_into_contract() -> Column:
     """Whole days from the start of a line's subscription to its shipment."""
-    return whole_days("ship_dt", "regular_contract_date")
+    return whole_days(F.col("ship_dt"), F.col("regular_contract_date"))
 
 
 def is_first_delivery() -> Column:
@@ -41,6 +43,11 @@ def frequency_rank(purchase_days: Column) -> Column:
     return F.concat(F.lit("F"), F.least(purchase_days, F.lit(TOP_RANK)).cast("string"))
 
 
+def is_active(last_shipment: Column, as_of: date, limit: int) -> Column:
+    """Whether a shipment is at most `limit` days old or still due. False if there is none."""
+    return F.coalesce(days_since(last_shipment, as_of) <= limit, F.lit(False))
+
+
 def line_version() -> Column:
     """Orders the versions of a line: by time of change, then by message, a null being oldest."""
     return F.struct("updated_at", "update_seq")

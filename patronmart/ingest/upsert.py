@@ -20,7 +20,7 @@ def as_loaded(order_lines: DataFrame) -> DataFrame:
     return order_lines.withColumn("update_seq", F.lit(None).cast("long"))
 
 
-def winning_updates(updates: DataFrame, lines: KeyedTable, before: int) -> DataFrame:
+def winning_updates(updates: DataFrame, lines: KeyedTable, before: int | None = None) -> DataFrame:
     """Each line's newest update if it beats the stored line, which comes along as `stored`.
 
     `stored` is null for a new line. Repeated and stale messages win nothing, which makes the
@@ -34,20 +34,28 @@ def winning_updates(updates: DataFrame, lines: KeyedTable, before: int) -> DataF
     return newest.join(stored, "id", "left").where(wins).drop("stored_version")
 
 
-def stored_order_lines(order_lines: DataFrame, path: str) -> KeyedTable:
-    """The merged table at `path`, which starts as a copy of `order_lines` if it is not there."""
+def stored_order_lines(order_lines: DataFrame, target: str) -> KeyedTable:
+    """The merged table under `target`, which starts as a copy of `order_lines` if it is absent."""
     copy = as_loaded(order_lines).withColumn("outcome", F.lit("kept"))
+    path = f"{target}/current_order_lines"
     table = KeyedTable(order_lines.sparkSession, path, ["id"], copy.schema.toNullable())
     table.seed(copy)
     return table
 
 
+def changed_lines(lines: KeyedTable, updates: DataFrame) -> DataFrame:
+    """The rows that `updates` would put into the merged table, and each `previous_customer`."""
+    outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
+    return (
+        winning_updates(updates, lines)
+        .withColumns({"outcome": outcome, "previous_customer": F.col("stored.customer")})
+        .drop("stored")
+    )
+
+
 def merge_updates(lines: KeyedTable, updates: DataFrame) -> None:
     """Apply a batch of messages. Only the lines that change are written."""
-    number = lines.next_number()
-    was_loaded = F.col("stored.outcome") != "inserted"
-    outcome = F.when(was_loaded, "updated").otherwise("inserted")
-    lines.upsert(winning_updates(updates, lines, number).withColumn("outcome", outcome), number)
+    lines.upsert(changed_lines(lines, updates), lines.next_number())
 
 
 def order_lines_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -57,7 +65,6 @@ def order_lines_upsert(spark: SparkSession, source: Source, target: str | None =
     """
     tables = open_tables(spark, source)
     tables.check("order_lines", "order_updates")
-    path = f"{target or scratch_folder(spark)}/current_order_lines"
-    lines = stored_order_lines(tables.order_lines, path)
+    lines = stored_order_lines(tables.order_lines, target or scratch_folder(spark))
     merge_updates(lines, tables.order_updates)
     return lines.read().select(MAIN_COLUMNS)

@@ -9,7 +9,7 @@ from patronmart import rules
 from patronmart.functions.dates import days_since
 from patronmart.functions.goods import is_makeup, is_skincare
 from patronmart.functions.money import to_sen
-from patronmart.functions.orders import frequency_rank
+from patronmart.functions.orders import frequency_rank, is_active
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
@@ -82,13 +82,12 @@ def _ship_dates(latest: str) -> list[Column]:
 
 
 def _recency(as_of: date) -> list[Column]:
-    skincare, makeup = (days_since(F.max(_shipped(F.col(m))), as_of) for m in _kind_marks())
-    never = F.lit(False)
+    skincare, makeup = (F.max(_shipped(F.col(mark))) for mark in ("has_skincare", "has_makeup"))
     return [
-        skincare.alias("days_from_last_skincare"),
-        makeup.alias("days_from_last_make"),
-        F.coalesce(skincare <= rules.SKINCARE_ACTIVE_DAYS, never).alias("skincare_active"),
-        F.coalesce(makeup <= rules.MAKEUP_ACTIVE_DAYS, never).alias("make_active"),
+        days_since(skincare, as_of).alias("days_from_last_skincare"),
+        days_since(makeup, as_of).alias("days_from_last_make"),
+        is_active(skincare, as_of, rules.SKINCARE_ACTIVE_DAYS).alias("skincare_active"),
+        is_active(makeup, as_of, rules.MAKEUP_ACTIVE_DAYS).alias("make_active"),
         days_since(F.max("ship_date"), as_of).alias("days_from_last_purchase"),
     ]
 

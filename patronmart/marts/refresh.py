@@ -24,7 +24,7 @@ def stored_mart(spark: SparkSession, target: str, mart: str) -> SnapshotTable:
 def stored_date(spark: SparkSession, target: str, mart: str) -> date | None:
     """The as-of date of a stored mart, or None if it has never been built."""
     current = stored_mart(spark, target, mart).current()
-    return date.fromisoformat(current.label) if current else None
+    return date.fromisoformat(current.label.partition("_")[0]) if current else None
 
 
 def refresh(

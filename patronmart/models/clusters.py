@@ -25,12 +25,13 @@ FEATURES = [*SHARES, "frequency"]
 
 def buying_habits(tables: ShopTables, as_of: date) -> DataFrame:
     """Five figures from 0 to 1 per customer: four shares of their lines, and their frequency."""
+    rank = F.least(F.count_distinct("order_date"), F.lit(TOP_RANK))
     habits = (
         goods_lines(tables, as_of)
         .groupBy("customer")
         .agg(
             *[(F.count_if(test()) / F.count("*")).alias(name) for name, test in SHARES.items()],
-            (F.least(F.count_distinct("order_date"), F.lit(TOP_RANK)) / TOP_RANK).alias("frequency"),
+            (rank / TOP_RANK).alias("frequency"),
         )
     )
     return known_customers(habits, tables.customers).drop("customer_rows")

@@ -24,8 +24,8 @@ def with_features(
     inputs, examples = list(values), examples.withColumns(values)
     if categories:
         inputs.append("_hashed")
-        hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=categories, outputCol="_hashed")
-        examples = hasher.transform(examples)
+        hasher = FeatureHasher(inputCols=categories, outputCol="_hashed")
+        examples = hasher.setNumFeatures(CATEGORY_SLOTS).transform(examples)
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples).drop(*inputs)
 
 
@@ -34,7 +34,7 @@ def with_probability(examples: DataFrame, outcome: str, learn: Column, score: Co
 
     If the learning rows do not show both outcomes, everyone gets their smoothed rate.
     """
-    training = examples.where(learn).select("features", F.col(outcome).cast("double").alias("label"))
+    training = examples.where(learn).withColumn("label", F.col(outcome).cast("double"))
     scored = examples.where(score)
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, size):

@@ -171,5 +171,6 @@ def coupon_use_model(spark: SparkSession, source: Source, as_of: date = REPORT_D
         F.col("purchase_days") == 0,
         F.try_divide("coupon_days", "purchase_days"),
     ]
-    scored = with_probability(with_features(offers, numbers, ["campaign"]), "was_used", learn, score)
+    examples = with_features(offers, numbers, ["campaign"])
+    scored = with_probability(examples, "was_used", learn, score)
     return scored.select(*offer, "probability", "was_used")

@@ -51,6 +51,6 @@ wallet AS (
     WHERE customer IS NOT NULL AND coupon_event IS NOT NULL AND expires_dt >= DATE '2020-03-15'
 ),
 calendar AS (
-    SELECT CAST(unnest(generate_series(DATE '2017-01-01', DATE '2020-03-15', INTERVAL 1 DAY)) AS DATE)
-        AS calendar_date
+    SELECT CAST(generate_series AS DATE) AS calendar_date
+    FROM generate_series(DATE '2017-01-01', DATE '2020-03-15', INTERVAL 1 DAY)
 )

@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs ship no code of their own, and per-session class loaders slow down compilation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Stream state grows with the customers, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -50,6 +50,10 @@ class ShopTables:
         """Tables that the caller has already opened, by name."""
         return cls(frames.__getitem__)
 
+    def replacing(self, **frames: DataFrame) -> "ShopTables":
+        """These tables, with some of them swapped for other DataFrames."""
+        return ShopTables(lambda name: frames[name] if name in frames else self.table(name))
+
     def table(self, name: str) -> DataFrame:
         """One table, reduced to its declared columns."""
         if name not in self._opened:

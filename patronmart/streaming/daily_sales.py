@@ -60,8 +60,8 @@ class DailySales:
             )
             self.table.upsert(totals.where("touched"), number)
 
-        lines = customer_lines(order_lines, as_of).select("customer", "goods", "order_date", "value")
-        return batch_writer(lines, self.folder, apply)
+        needed = ["customer", "goods", "order_date", "value"]
+        return batch_writer(customer_lines(order_lines, as_of).select(needed), self.folder, apply)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -62,6 +62,7 @@ class _Dice(random.Random):
     GOODS = [f"G{n:02d}" for n in range(24)] + ["", "g01", "Ｇ", "𠮷"]
     CONTRACTS = [f"R{n}" for n in range(25)]
     EVENTS = ["HBD202003", "HBD201903", "hbd202003", " HBD1", "VIP-HBD2", "APP201909", "APP2", ""]
+    DELIVERIES = ["0", "0", "1", " 2", "+3", "0.0", "1.0", "-1", "", "1e3", "１"]
     EDGES = [0, 1, -1, 7, 8, -14, -15, 16, 17, -120, -121, -166, -167, -365, -366, -419, -420]
     GAPS = [0, 0, 1, 2, -2, 20, 21, 30, 90, 91, 120, 121, 122, 180, 181, 365, 366, 730, 731]
 
@@ -97,7 +98,7 @@ class _Dice(random.Random):
                 sales=f"S{self.randrange(300)}",
                 detail=self.randint(1, 3),
                 regular_sales=self.rarely(self.skewed([*self.CONTRACTS, "lost"]), 0.4),
-                regular=self.choice(["0", "0", "1", " 2", "+3", "0.0", "1.0", "-1", "", "1e3", "１"]),
+                regular=self.choice(self.DELIVERIES),
                 qty=self.choice([1, 1, 2, 5, 0, -1]),
                 price=self.choice(["1100", "1080", "3333", "0", "-550", "19.99", "987654.32"]),
                 method_name=self.choice(["card", "cash", ""]),

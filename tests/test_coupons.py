@@ -99,7 +99,7 @@ def test_a_code_with_overlapping_rows_is_held_once(spark, shop):
         (date(2021, 1, 2), [("leap day", date(2021, 2, 28))]),
     ],
 )
-def test_birthdays_are_found_across_the_new_year_and_without_a_leap_day(spark, shop, as_of, expected):
+def test_birthdays_cross_the_new_year_and_missing_leap_days(spark, shop, as_of, expected):
     births = {"new year": "1990-01-01", "leap day": "1988-02-29", "december": "1970-12-19"}
     folder = shop(customers=[{"customer": code, "birth": birth} for code, birth in births.items()])
     gaps = birthday_coupon_gaps(spark, folder, as_of)

@@ -75,7 +75,9 @@ def test_overlap_of_audiences_that_outgrow_their_sketches(spark, shop):
 def test_spend_quantiles_are_real_spends_close_in_rank(spark, folder):
     statement = """
         SELECT order_month, list(spend ORDER BY spend)
-        FROM (SELECT order_month, customer, coalesce(sum(value), 0) AS spend FROM bought GROUP BY ALL)
+        FROM (
+            SELECT order_month, customer, coalesce(sum(value), 0) AS spend FROM bought GROUP BY ALL
+        )
         GROUP BY ALL
     """
     months = dict(query(folder, statement))

@@ -47,7 +47,8 @@ FACTS = {
     ltv_forecast: (
         "forecast",
         f"""SELECT customer, joined, coalesce(sum(value) FILTER (order_date <= joined + 90), 0),
-            if(joined > '2019-03-16', NULL, coalesce(sum(value) FILTER (order_date <= joined + 365), 0))
+            if(joined > '2019-03-16', NULL,
+                coalesce(sum(value) FILTER (order_date <= joined + 365), 0))
         FROM {AGED} WHERE joined BETWEEN '2018-07-01' AND '2019-12-16' GROUP BY customer, joined""",
     ),
     customer_clusters: (
@@ -126,7 +127,8 @@ def test_segments_are_tight_and_all_used(spark, large):
 @pytest.mark.parametrize("tables", ["large", "messy", "empty"])
 def test_recommendations_are_complete_and_beat_the_bestsellers(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    statement = """SELECT customer, list(DISTINCT goods) FROM bought SEMI JOIN goods_work USING (goods)
+    statement = """SELECT customer, list(DISTINCT goods)
+        FROM bought SEMI JOIN goods_work USING (goods)
         WHERE order_date {} '2019-09-30' GROUP BY customer"""
     past, later = (dict(query(folder, statement.format(side))) for side in ("<=", ">"))
     buyers = Counter(code for owned in past.values() for code in owned)

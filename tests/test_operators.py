@@ -23,7 +23,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def test_lookup_equals_a_plain_join(spark, how):
     rows = spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 2), ('b', 3), (NULL, 4) AS t(key, x)")
     table = spark.sql("SELECT * FROM VALUES ('a', 5), ('a', 6), ('c', 7), (NULL, 8) AS t(key, y)")
-    assert_same_rows(lookup(rows, table, "key", how).collect(), rows.join(table, "key", how).collect())
+    expected = rows.join(table, "key", how).collect()
+    assert_same_rows(lookup(rows, table, "key", how).collect(), expected)
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, capsys):
@@ -83,7 +84,10 @@ def test_merged_intervals_count_each_key_once_a_day(spark):
     on = {n: {key for key, s, length in spans if s <= n <= s + length} for n in range(-51, 1)}
     assert_same_rows(
         levels.select("calendar_date", "open", "open_in", "open_out").collect(),
-        [(day(n), len(on[n]), len(on[n] - on[n - 1]), len(on[n - 1] - on[n])) for n in range(-50, 1)],
+        [
+            (day(n), len(on[n]), len(on[n] - on[n - 1]), len(on[n - 1] - on[n]))
+            for n in range(-50, 1)
+        ],
     )
 
 

@@ -50,7 +50,7 @@ LINES = {
     ],
     "booked ahead": [line(day(-3)), line(day(1))],
     "fee only day": [line(day(-30), goods="fee"), line(day(-3))],
-    "forward": [line(day(-9), ship_dt=day(n), qty=q) for n, q in {-1: 1, 0: 2, 365: 4, 366: 8}.items()],
+    "forward": [line(day(-9), ship_dt=day(n), qty=2**k) for k, n in enumerate([-1, 0, 365, 366])],
     "subscriber": [
         delivery("2020-03-01 00:00:00", 1),
         delivery("2020-03-23 11:59:59", 2),
@@ -112,7 +112,8 @@ def test_cancelled_returned_and_undated_lines_do_not_count(mart):
 
 def test_lifetime_value_runs_from_the_earliest_shipment_so_far(mart):
     row = mart["overtaken"]
-    assert (row.first_ship_date, row.one_year_ltv, row.two_year_ltv) == (date(2018, 2, 2), 111, 1111)
+    assert row.first_ship_date == date(2018, 2, 2)
+    assert (row.one_year_ltv, row.two_year_ltv) == (111, 1111)
 
 
 @pytest.mark.parametrize("customer", ["booked ahead", "fee only day"])

@@ -1,11 +1,13 @@
-"""The daily refresh, its restart, and the command line."""
+"""The daily refresh, patches in between, their restarts, and the command line."""
+
+import shutil
 
 import pytest
 
 from patronmart import SchemaError, ShopTables
 from patronmart.cli import main
 from patronmart.marts.coupon_mart import COUPON_MART
-from patronmart.marts.order_mart import ORDER_MART
+from patronmart.marts.order_mart import ORDER_MART, order_customer_mart
 from patronmart.marts.refresh import (
     PUBLISHERS,
     control_totals,
@@ -13,12 +15,18 @@ from patronmart.marts.refresh import (
     refresh,
     stored_mart,
 )
+from patronmart.marts.upkeep import patched_order_mart
+from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import MART_SOURCES
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.shops import coupon, day, line
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_nothing_is_written_if_any_source_is_unfit(spark, messy, tmp_path):
     frames = {name: ShopTables.from_folder(spark, messy).table(name) for name in MART_SOURCES}
     frames["regulars"] = frames["regulars"].drop("create_dt")
@@ -38,9 +46,6 @@ def test_a_refresh_stopped_between_the_marts_completes_on_restart(
         coupons=[coupon("k", day(0), customer="B")],
     )
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(PUBLISHERS, ORDER_MART, stop)
         refresh(spark, today, target, day(0))
@@ -61,6 +66,28 @@ def test_a_refresh_stopped_between_the_marts_completes_on_restart(
     assert report.select("f_rank", "with_other_coupon").collect() == [("F2", 1)]
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_patched_mart_equals_a_full_build_from_the_merged_lines(
+    spark, messy, tmp_path, monkeypatch, stopped
+):
+    merged = shutil.copytree(messy, tmp_path / "merged")
+    with connect(messy) as connection:
+        connection.execute(
+            f"""COPY (
+                FROM (FROM order_lines UNION ALL BY NAME FROM order_updates)
+                QUALIFY row_number() OVER (
+                    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, update_seq DESC NULLS LAST
+                ) = 1
+            ) TO '{merged}/order_lines.parquet'"""
+        )
+    target, upsert = str(tmp_path / "target"), KeyedTable.upsert
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(KeyedTable, "upsert", lambda *arguments: stop(upsert(*arguments)))
+            patched_order_mart(spark, messy, target=target)
+    assert_matches_sql(order_customer_mart, patched_order_mart(spark, messy, target=target), merged)
+
+
 def test_the_refresh_command_exposes_the_marts_by_name(spark, shop, tmp_path, capsys):
     folder = shop(order_lines=[line(day(-5)), line(day(0))])
     where = ["--source", folder, "--target", str(tmp_path), "--database", "default"]
