@@ -48,8 +48,8 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> ShopTables:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("\n".join(f"{name}: {summary}" for name, summary in summaries.items()))
 
 
 def _refresh(options: argparse.Namespace) -> None:

@@ -48,12 +48,12 @@ def typed_export(export: DataFrame) -> DataFrame:
 
 
 def bad_fields() -> Column:
-    """The names of a text row's unreadable fields in alphabetical order, or null if it has none."""
+    """The names of a text row's unreadable fields in alphabetical order; empty if it has none."""
     faults = [
         F.when((F.trim(name) != "") & read(F.trim(name)).isNull(), name)
         for name, read in sorted(_READERS.items())
     ]
-    return F.nullif(F.concat_ws(",", *faults), F.lit(""))
+    return F.concat_ws(",", *faults)
 
 
 def load_order_export(
@@ -66,7 +66,7 @@ def load_order_export(
     """
     target = target or scratch_folder(spark)
     judged = open_tables(spark, source).order_export.withColumn("bad_fields", bad_fields())
-    readable = F.isnull("bad_fields")
+    readable = F.col("bad_fields") == ""
     accepted = SnapshotTable(spark, f"{target}/{ACCEPTED}/{delivery}").publish(
         typed_export(judged.where(readable).drop("bad_fields"))
     )
@@ -74,4 +74,4 @@ def load_order_export(
         judged.where(~readable)
     )
     everything = accepted.unionByName(typed_export(rejected), allowMissingColumns=True)
-    return everything.withColumn("accepted", readable)
+    return everything.withColumn("accepted", F.isnull("bad_fields"))

@@ -85,6 +85,7 @@ def spend_deciles(spark: SparkSession, source: Source, as_of: date = REPORT_DATE
     deciles = (
         value_positions(spends, [], "spend", descending=True)
         .withColumn("decile", F.explode(overlapped))
+        .where(members > 0)
         .groupBy("decile")
         .agg(
             F.sum(members).alias("customer_count"),

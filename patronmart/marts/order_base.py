@@ -42,7 +42,9 @@ def enriched_lines(tables: ShopTables, as_of: date) -> DataFrame:
     )
     days = known_customers(days, tables.customers)
     keys = [*_DAY, "regular_sales"]
-    notes = lookup(with_contract_start(lines.select(keys).distinct(), tables.regulars), days, _DAY)
+    dated = with_contract_start(lines.select(keys).distinct(), tables.regulars, scatter_by=_DAY)
+    # The notes grow with the lines but are far narrower, so hashing them spares the wide sort.
+    notes = lookup(dated, days, _DAY, "left").hint("shuffle_hash")
     as_double = {n: F.col(n).cast("double") for n in ("qty", "amt") if n in lines.columns}
     return (
         with_goods(lookup(lines, notes, keys, "left", null_safe=True), tables.goods_work)

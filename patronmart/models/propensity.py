@@ -45,7 +45,8 @@ def repeat_purchase_model(
         customer_lines(tables.order_lines, as_of).join(tables.goods_work, "goods", "left"),
         F.count("*").alias("lines"),
         F.sum("value").alias("value"),
-        F.coalesce(F.min("source"), F.lit("")).alias("source"),
+        # The minimum of a number keeps this a hash aggregation, where that of a text would sort.
+        F.min(F.hash("source")).cast("string").alias("source"),
         *[F.max(mark).alias(name) for name, mark in marks.items()],
     )
     first_day = F.col("order_date")

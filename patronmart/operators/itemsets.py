@@ -1,8 +1,4 @@
-"""Exact frequent pairs and sets of items, from distinct rows of (basket, item).
-
-Rare items are removed before a basket is put together, as no frequent set can hold one. The
-frequent items therefore bound a basket, however many rows it came from.
-"""
+"""Exact frequent pairs and sets of items in baskets."""
 
 import functools
 
@@ -12,27 +8,65 @@ from pyspark.sql import functions as F
 from patronmart.operators.joins import lookup
 from patronmart.sinks.scratch import checkpoint, written
 
+# At most this many of the largest baskets are looked up in instead of being expanded.
+GIANTS = 32
 # A basket with more items than this is worked off in blocks of this size, by different tasks.
 BLOCK = 64
 
 
-def frequent_pairs(held: DataFrame, least: int) -> DataFrame:
-    """Pairs `a` < `b` that are `together` in `least` baskets or more, with `support_a` and `_b`."""
-    support = _support(held, least)
-    return _pairs(_baskets(held, support), support, least)
+def gather_baskets(rows: DataFrame, least: int) -> DataFrame:
+    """Turn rows of (basket, item) into one row per basket with its sorted distinct `items`.
+
+    An item on fewer than `least` rows can be in no frequent set and is left out, though its basket
+    stays. The common items therefore bound a basket, however many rows it came from.
+    """
+    common = rows.groupBy("item").count().where(F.col("count") >= least)
+    kept = F.when(F.isnotnull("count"), F.col("item"))
+    return checkpoint(
+        lookup(rows, common, "item", "left")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set(kept)).alias("items"))
+    )
+
+
+def frequent_pairs(baskets: DataFrame, least: int) -> DataFrame:
+    """Pairs `a` < `b` that are `together` in `least` baskets or more, with `support_a` and `_b`.
+
+    The largest baskets are never expanded. A pair that is in `least` baskets is in one besides the
+    `least - 1` largest, so candidates come from the others only, and each then looks up which of
+    the largest hold both its items.
+    """
+    size = F.size("items")
+    sizes = baskets.select(size.alias("size")).orderBy(F.desc("size"))
+    usual = size <= min((row.size for row in sizes.take(min(least, GIANTS + 1))), default=0)
+    common = checkpoint(
+        baskets.withColumn("giant", F.when(~usual, F.col("basket")))
+        .select("giant", F.explode("items").alias("item"))
+        .groupBy("item")
+        .agg(F.count("*").alias("support"), F.collect_list("giant"))
+        .where(F.col("support") >= least)
+    )
+    pairs = _count_partners(baskets.where(usual).select("items"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, common.toDF(side, f"support_{side}", f"giants_{side}"), side)
+    together = F.col("together") + F.size(F.array_intersect("giants_a", "giants_b"))
+    return (
+        pairs.withColumn("together", together)
+        .where(F.col("together") >= least)
+        .drop("giants_a", "giants_b")
+    )
 
 
-def frequent_sets(held: DataFrame, least: int) -> DataFrame:
+def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     """Sorted sets of two or more `items` that are `together` in `least` baskets or more.
 
     Sets grow one item at a time, and a basket only extends a set by items that were frequent
     extensions of its parent. `maximal` marks the sets that no other one contains.
     """
-    support = _support(held, least)
-    baskets = _baskets(held, support)
-    pairs = _pairs(baskets, support, least).select(F.array("a", "b").alias("items"), "together")
+    pairs = frequent_pairs(baskets, least).select(F.array("a", "b").alias("items"), "together")
     levels = [written(pairs)]
-    stems = _branch(baskets.select(F.slice("items", 1, 0).alias("stem"), "items"))
+    roots = baskets.where(F.size("items") > 2).withColumn("stem", F.slice("items", 1, 0))
+    stems = _branch(roots)
     while not levels[-1].isEmpty():
         stems = checkpoint(_branch(_prune(stems, levels[-1])))
         grown = stems.select("stem", F.explode("items").alias("item"))
@@ -48,47 +82,6 @@ def frequent_sets(held: DataFrame, least: int) -> DataFrame:
     return found.join(contained.distinct(), "items", "left").fillna({"maximal": True})
 
 
-def _support(held: DataFrame, least: int) -> DataFrame:
-    counted = held.groupBy("item").agg(F.count("*").alias("support"))
-    return counted.where(F.col("support") >= least)
-
-
-def _baskets(held: DataFrame, support: DataFrame) -> DataFrame:
-    return checkpoint(
-        lookup(held, support, "item")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-    )
-
-
-def _pairs(baskets: DataFrame, support: DataFrame, least: int) -> DataFrame:
-    """Count pairs without ever expanding the largest baskets.
-
-    A pair that is in `least` baskets is in one besides the `least - 1` largest. So candidates come
-    from the other baskets only, and each then looks up which of the largest hold both its items.
-    """
-    size = F.size("items")
-    largest = baskets.select(size.alias("size")).orderBy(F.desc("size")).limit(least)
-    usual = size <= min((row.size for row in largest.collect()), default=0)
-    giants = (
-        baskets.where(~usual)
-        .select("basket", F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.collect_list("basket").alias("giants"))
-    )
-    facts = support.join(giants, "item", "left")
-    pairs = _count_partners(baskets.where(usual).select("items"))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, facts.toDF(side, f"support_{side}", f"giants_{side}"), side)
-    in_giants = F.zeroifnull(F.array_size(F.array_intersect("giants_a", "giants_b")))
-    return (
-        pairs.withColumn("together", F.col("together") + in_giants)
-        .where(F.col("together") >= least)
-        .drop("giants_a", "giants_b")
-    )
-
-
 def _count_partners(baskets: DataFrame) -> DataFrame:
     """Count each item's later partners. They go straight into the task's own counts."""
     size, offset = F.size("items"), F.col("offset")

@@ -1,5 +1,7 @@
 """An equi-join for keys that may be hot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ def lookup(
     keys: str | list[str],
     how: str = "inner",
     null_safe: bool = False,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to `table` on `keys` in such a way that a hot key is split over many tasks.
 
@@ -20,10 +23,14 @@ def lookup(
     the keys' hash as well meets both, and lets the sorts compare numbers instead of text.
 
     `how` is inner, left, left_semi or left_anti. With `null_safe`, null keys match each other.
+    Without it they match nothing and may go anywhere, so rows whose first key is null can be
+    spread over all tasks by the columns in `scatter_by`.
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_table_{key}" for key in keys}
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
+    # The hash skips nulls, so these leave it unchanged for rows that have a key.
+    salts = [F.when(F.isnull(keys[0]), F.col(name)) for name in scatter_by if not null_safe]
+    conditions = [F.xxhash64(*keys, *salts) == F.xxhash64(*renamed.values())]
     for key, other in renamed.items():
         conditions.append(F.equal_null(key, other) if null_safe else F.col(key) == F.col(other))
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())

@@ -1,9 +1,11 @@
 """The master tables, shaped for joining. None of them is assumed to hold a code only once.
 
-No join to a master carries a broadcast hint. Spark broadcasts one when its measured size is under
-the session's threshold, as the product master's is, and shuffles it otherwise.
+No join to a master carries a broadcast hint. Spark broadcasts one when its size is under the
+session's threshold, as the product master's is, and shuffles it otherwise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def contract_starts(regulars: DataFrame) -> DataFrame:
     return dated.groupBy("regular_sales").agg(F.min("create_dt").alias("regular_contract_date"))
 
 
-def with_contract_start(lines: DataFrame, regulars: DataFrame) -> DataFrame:
-    """Add `regular_contract_date`, which is null for lines without a dated subscription."""
-    return lookup(lines, contract_starts(regulars), "regular_sales", "left")
+def with_contract_start(
+    lines: DataFrame, regulars: DataFrame, scatter_by: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Add `regular_contract_date`, which is null for lines without a dated subscription.
+
+    Most lines belong to no subscription, and are spread over the tasks by `scatter_by`.
+    """
+    return lookup(lines, contract_starts(regulars), "regular_sales", "left", scatter_by=scatter_by)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmart.operators.itemsets import frequent_pairs, frequent_sets
+from patronmart.operators.itemsets import frequent_pairs, frequent_sets, gather_baskets
 from patronmart.plans.lines import sold_lines
 from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import checkpoint
@@ -15,20 +15,19 @@ from patronmart.sources.tables import ShopTables, Source, open_tables
 MIN_BASKETS = 5
 
 
-def _basket_contents(tables: ShopTables, as_of: date) -> tuple[DataFrame, int]:
-    """The distinct goods of every order, and the number of orders."""
-    lines = sold_lines(tables.order_lines, as_of)
-    held = checkpoint(lines.select("order_id", "goods").dropna().distinct().toDF("basket", "item"))
-    return held, held.select("basket").distinct().count()
+def _order_baskets(tables: ShopTables, as_of: date, min_baskets: int) -> DataFrame:
+    lines = sold_lines(tables.order_lines, as_of).select("order_id", "goods").dropna()
+    return gather_baskets(lines.toDF("basket", "item"), min_baskets)
 
 
 def basket_pairs(
     spark: SparkSession, source: Source, as_of: date = REPORT_DATE, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
     """Find the pairs of goods that share enough orders, with confidence both ways and lift."""
-    held, orders = _basket_contents(open_tables(spark, source), as_of)
+    baskets = _order_baskets(open_tables(spark, source), as_of, min_baskets)
+    orders = baskets.count()
     together = F.col("together")
-    return frequent_pairs(held, min_baskets).select(
+    return frequent_pairs(baskets, min_baskets).select(
         F.col("a").alias("goods_a"),
         F.col("b").alias("goods_b"),
         together.alias("basket_count"),
@@ -46,8 +45,9 @@ def frequent_goods_sets(
     one_order_in: int = 2000,
 ) -> DataFrame:
     """Find every set of goods, of any size, that is in `min_baskets` orders and in one in 2,000."""
-    held, orders = _basket_contents(open_tables(spark, source), as_of)
-    return frequent_sets(held, max(min_baskets, math.ceil(orders / one_order_in))).select(
+    baskets = _order_baskets(open_tables(spark, source), as_of, min_baskets)
+    orders = baskets.count()
+    return frequent_sets(baskets, max(min_baskets, math.ceil(orders / one_order_in))).select(
         F.array_join("items", ",").alias("goods_set"),
         F.size("items").alias("set_size"),
         F.col("together").alias("basket_count"),

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parquet is about a tenth of its size in memory. Saying so keeps broadcasts small.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to declare a wide mart.

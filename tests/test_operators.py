@@ -24,7 +24,14 @@ def test_lookup_equals_a_plain_join(spark, how):
     rows = spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 2), ('b', 3), (NULL, 4) AS t(key, x)")
     table = spark.sql("SELECT * FROM VALUES ('a', 5), ('a', 6), ('c', 7), (NULL, 8) AS t(key, y)")
     expected = rows.join(table, "key", how).collect()
-    assert_same_rows(lookup(rows, table, "key", how).collect(), expected)
+    assert_same_rows(lookup(rows, table, "key", how, scatter_by=["x"]).collect(), expected)
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+    rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
+    joined = lookup(rows, spark.range(5).toDF("key"), "key", "left", scatter_by=["id"])
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 1500
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, capsys):
@@ -104,9 +111,10 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
 
 
-def held(spark, baskets: list[set[int]]):
+def gathered(spark, baskets: list[set[int]], least: int):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    return spark.createDataFrame(rows, "basket int, item int")
+    with_repeats = spark.createDataFrame(rows + rows[::5], "basket int, item int")
+    return itemsets.gather_baskets(with_repeats, least)
 
 
 def test_pairs_are_exact_with_giant_and_large_baskets(spark):
@@ -114,7 +122,7 @@ def test_pairs_are_exact_with_giant_and_large_baskets(spark):
     sizes = [200, 199, 150, 140, 130, 129, 128, 65, 64] + [dice.randint(1, 5) for _ in range(300)]
     baskets = [set(dice.sample(range(200), size)) for size in sizes]
     counts = Counter(pair for b in baskets for pair in itertools.combinations(sorted(b), 2))
-    found = itemsets.frequent_pairs(held(spark, baskets), 5).select("a", "b", "together")
+    found = itemsets.frequent_pairs(gathered(spark, baskets, 5), 5).select("a", "b", "together")
     assert_same_rows(found.collect(), [(*pair, n) for pair, n in counts.items() if n >= 5])
 
 
@@ -134,4 +142,4 @@ def test_sets_of_any_size_are_found_and_the_maximal_ones_marked(spark):
         for items, n in frequent.items()
     ]
     assert max(map(len, frequent)) == 6
-    assert_same_rows(itemsets.frequent_sets(held(spark, baskets), 4).collect(), expected)
+    assert_same_rows(itemsets.frequent_sets(gathered(spark, baskets, 4), 4).collect(), expected)

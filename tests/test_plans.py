@@ -17,7 +17,7 @@ def plan(configure, capsys):
     """The physical plan as it is when only the product master is small enough to broadcast."""
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "30k",
+            "spark.sql.autoBroadcastJoinThreshold": "300k",
             "spark.sql.maxMetadataStringLength": "5000",
             "spark.sql.debug.maxToStringFields": "200",
         }
