@@ -23,6 +23,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)"
     )
+    shared.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="patronmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -41,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> ShopTables:
     if options.format == "catalog":
         return ShopTables.from_catalog(spark, options.source)
@@ -53,13 +60,13 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     tables = _tables(spark, options)
     refresh(spark, tables, options.target, options.as_of, options.database).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     job = all_jobs()[options.job]
     accepted = inspect.signature(job).parameters
     settings = {name: vars(options)[name] for name in ("as_of", "target") if name in accepted}

@@ -1,5 +1,6 @@
 """The spread of monthly spend, and the codes that dominate the order lines."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,8 +15,9 @@ from patronmart.sources.tables import Source, open_tables
 
 # The rank of an estimated quantile is off by at most one in this many.
 RANK_ACCURACY = 1000
-# A frequent-items sketch of this size miscounts a code by less than 0.1% of the rows.
-TRACKED_CODES = 3000
+# A frequent-items sketch of k codes miscounts by at most 3 / k of the rows. With this many codes
+# for each one that can be heavy, that is a tenth of the share being looked for.
+TRACKED_PER_HEAVY_CODE = 30
 
 
 def approx_spend_quantiles(
@@ -50,7 +52,7 @@ def approx_heavy_keys(
     One scan feeds frequent-items sketches, so no code is shuffled. Codes are reported from three
     quarters of `share` on, which leaves room for the sketch's error on either side.
     """
-    size = F.lit(TRACKED_CODES)
+    size = F.lit(math.ceil(TRACKED_PER_HEAVY_CODE / share))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), size)
     return (
         open_tables(spark, source)

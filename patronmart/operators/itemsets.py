@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronmart.operators.joins import lookup
 from patronmart.sinks.scratch import checkpoint, written
 
-# At most this many of the largest baskets are looked up in instead of being expanded.
+# Up to this many of the largest baskets are probed for pairs instead of being expanded into them.
 GIANTS = 32
 # A basket with more items than this is worked off in blocks of this size, by different tasks.
 BLOCK = 64

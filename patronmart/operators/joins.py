@@ -16,7 +16,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` on `keys` in such a way that a hot key is split over many tasks.
 
-    Spark broadcasts `table` if it measures it as small. Beyond that, adaptive execution splits an
+    Spark broadcasts a side that is under its threshold. Beyond that, adaptive execution splits an
     oversized partition, but only where both sides come straight out of a shuffle and no later
     step leans on the join's partitioning. A plain join to an aggregate, or one followed by a
     grouping on its key, misses those conditions and gives the hot key to a single task. Joining on

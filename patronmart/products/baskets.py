@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from patronmart.operators.itemsets import frequent_pairs, frequent_sets, gather_baskets
 from patronmart.plans.lines import sold_lines
 from patronmart.rules import REPORT_DATE
-from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 MIN_BASKETS = 5

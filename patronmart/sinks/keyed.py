@@ -50,7 +50,7 @@ class KeyedTable(VersionedFolder):
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The content, optionally as it was `before` a version or `only` for some key values.
 
-        The full version is never sorted or grouped: it is only filtered by the changed keys.
+        Only the changes are ranked by age. The full version just loses the keys that they hold.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
