@@ -20,6 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--format", default="parquet", choices=["parquet", "orc", "csv", "json", "catalog"]
     )
+    shared.add_argument("--cast", action="store_true", help="cast mistyped columns, do not stop")
     shared.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)"
     )
@@ -50,8 +51,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> ShopTables:
     if options.format == "catalog":
-        return ShopTables.from_catalog(spark, options.source)
-    return ShopTables.from_folder(spark, options.source, options.format)
+        tables = ShopTables.from_catalog(spark, options.source)
+    else:
+        tables = ShopTables.from_folder(spark, options.source, options.format)
+    return tables.casting() if options.cast else tables
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -39,13 +39,17 @@ class KeyedTable(VersionedFolder):
         if self.current() is None:
             self._write(rows.to(self.schema), 0, _FULL)
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Insert or replace `rows`, one per key. Those whose DELETED column is true are removed."""
+    def upsert(self, rows: DataFrame, number: int) -> DataFrame:
+        """Insert or replace `rows`, one per key, and return them as they are stored.
+
+        Those whose DELETED column is true are removed instead.
+        """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._write(rows.to(self._change_schema), number, _CHANGES)
+        path = self._write(rows.to(self._change_schema), number, _CHANGES)
         if len(self._layers()) > self.compact_after:
             self._write(self.read(), number, _FULL)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The content, optionally as it was `before` a version or `only` for some key values.

@@ -81,6 +81,12 @@ REQUIRED = {
 }
 
 
+def cast_to_declared(frame: DataFrame, table: str) -> DataFrame:
+    """Cast columns to their declared types. In ANSI mode, a value that does not fit is an error."""
+    present = [field for field in SCHEMAS[table] if field.name in frame.columns]
+    return frame.withColumns({f.name: frame[f.name].cast(f.dataType) for f in present})
+
+
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Return the declared columns of `frame`, or raise a SchemaError that lists every fault."""
     declared = SCHEMAS[table]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmart.sources.schemas import SCHEMAS, conform
+from patronmart.sources.schemas import SCHEMAS, cast_to_declared, conform
 
 MART_SOURCES = ("order_lines", "customers", "goods_work", "regulars", "coupons")
 
@@ -50,6 +50,10 @@ class ShopTables:
         """Tables that the caller has already opened, by name."""
         return cls(frames.__getitem__)
 
+    def casting(self) -> "ShopTables":
+        """These tables with other column types cast instead of refused, such as times as text."""
+        return ShopTables(lambda name: cast_to_declared(self._load(name), name))
+
     def replacing(self, **frames: DataFrame) -> "ShopTables":
         """These tables, with some of them swapped for other DataFrames."""
         return ShopTables(lambda name: frames[name] if name in frames else self.table(name))

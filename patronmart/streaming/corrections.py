@@ -1,6 +1,6 @@
 """Customers' totals, kept right while messages cancel, restore, move and add order lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,14 +11,16 @@ from patronmart.plans.lines import priced_lines
 from patronmart.sinks.keyed import DELETED, KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay, reused
+from patronmart.streaming.feeds import batch_writer, drain, replay
+
+_CONTRIBUTION = "struct<customer: string, order_date: date, value: decimal(38,2)>"
 
 
 class OrderCorrections:
     """Books each winning message as two entries: the stored line taken back, and the new one added.
 
-    One table holds what every line contributes. The other holds each customer's totals with their
-    figures per order date, so a change never needs the customer's other lines.
+    One table holds what every line `adds` and what that `replaces`. The other holds each customer's
+    totals with their figures per order date, so a change never needs the customer's other lines.
     """
 
     COLUMNS = tuple(
@@ -31,8 +33,8 @@ class OrderCorrections:
             spark,
             f"{self.folder}/lines",
             ["id"],
-            "id bigint, updated_at timestamp_ntz, update_seq bigint, customer string, "
-            "order_date date, value decimal(38,2)",
+            "id bigint, updated_at timestamp_ntz, update_seq bigint, "
+            f"adds {_CONTRIBUTION}, replaces {_CONTRIBUTION}",
         )
         self.table = KeyedTable(
             spark,
@@ -45,7 +47,7 @@ class OrderCorrections:
     def start_from(self, order_lines: DataFrame) -> None:
         """Store the lines and totals that the messages apply to, unless that has been done."""
         self.lines.seed(_contributions(as_loaded(order_lines)))
-        self.table.seed(_totals(self.lines.read(before=1).withColumn("lines", F.lit(1))))
+        self.table.seed(_totals(_entries(self.lines.read(before=1), "adds", 1)))
 
     def writer(self, order_updates: DataFrame) -> DataStreamWriter:
         return batch_writer(_contributions(order_updates), self.folder, self._apply)
@@ -54,42 +56,31 @@ class OrderCorrections:
         return self.table.read().drop("days")
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with reused(winning_updates(batch, self.lines, number)) as winners:
-            self.lines.upsert(winners, number)
-            entries = winners.select(F.inline(F.array(_entry("", 1), _entry("stored.", -1))))
-            touched = self.table.read(number, only=entries.select("customer"))
-            booked = touched.select("customer", F.inline("days"))
-            self.table.upsert(_totals(entries.unionByName(booked)), number)
+        winners = winning_updates(batch, self.lines, number)
+        changed = self.lines.upsert(winners.withColumn("replaces", F.col("stored.adds")), number)
+        entries = _entries(changed, "adds", 1).union(_entries(changed, "replaces", -1))
+        touched = self.table.read(number, only=entries.select("customer"))
+        booked = touched.select("customer", F.inline("days"))
+        self.table.upsert(_totals(entries.unionByName(booked)), number)
 
 
 def _contributions(versions: DataFrame) -> DataFrame:
-    """Line versions cut down to what they add. One that adds nothing has no customer."""
-    counts = is_live() & F.isnotnull("order_dt")
-    return priced_lines(versions).select(
-        "id",
-        "updated_at",
-        "update_seq",
-        F.when(counts, F.col("customer")).alias("customer"),
-        "order_date",
-        "value",
-    )
+    """Line versions cut down to what each `adds`, which is null for a line that does not count."""
+    counts = is_live() & F.isnotnull("order_dt") & F.isnotnull("customer")
+    adds = F.when(counts, F.struct("customer", "order_date", "value"))
+    return priced_lines(versions).select("id", "updated_at", "update_seq", adds.alias("adds"))
 
 
-def _entry(prefix: str, sign: int) -> Column:
-    return F.struct(
-        F.col(f"{prefix}customer").alias("customer"),
-        F.col(f"{prefix}order_date").alias("order_date"),
-        F.lit(sign).alias("lines"),
-        (F.col(f"{prefix}value") * sign).alias("value"),
-    )
+def _entries(lines: DataFrame, contribution: str, sign: int) -> DataFrame:
+    entries = lines.where(F.isnotnull(contribution)).select(f"{contribution}.*")
+    return entries.withColumns({"lines": F.lit(sign), "value": F.col("value") * sign})
 
 
 def _totals(entries: DataFrame) -> DataFrame:
     """Add entries up by day and then by customer, and mark the customers left without a line."""
     day = F.when(F.col("lines") > 0, F.struct("order_date", "lines", "value"))
     return (
-        entries.where(F.isnotnull("customer"))
-        .groupBy("customer", "order_date")
+        entries.groupBy("customer", "order_date")
         .agg(F.sum("lines").alias("lines"), total("value").alias("value"))
         .groupBy("customer")
         .agg(

@@ -66,9 +66,17 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 @contextmanager
-def reused(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch's intermediate result while it is written to several tables."""
+def state_sized_for(history: DataFrame) -> Iterator[None]:
+    """Give a stream started in here a state store per core, or per file of a larger `history`.
+
+    Spark keeps a store per shuffle partition and commits each in every batch, so a number that
+    suits batch jobs, whose spare partitions are merged, can be far too high. It is never raised.
+    """
+    spark, setting = history.sparkSession, "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    enough = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
+    spark.conf.set(setting, min(configured, enough))
     try:
-        yield frame.persist()
+        yield
     finally:
-        frame.unpersist()
+        spark.conf.set(setting, configured)

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronmart.functions.orders import first_delivery_flag
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import sold_lines
+from patronmart.plans.masters import contract_starts
 from patronmart.rules import REPORT_DATE
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay, reused
+from patronmart.streaming.feeds import batch_writer, drain, replay
 
 _LINE = ["id", "regular_sales", "ship_dt"]
 
@@ -53,21 +54,17 @@ class FirstDeliveries:
         return self.table.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.groupBy("regular_sales").agg(F.min("create_dt").alias("create_dt"))
+        arrived = contract_starts(batch)
         stored = self.contracts.read(number, only=arrived.select("regular_sales"))
-        earliest = F.least("create_dt", "regular_contract_date")
-        starts = arrived.join(stored, "regular_sales", "left").select(
-            "regular_sales",
-            earliest.alias("regular_contract_date"),
-            (~F.equal_null(earliest, "regular_contract_date")).alias("moved"),
-        )
-        with reused(starts):
-            moved = starts.where("moved")
-            self.contracts.upsert(moved, number)
-            outdated = self.table.read(number, only=moved.select("regular_sales"))
-            lines = batch.where(F.isnotnull("id")).select(_LINE).union(outdated.select(_LINE))
-            dated = lookup(lines, starts, "regular_sales")
-            self.table.upsert(dated.withColumn("first_regular_flg", first_delivery_flag()), number)
+        compared = arrived.join(stored.toDF("regular_sales", "known"), "regular_sales", "left")
+        is_earlier = F.isnull("known") | (F.col("regular_contract_date") < F.col("known"))
+        moved = self.contracts.upsert(compared.where(is_earlier), number)
+
+        outdated = self.table.read(number, only=moved.select("regular_sales"))
+        lines = batch.where(F.isnotnull("id")).select(_LINE).union(outdated.select(_LINE))
+        starts = self.contracts.read(only=batch.select("regular_sales"))
+        dated = lookup(lines, starts, "regular_sales", "left")
+        self.table.upsert(dated.withColumn("first_regular_flg", first_delivery_flag()), number)
 
 
 def stream_first_subscription_lines(

@@ -13,7 +13,7 @@ from patronmart.rules import REPORT_DATE
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import ShopTables, Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay
+from patronmart.streaming.feeds import batch_writer, drain, replay, state_sized_for
 
 
 class CustomerFrequency:
@@ -63,5 +63,7 @@ def stream_customer_frequency(
     """Stream all order lines into the stored frequency ranks, and return those."""
     tables = open_tables(spark, source)
     job = CustomerFrequency(spark, target or scratch_folder(spark))
-    drain(job.writer(replay(tables, "order_lines", job.COLUMNS, job.folder), tables, as_of))
+    lines = replay(tables, "order_lines", job.COLUMNS, job.folder)
+    with state_sized_for(tables.order_lines):
+        drain(job.writer(lines, tables, as_of))
     return job.read()

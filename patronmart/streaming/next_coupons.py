@@ -24,7 +24,11 @@ LAYOUT = {
 
 
 class NextCoupons:
-    """Lets each batch compete with the stored slots, which are all the state that is needed."""
+    """Lets each batch compete with the stored slots, which are all the state that is needed.
+
+    The slots hold for one as-of date, as a coupon that lost its place is forgotten. Another date
+    needs another target.
+    """
 
     COLUMNS = ("coupon", "customer", "coupon_event", "expires_dt")
 

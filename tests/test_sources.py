@@ -22,6 +22,17 @@ def test_the_error_names_the_table_and_every_unfit_column(spark, messy):
     )
 
 
+def test_casting_accepts_times_and_prices_as_text_but_no_nonsense(spark, messy):
+    lines = ShopTables.from_folder(spark, messy).order_lines
+    as_text = lines.withColumns({n: F.col(n).cast("string") for n in ("order_dt", "price", "qty")})
+    cast = ShopTables.from_frames(order_lines=as_text).casting().order_lines
+    assert_same_rows(cast.collect(), lines.collect())
+
+    nonsense = ShopTables.from_frames(order_lines=lines.withColumn("price", F.col("goods")))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        nonsense.casting().order_lines.collect()
+
+
 def test_undeclared_columns_are_left_out(spark, messy):
     lines = ShopTables.from_folder(spark, messy).order_lines.withColumn("value", F.lit(1))
     opened = ShopTables.from_frames(order_lines=lines).order_lines

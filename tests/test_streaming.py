@@ -48,11 +48,12 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
     upsert, numbers, stops = KeyedTable.upsert, [], [last_table_written]
 
     def upsert_and_stop_once(table, rows, number):
-        upsert(table, rows, number)
+        stored = upsert(table, rows, number)
         if table.path.endswith(last_table_written):
             numbers.append(number)
             if number == 2 and stops:
                 raise InterruptedError(stops.pop())
+        return stored
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert_and_stop_once)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
