@@ -32,26 +32,30 @@ observed AS (
     GROUP BY customer, campaign, day, reachable
     HAVING frequency > 0
 ),
-cells AS (
-    SELECT campaign,
+placed AS (
+    SELECT campaign, purchases,
         concat_ws('/',
             date_trunc('quarter', day), reachable,
             len([edge FOR edge IN [7, 30, 60, 120, 240, 365] IF edge < recency]),
             len([edge FOR edge IN [1, 2, 3, 6, 12] IF edge < frequency])
-        ) AS stratum,
-        count(*) AS n, avg(purchases) AS mean, var_pop(purchases) / count(*) AS noise
+        ) AS stratum
     FROM observed
-    GROUP BY 1, 2
+),
+baselines AS (
+    SELECT stratum, avg(purchases) AS baseline, var_pop(purchases) / count(*) AS noise
+    FROM placed
+    WHERE campaign IS NULL
+    GROUP BY stratum
 )
-SELECT given.campaign,
-    CAST(sum(given.n) AS BIGINT) AS coupons,
-    CAST(coalesce(sum(given.n) FILTER (alike.n > 0), 0) AS BIGINT) AS matched,
-    sum(given.n * given.mean) FILTER (alike.n > 0) / matched AS purchases_with,
-    sum(given.n * alike.mean) / matched AS purchases_without,
-    purchases_with - purchases_without AS uplift,
-    sqrt(sum(given.n * given.n * (given.noise + alike.noise))) / matched AS standard_error,
-    uplift * matched AS extra_purchases
-FROM cells AS given
-LEFT JOIN cells AS alike ON alike.campaign IS NULL AND alike.stratum = given.stratum
-WHERE given.campaign IS NOT NULL
-GROUP BY given.campaign
+SELECT campaign,
+    count(*) AS coupons,
+    count(baseline) AS matched,
+    avg(purchases) FILTER (baseline IS NOT NULL) AS purchases_with,
+    avg(baseline) AS purchases_without,
+    avg(purchases - baseline) AS uplift,
+    sqrt((var_pop(purchases - baseline) + avg(sharing * noise)) / matched) AS standard_error,
+    sum(purchases - baseline) AS extra_purchases
+FROM (SELECT *, count(*) OVER (PARTITION BY campaign, stratum) AS sharing FROM placed)
+LEFT JOIN baselines USING (stratum)
+WHERE campaign IS NOT NULL
+GROUP BY campaign

@@ -97,26 +97,34 @@ def coupon_uplift(
         .agg(
             F.count("*").alias("size"),
             F.avg("purchases").alias("mean"),
-            (F.var_pop("purchases") / F.count("*")).alias("mean_variance"),
+            F.var_pop("purchases").alias("variance"),
         )
     )
     baselines = cells.where(F.isnull("campaign")).select(
-        *STRATUM, F.col("mean").alias("baseline"), F.col("mean_variance").alias("baseline_variance")
+        *STRATUM,
+        F.col("mean").alias("baseline"),
+        (F.col("variance") / F.col("size")).alias("baseline_noise"),
     )
     weight = F.when(F.isnotnull("baseline"), F.col("size").cast("double"))
-    variance = F.sum(weight * weight * (F.col("mean_variance") + F.col("baseline_variance")))
-    with_coupon, without = (F.sum(weight * F.col(n)) / F.sum(weight) for n in ("mean", "baseline"))
+    matched, gain = F.sum(weight), F.col("mean") - F.col("baseline")
+
+    def per_coupon(figure: Column) -> Column:
+        return F.sum(weight * figure) / matched
+
+    # Many strata hold a single coupon, so the spread of gains is taken over the whole campaign.
+    spread = per_coupon(F.col("variance") + gain**2) - per_coupon(gain) ** 2
+    noise = (F.abs(spread) + per_coupon(weight * F.col("baseline_noise"))) / matched
     return (
         cells.where(F.isnotnull("campaign"))
         .join(baselines, STRATUM, "left")
         .groupBy("campaign")
         .agg(
             F.sum("size").alias("coupons"),
-            F.zeroifnull(F.sum(weight)).cast("long").alias("matched"),
-            with_coupon.alias("purchases_with"),
-            without.alias("purchases_without"),
-            (with_coupon - without).alias("uplift"),
-            (F.sqrt(variance) / F.sum(weight)).alias("standard_error"),
-            ((with_coupon - without) * F.sum(weight)).alias("extra_purchases"),
+            F.zeroifnull(matched).cast("long").alias("matched"),
+            per_coupon(F.col("mean")).alias("purchases_with"),
+            per_coupon(F.col("baseline")).alias("purchases_without"),
+            per_coupon(gain).alias("uplift"),
+            F.sqrt(noise).alias("standard_error"),
+            F.sum(weight * gain).alias("extra_purchases"),
         )
     )

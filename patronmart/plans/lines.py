@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronmart.functions.dates import month_of
 from patronmart.functions.money import net_price, tax_percent
 from patronmart.functions.orders import is_live
+from patronmart.operators.joins import lookup
 from patronmart.plans.masters import typed_goods
 from patronmart.sources.tables import ShopTables
 
@@ -43,7 +44,7 @@ def customer_lines(order_lines: DataFrame, as_of: date) -> DataFrame:
 
 def with_goods(lines: DataFrame, goods_work: DataFrame) -> DataFrame:
     """Lines once per row that the product master has for their goods, with its columns."""
-    return lines.join(typed_goods(goods_work), "goods")
+    return lookup(lines, typed_goods(goods_work), "goods")
 
 
 def goods_lines(tables: ShopTables, as_of: date) -> DataFrame:
