@@ -9,7 +9,7 @@ from patronmart.functions.orders import first_delivery_flag
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import customer_lines, with_goods
-from patronmart.plans.masters import known_customers, with_contract_start
+from patronmart.plans.masters import with_contract_start
 from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
@@ -40,15 +40,14 @@ def enriched_lines(tables: ShopTables, as_of: date) -> DataFrame:
         .where("is_purchase_day")
         .select(*_DAY, "order_rank", "max_order_rank", "first_ship_date")
     )
-    days = known_customers(days, tables.customers)
+    days = lookup(days, tables.customers.select("customer"), "customer")
     keys = [*_DAY, "regular_sales"]
     dated = with_contract_start(lines.select(keys).distinct(), tables.regulars, scatter_by=_DAY)
-    # The notes grow with the lines but are far narrower, so hashing them spares the wide sort.
-    notes = lookup(dated, days, _DAY, "left").hint("shuffle_hash")
+    # Both sides grow with the lines, so neither may be broadcast however well its files compress.
+    notes = lookup(dated, days, _DAY).hint("merge")
     as_double = {n: F.col(n).cast("double") for n in ("qty", "amt") if n in lines.columns}
     return (
-        with_goods(lookup(lines, notes, keys, "left", null_safe=True), tables.goods_work)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "customer_rows")))
+        with_goods(lookup(lines, notes, keys, null_safe=True), tables.goods_work)
         .withColumns(
             {**as_double, "price": F.col("net_price"), "first_regular_flg": first_delivery_flag()}
         )

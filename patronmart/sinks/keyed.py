@@ -73,10 +73,8 @@ class KeyedTable(VersionedFolder):
 
         reader = self.spark.read.schema(self._change_schema)
         aged = [reader.parquet(v.path).withColumn("_age", F.lit(n)) for n, v in enumerate(layers)]
-        changes = functools.reduce(DataFrame.union, aged)
-        newest = wanted(changes)
-        if len(layers) > 1:
-            newest = first_per_key(newest, self.keys, ["_age"])
+        changes = wanted(functools.reduce(DataFrame.union, aged))
+        newest = first_per_key(changes, self.keys, ["_age"]) if len(layers) > 1 else changes
         rows = newest.where(~F.col(DELETED)).select(self.schema.names)
         if full is None:
             return rows

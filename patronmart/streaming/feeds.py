@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,9 +60,11 @@ def batch_writer(
     )
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Run a stream job until it has worked off everything that has arrived."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter, starting: AbstractContextManager | None = None) -> None:
+    """Run a stream job until it has worked off all that has arrived. It starts in `starting`."""
+    with starting or nullcontext():
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 @contextmanager

@@ -64,6 +64,5 @@ def stream_customer_frequency(
     tables = open_tables(spark, source)
     job = CustomerFrequency(spark, target or scratch_folder(spark))
     lines = replay(tables, "order_lines", job.COLUMNS, job.folder)
-    with state_sized_for(tables.order_lines):
-        drain(job.writer(lines, tables, as_of))
+    drain(job.writer(lines, tables, as_of), state_sized_for(tables.order_lines))
     return job.read()

@@ -27,7 +27,8 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, "key", how, scatter_by=["x"]).collect(), expected)
 
 
-def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+def test_rows_without_a_key_are_spread_over_all_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     joined = lookup(rows, spark.range(5).toDF("key"), "key", "left", scatter_by=["id"])
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
