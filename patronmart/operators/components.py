@@ -3,7 +3,7 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmart.operators.joins import lookup
@@ -16,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every pass each node joins the one among itself and its neighbours with the least hash, and
     the links are redrawn between the groups. The graph shrinks by a constant factor each time, so
     even a chain takes a logarithmic number of passes. No node's neighbours are ever collected.
+    The first pass goes by name instead, which folds any star around its smallest node at once.
     """
     edges = _undirected(links, "node", "neighbour")
     passes = []
@@ -41,12 +42,13 @@ def _undirected(links: DataFrame, *ends: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    drawn = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
-        for end in ("low", "high")
-    ]
+    def ticket(end: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("name"))
+
+    best = F.least(ticket("low"), ticket("high"))
     return (
-        edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*drawn).alias("best"))
+        edges.select(F.explode(F.array("low", "high")).alias("node"), best.alias("best"))
         .groupBy("node")
         .agg(F.min("best")["name"].alias("component"))
     )

@@ -4,11 +4,12 @@ import itertools
 import random
 import statistics
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from patronmart.operators import itemsets
+from patronmart.operators import components, itemsets
 from patronmart.operators.components import connected_components
 from patronmart.operators.intervals import calendar, daily_levels, merge_intervals
 from patronmart.operators.joins import lookup
@@ -112,6 +113,14 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
 
 
+def test_a_star_around_its_smallest_node_takes_one_pass(spark):
+    star = spark.range(20_000).select(F.col("id").alias("node"), F.lit(0).alias("neighbour"))
+    with mock.patch.object(components, "_choose_leaders", wraps=components._choose_leaders) as spy:
+        labels = connected_components(star)
+    assert labels.groupBy("component").count().collect() == [(0, 20_000)]
+    assert spy.call_count == 1
+
+
 def gathered(spark, baskets: list[set[int]], least: int):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     with_repeats = spark.createDataFrame(rows + rows[::5], "basket int, item int")
