@@ -23,31 +23,35 @@ def monthly_sales_rollup(
     """Report the mart's sales, orders and buyers by ship month and goods type, with totals.
 
     `total_level` is 0 for a month and type, 1 for a month and 2 for everything. Buyers and orders
-    are rolled up apart, each from its own distinct rows, because two distinct counts in one rollup
-    would copy every line nine times.
+    are rolled up apart, because two distinct counts in one rollup would copy every line nine times.
     """
     tables = open_tables(spark, source)
     cell = ["ship_month", "goods_type"]
-    level = F.bit_count(F.grouping_id()).alias("total_level")
+    level = F.bit_count(F.grouping_id())
     lines = (
         goods_lines(tables, as_of)
         .where(F.isnotnull("ship_dt"))
         .withColumn("ship_month", month_of("ship_date"))
     )
     by_buyer = lines.groupBy("customer", *cell).agg(F.sum("value").alias("value"))
+    # A buyer's first row counts up to the grand total, and their first of a month up to that month.
+    # Marking them where they already lie saves the shuffle of a distinct count.
+    previous = F.lag("ship_month").over(Window.partitionBy("customer").orderBy("ship_month"))
+    top_level = F.when(previous.isNull(), 2).when(previous != F.col("ship_month"), 1).otherwise(0)
     sales = (
         known_customers(by_buyer, tables.customers)
+        .withColumn("top_level", top_level)
         .rollup(cell)
         .agg(
-            level,
+            level.alias("total_level"),
             total(F.col("value") * F.col("customer_rows")).alias("net_sales"),
-            F.count_distinct("customer").alias("buyers"),
+            F.count_if(level <= F.col("top_level")).alias("buyers"),
         )
     )
     orders = (
         lookup(lines, customer_codes(tables.customers), "customer")
         .rollup(cell)
-        .agg(level, F.count_distinct("order_id").alias("order_count"))
+        .agg(level.alias("total_level"), F.count_distinct("order_id").alias("order_count"))
     )
     keys = ["total_level", *cell]
     report = lookup(sales, orders, keys, null_safe=True)
