@@ -7,14 +7,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import patronmart
+JOB_PACKAGES = (
+    "campaigns",
+    "estimates",
+    "ingest",
+    "lifecycle",
+    "marts",
+    "models",
+    "products",
+    "quality",
+    "sales",
+    "streaming",
+    "trace",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that gives a DataFrame from just a session and a source."""
     jobs = {}
-    for found in pkgutil.walk_packages(patronmart.__path__, "patronmart."):
-        if found.name.count(".") == 2:
+    for folder in JOB_PACKAGES:
+        package = importlib.import_module(f"patronmart.{folder}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name)).items()
             jobs |= {name: job for name, job in members if _is_job(job, found.name)}
     return jobs

@@ -38,7 +38,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of `frame` by way of a Parquet table under the shared root.
 
     Loops use this instead of a checkpoint, which hands on Spark's size estimate. Every join
@@ -46,5 +46,5 @@ def written(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronmart.sinks.files import exists, list_folder
+
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(.+)")
 
 
@@ -21,20 +23,6 @@ class Version(NamedTuple):
     path: str
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder of any file system that Spark can reach; none if it is absent."""
-    files, folder = _locate(spark, path)
-    if not files.exists(folder):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(folder))
-
-
 class VersionedFolder:
     """Lists and adds versions; subclasses say how they make up a table."""
 
@@ -45,8 +33,7 @@ class VersionedFolder:
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for version in self._attempts():
-            files, marker = _locate(self.spark, f"{version.path}/_SUCCESS")
-            if files.exists(marker):
+            if exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 
     def current(self) -> Version | None:
