@@ -6,8 +6,9 @@ gap before it on its own level: the tightest one that no item of a higher rank h
 """
 
 import functools
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmart.llm.tokens import token_pieces
@@ -63,7 +64,7 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
         F.when(opens, capacity - length).alias("room"),
     )
     states, last_id = [written(start)], 0
-    while (census := _census(states[-1])).longest:
+    while census := _census(states[-1], capacity):
         last_id = max(last_id, census.last_id)
         states.append(written(_settle(_sweep(states[-1], census), census, capacity, last_id)))
 
@@ -74,18 +75,42 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
     return placed.select(item).select("item.*")
 
 
-def _census(state: DataFrame) -> Row:
-    """A state holds items, placed or waiting. One row of each open sequence names its `room`."""
-    waiting = F.when(F.isnull("sequence_id"), F.col("length"))
-    return state.agg(
-        F.max(waiting).alias("longest"),
-        F.min(waiting).alias("shortest"),
-        F.zeroifnull(F.max("room")).alias("widest"),
-        F.zeroifnull(F.max("sequence_id")).alias("last_id"),
-    ).first()
+class _Census(NamedTuple):
+    """Items that find no gap open a sequence if they are longer than `patience`, or else wait."""
 
+    shortest: int
+    longest: int
+    patience: int
+    last_id: int
 
-def _sweep(state: DataFrame, census: Row) -> DataFrame:
+
+def _census(state: DataFrame, capacity: int) -> _Census | None:
+    """Sum up a state, in at most two rows per size; None if no item is waiting.
+
+    A state holds items, placed or waiting, and one row of each open sequence names its `room`.
+    """
+    waits = F.isnull("sequence_id")
+    size = F.when(waits, F.col("length")).otherwise(F.zeroifnull("room"))
+    classes = (
+        state.groupBy(waits.alias("waits"), size.alias("size"))
+        .agg(F.sum(size).alias("volume"), F.max("sequence_id").alias("last_id"))
+        .collect()
+    )
+    items = {row.size: row.volume for row in classes if row.waits}
+    gaps = {row.size: row.volume for row in classes if not row.waits}
+    if not items:
+        return None
+    patience = max(items) // 2
+    # Wide gaps may have room left after the sweep. If the short items are too few to fill them,
+    # longer ones wait for that room as well.
+    spare = sum(volume for room, volume in gaps.items() if room >= max(items))
+    filling = sum(volume for length, volume in items.items() if length <= patience)
+    if spare > filling + 2 * capacity:
+        patience = max(gaps) // 2
+    return _Census(min(items), max(items), patience, max(row.last_id or 0 for row in classes))
+
+
+def _sweep(state: DataFrame, census: _Census) -> DataFrame:
     """The gaps and the waiting items; an item that finds a gap takes its `sequence_id`, `room`."""
     waiting = state.where(F.isnull("sequence_id")).select("item", "length")
     # A gap offers as many seats as it is sure to hold, so small items fill it in few steps.
@@ -108,17 +133,15 @@ def _sweep(state: DataFrame, census: Row) -> DataFrame:
     return levelled.withColumns(taken).where(~is_gap | (F.col("seat") == 1))
 
 
-def _settle(matched: DataFrame, census: Row, capacity: int, last_id: int) -> DataFrame:
+def _settle(matched: DataFrame, census: _Census, capacity: int, last_id: int) -> DataFrame:
     """Open sequences for the longest items that found no gap, and work out offsets and rooms."""
-    # Shorter items wait: they may yet fit behind these, or into what is left of a wide gap.
     length = F.col("length")
-    is_due = (3 * length > 2 * census.longest) & (2 * length > census.widest)
     # Items without a gap lie on the levels 0, -1, -2 and so on, which ranks them by length.
     rank, together = -F.col("level"), F.floor(capacity / length)
     opened = last_id + F.floor(rank / together) * capacity + together
     rows = matched.withColumns(
         {
-            "sequence_id": F.coalesce("sequence_id", F.when(is_due, opened)),
+            "sequence_id": F.coalesce("sequence_id", F.when(length > census.patience, opened)),
             "room": F.coalesce("room", F.lit(capacity)),
             "length": F.zeroifnull(length),
         }
