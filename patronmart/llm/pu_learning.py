@@ -49,7 +49,7 @@ def fit_pu(
     positives: DataFrame,
     unlabelled: DataFrame,
     prior: float | None = None,
-    ridge: float = 0.02,
+    ridge: float = 0.003,
     tolerance: float = 2e-4,
     max_passes: int = 30,
 ) -> PuModel:
@@ -108,7 +108,8 @@ def _minimise(
     for _ in range(max_passes):
         tried = weights + step
         always, clamped = risk(_losses(rows, tried))
-        always = always + _expansion(stiffness @ tried**2 / 2, stiffness * tried, np.diag(stiffness))
+        pull = stiffness * tried
+        always = always + _expansion(pull @ tried / 2, pull, np.diag(stiffness))
         if (value := always[0, 0] + max(clamped[0, 0], 0)) >= least:
             step = step / 2
             continue
