@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.coupons import is_birthday_coupon
 from patronmart.functions.dates import days_since, month_end
 from patronmart.functions.goods import is_lotion, is_serum, is_skincare
@@ -14,7 +15,7 @@ from patronmart.operators.ranking import first_per_key
 from patronmart.plans.lines import goods_lines, live_lines
 from patronmart.plans.masters import known_customers
 from patronmart.plans.wallet import wallet
-from patronmart.rules import REPORT_DATE, SKINCARE_ACTIVE_DAYS, YEAR_DAYS
+from patronmart.rules import SKINCARE_ACTIVE_DAYS, YEAR_DAYS
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import Source, open_tables
@@ -27,7 +28,7 @@ def _messaging_ids(customers: DataFrame) -> DataFrame:
 def coupon_expiry_reminders(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     target: str | None = None,
     days_ahead: int = 7,
 ) -> DataFrame:
@@ -36,6 +37,7 @@ def coupon_expiry_reminders(
     A code counts as used if any of its rows says so. The list replaces any earlier run in the
     folder of `as_of`.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     started = F.isnull("s_dt") | (F.col("s_dt") <= as_of)
     expiring = (
@@ -68,9 +70,10 @@ def _next_birthday(as_of: date) -> Column:
 
 
 def birthday_coupon_gaps(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Find who has a birthday by the end of next month but no birthday coupon lasting that long."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     received = (
         tables.coupons.where(is_birthday_coupon())
@@ -91,11 +94,12 @@ def birthday_coupon_gaps(
     )
 
 
-def winback_audience(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def winback_audience(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Select reachable customers who lapsed from skincare this year and have nothing booked.
 
     Each comes with the goods that they had last and the expiry of their next unused coupon.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     latest = F.min(F.struct(days_since("ship_date", as_of).alias("days"), "goods"))
     lapsed = (
@@ -123,12 +127,13 @@ def winback_audience(spark: SparkSession, source: Source, as_of: date = REPORT_D
 
 
 def cross_sell_audience(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, min_orders: int = 2
+    spark: SparkSession, source: Source, as_of: date | None = None, min_orders: int = 2
 ) -> DataFrame:
     """Select who keeps buying a product line's lotion but never its serum, and a serum to offer.
 
     The offer is the line's serum with the most buyers.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = goods_lines(tables, as_of).where(F.isnotnull("category_line"))
     keys = ["customer", "category_line"]

@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.coupons import BIRTHDAY, OTHER, coupon_kind
 from patronmart.operators.intervals import first_uncovered_day
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import customer_lines
 from patronmart.plans.wallet import EXPIRY_ORDER, coupon_terms, numbered, wallet
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
-def valid_coupon_ranks(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def valid_coupon_ranks(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Number each customer's unexpired coupons by expiry, birthday and other coupons apart."""
+    as_of = as_of or today()
     keys, shown = ["customer", "kind"], ["coupon", "coupon_event", "expires_dt"]
     held = wallet(open_tables(spark, source).coupons, as_of).select(*keys, *shown)
     return numbered(held, [*EXPIRY_ORDER, "coupon_event"]).select(
@@ -25,13 +26,14 @@ def valid_coupon_ranks(spark: SparkSession, source: Source, as_of: date = REPORT
 
 
 def coupons_held_at_purchase(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Give for each purchase day the coupons that were valid then, and the next one to expire.
 
     A customer's coupons with the same dates are folded into one row before they meet the purchase
     days. A code with several overlapping rows is counted by the earliest one only.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     purchases = order_dates(customer_lines(tables.order_lines, as_of))
     counts = {f"{kind}_held": F.col("kind") == kind for kind in (BIRTHDAY, OTHER)}

@@ -5,21 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import month_of
 from patronmart.functions.text import is_filled
 from patronmart.marts.history import order_frequency_rank
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
 def point_expiry_outlook(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Total the open point balances by month of expiry and frequency rank, to plan reminders.
 
     Of a customer's repeated rows, the one that expires last counts, and then the larger balance.
     `reachable_points` belong to customers with a messaging id.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     balances = (
         tables.customers.groupBy("customer")

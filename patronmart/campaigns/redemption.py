@@ -5,25 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.money import AMOUNT, total
 from patronmart.operators.intervals import covers
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import customer_lines
 from patronmart.plans.wallet import covered_periods
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 _HOLDING = ["customer", "coupon_event"]
 
 
-def coupon_redemption(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def coupon_redemption(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Count each campaign's coupons issued, marked used and redeemed, and the sales they brought.
 
     A coupon is redeemed if its holder ordered under its campaign while it was valid. Coupons and
     lines are never joined to each other, which would pair all of a shared account's. Each side is
     tested against the dates of the other, kept once per holder and campaign.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = customer_lines(tables.order_lines, as_of).where(F.isnotnull("coupon_event"))
     issued = tables.coupons.where(F.isnotnull("coupon_event"))

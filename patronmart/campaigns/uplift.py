@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.coupons import campaign_kind
 from patronmart.functions.dates import month_of, month_start
 from patronmart.functions.text import is_filled
@@ -12,7 +13,6 @@ from patronmart.operators.intervals import covers
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import customer_lines
 from patronmart.plans.wallet import coupon_terms
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
@@ -82,7 +82,7 @@ def _observations(tables: ShopTables, as_of: date, horizon_days: int) -> DataFra
 
 
 def coupon_uplift(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, horizon_days: int = 30
+    spark: SparkSession, source: Source, as_of: date | None = None, horizon_days: int = 30
 ) -> DataFrame:
     """Estimate for each kind of campaign the extra purchase days in a coupon's first month.
 
@@ -91,6 +91,7 @@ def coupon_uplift(
     `matched` coupons: those whose stratum has someone to compare with. Coupons are not given out
     at random, so whatever else decides who gets one is still in the estimate.
     """
+    as_of = as_of or today()
     cells = checkpoint(
         _observations(open_tables(spark, source), as_of, horizon_days)
         .groupBy("campaign", *STRATUM)

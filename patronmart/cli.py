@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from patronmart.clock import today
 from patronmart.jobs import all_jobs
 from patronmart.marts.refresh import refresh
 from patronmart.session import build_session
@@ -22,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--cast", action="store_true", help="cast mistyped columns, do not stop")
     shared.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)"
+        "--as-of", type=date.fromisoformat, default=today(), help="YYYY-MM-DD (default: today)"
     )
     shared.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"

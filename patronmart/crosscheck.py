@@ -1,16 +1,19 @@
 """Plain DuckDB statements of what the jobs return, for checking them on small data.
 
 A job's statement lies in the `sql` folder of its package, under the job's name. Statements are
-written for clarity and not for scale, and are pinned to the report date. They may use the common
+written for clarity and not for scale, and are pinned to `REPORT_DATE`. They may use the common
 table expressions of `plans/sql/shared_tables.sql`, and `{package.job}` stands for the result of
 another job's statement.
 """
 
 import re
 from collections.abc import Callable
+from datetime import date
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+REPORT_DATE = date(2020, 3, 15)
+
 
 def crosscheck_sql(job: Callable) -> str | None:
     """One statement over views named like the source tables, or None if the job has none."""

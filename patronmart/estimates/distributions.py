@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.estimates.merging import merger
 from patronmart.functions.money import total
 from patronmart.plans.lines import customer_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 # The rank of an estimated quantile is off by at most one in this many.
@@ -23,10 +23,15 @@ TRACKED_PER_HEAVY_CODE = 30
 def approx_spend_quantiles(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
-    percents: Sequence[int] = (25, 50, 75, 90, 99),
+    as_of: date | None = None,
+    percents: Sequence[int] = (25,
+    50,
+    75,
+    90,
+    99),
 ) -> DataFrame:
     """Estimate percentiles of each month's spend per customer, to set tiers and offers by."""
+    as_of = as_of or today()
     spends = F.percentile_approx("spend", [pct / 100 for pct in percents], RANK_ACCURACY)
     return (
         customer_lines(open_tables(spark, source).order_lines, as_of)

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.estimates.merging import merger
 from patronmart.plans.lines import customer_lines
 from patronmart.plans.masters import goods_categories
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import checkpoint, scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -45,9 +45,10 @@ def buyers_between(summaries: DataFrame, first_month: date, last_month: date) ->
 
 
 def approx_buyer_counts(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the buyer summaries, and estimate from them each month's and each year's buyers."""
+    as_of = as_of or today()
     table = SnapshotTable(spark, f"{target or scratch_folder(spark)}/buyer_summaries")
     summaries = table.publish(buyer_summaries(open_tables(spark, source), as_of), as_of.isoformat())
     keys = ["order_month", "category_medium"]
@@ -62,13 +63,14 @@ def approx_buyer_counts(
 
 
 def approx_audience_overlap(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Estimate for every two categories how many customers bought from either and from both.
 
     Lines are reduced to one theta sketch per category. Only the categories' names are paired,
     which is the shape of the result, and customers never are.
     """
+    as_of = as_of or today()
     audiences = checkpoint(
         _category_lines(open_tables(spark, source), as_of)
         .withColumn("merger", merger())

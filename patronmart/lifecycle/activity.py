@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.goods import is_makeup, is_skincare
 from patronmart.operators.intervals import calendar, daily_levels, merge_intervals
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import HISTORY_START, MAKEUP_ACTIVE_DAYS, REPORT_DATE, SKINCARE_ACTIVE_DAYS
+from patronmart.rules import HISTORY_START, MAKEUP_ACTIVE_DAYS, SKINCARE_ACTIVE_DAYS
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 # Each kind's test of a line, and the days for which its shipment keeps a customer active.
@@ -32,9 +33,10 @@ def activity_spells(tables: ShopTables, as_of: date, kinds: list[str]) -> DataFr
 
 
 def daily_active_customers(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, since: date = HISTORY_START
+    spark: SparkSession, source: Source, as_of: date | None = None, since: date = HISTORY_START
 ) -> DataFrame:
     """Count the active skincare and makeup customers on every day, and those gained and lost."""
+    as_of = as_of or today()
     kinds = list(KINDS)
     spells = activity_spells(open_tables(spark, source), as_of, kinds)
     days = calendar(spark, since, as_of).withColumn("kind", F.explode(F.lit(kinds)))
@@ -48,9 +50,10 @@ def daily_active_customers(
 
 
 def skincare_activity_spells(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Cut each customer's skincare history into spells of activity, with the idle days between."""
+    as_of = as_of or today()
     # Partitioning by kind as well lets this window reuse the shuffle that built the spells.
     in_order = Window.partitionBy("customer", "kind").orderBy("run_no")
     return activity_spells(open_tables(spark, source), as_of, ["skincare"]).select(

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import month_of, months_apart
 from patronmart.functions.goods import is_full_size, is_subscription, is_trial
 from patronmart.functions.money import AMOUNT, total
@@ -12,19 +13,20 @@ from patronmart.operators.ranking import median_of, value_positions
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import customer_lines, goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE, YEAR_DAYS
+from patronmart.rules import YEAR_DAYS
 from patronmart.sources.tables import Source, open_tables
 
 CONVERSION_DAYS = (30, 90, 180)
 
 
 def repeat_conversion_by_cohort(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, purchases: int = 3
+    spark: SparkSession, source: Source, as_of: date | None = None, purchases: int = 3
 ) -> DataFrame:
     """Measure by month how many customers go on from each early purchase to the next, and how fast.
 
     The median is exact. Spark computes it from counts per distinct gap, which the calendar bounds.
     """
+    as_of = as_of or today()
     days = purchase_days(customer_lines(open_tables(spark, source).order_lines, as_of))
     gap = F.col("gap")
     return (
@@ -43,9 +45,10 @@ def repeat_conversion_by_cohort(
 
 
 def cohort_retention_value(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Follow each first-purchase cohort by month: who still buys, and the value built up so far."""
+    as_of = as_of or today()
     lines = customer_lines(open_tables(spark, source).order_lines, as_of)
     in_order = Window.partitionBy("cohort_month").orderBy("active_no")
     months_known = months_apart(F.lit(as_of), "cohort_month") + 1
@@ -81,12 +84,13 @@ def cohort_retention_value(
 
 
 def ltv_by_entry_source(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Compare the sources of first orders by the first-year value and repeat rate that they bring.
 
     Only customers whose first year is complete take part.
     """
+    as_of = as_of or today()
     lines = customer_lines(open_tables(spark, source).order_lines, as_of)
     days = purchase_days(
         lines,
@@ -119,13 +123,14 @@ def ltv_by_entry_source(
 
 
 def trial_conversion(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, within_days: int = 90
+    spark: SparkSession, source: Source, as_of: date | None = None, within_days: int = 90
 ) -> DataFrame:
     """Measure how often each trial set is followed by a full-size purchase or a subscription.
 
     The clock starts when the trial first ships. Follow-ups are kept as sets of dates per customer,
     so no line is ever joined to another.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = goods_lines(tables, as_of)
     goals = {"full_size": is_full_size(), "subscribed": is_subscription()}

@@ -7,12 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import last_month_ends
 from patronmart.functions.orders import frequency_rank
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import customer_lines, goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE, TOP_RANK
+from patronmart.rules import TOP_RANK
 from patronmart.sources.tables import Source, open_tables
 
 # A customer's state is their rank and whether they are active, numbered 2 * (rank - 1) + active.
@@ -45,9 +46,10 @@ def _monthly_steps(customers: DataFrame, month_ends: Sequence[date]) -> DataFram
 
 
 def rank_migration(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, months: int = 12
+    spark: SparkSession, source: Source, as_of: date | None = None, months: int = 12
 ) -> DataFrame:
     """Count for each of the last complete months the customers going from rank to rank."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     customers = known_customers(order_dates(goods_lines(tables, as_of)), tables.customers)
     return (
@@ -65,7 +67,7 @@ def rank_migration(
 def rank_projection(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     months: int = 12,
     active_days: int = 120,
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def rank_projection(
     The moves of the last `months` give a Markov chain, which is run for as many months ahead from
     the latest month end. Nobody joins, and a state that has never been seen keeps its customers.
     """
+    as_of = as_of or today()
 
     def state(standing: str) -> Column:
         active = F.col(f"{standing}.idle_days") <= active_days

@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import days_since
 from patronmart.functions.money import AMOUNT, total
 from patronmart.operators.intervals import end_points, merge_intervals
 from patronmart.operators.ranking import value_positions
 from patronmart.plans.lines import customer_lines
-from patronmart.rules import REPORT_DATE, YEAR_DAYS
+from patronmart.rules import YEAR_DAYS
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
@@ -28,13 +29,14 @@ def _band_start(band: Column, bands: int) -> Column:
     return F.call_function("div", (band - 1) * F.col("size") + bands - 1, F.lit(bands))
 
 
-def rfm_scores(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def rfm_scores(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spend.
 
     A score is the fifth reached by the number of customers who are strictly worse, so equal
     measures get equal scores. Customers are never sorted: the exact limits of the fifths come from
     the distinct values, and each customer is compared with those.
     """
+    as_of = as_of or today()
     customers = checkpoint(
         customer_lines(open_tables(spark, source).order_lines, as_of)
         .groupBy("customer")
@@ -65,12 +67,13 @@ def rfm_scores(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -
     return customers.withColumns(scores)
 
 
-def spend_deciles(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def spend_deciles(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Split last year's buyers into ten equal groups by spend, the biggest spenders first.
 
     Customers who spent the same are interchangeable in every figure, so each distinct spend is
     shared out among the deciles that its positions overlap.
     """
+    as_of = as_of or today()
     spends = (
         customer_lines(open_tables(spark, source).order_lines, as_of)
         .where(F.col("order_date") >= as_of - timedelta(days=YEAR_DAYS))
@@ -102,7 +105,7 @@ def spend_deciles(spark: SparkSession, source: Source, as_of: date = REPORT_DATE
 
 
 def trailing_year_spend(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Give for each purchase day the spend, purchase days and distinct goods of the year up to it.
 
@@ -110,6 +113,7 @@ def trailing_year_spend(
     Every figure is then a running sum of what enters and leaves on each day, and no set of goods
     is ever built.
     """
+    as_of = as_of or today()
     lines = customer_lines(open_tables(spark, source).order_lines, as_of)
     lines = lines.withColumnRenamed("order_date", "start_date")
     year_end = F.date_add("start_date", YEAR_DAYS)

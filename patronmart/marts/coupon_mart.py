@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.operators.joins import lookup
 from patronmart.plans.masters import known_customers
 from patronmart.plans.wallet import EXPIRY_ORDER, side_by_side, slotted, wallet
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -40,29 +40,31 @@ def publish_coupon_mart(
     spark: SparkSession, source: Source, target: str, as_of: date | None = None
 ) -> DataFrame:
     """Replace the stored coupon mart under `target`, as of today unless a date is given."""
-    as_of = as_of or date.today()
+    as_of = as_of or today()
     mart = build_coupon_mart(open_tables(spark, source), as_of)
     return SnapshotTable(spark, f"{target}/{COUPON_MART}").publish(mart, as_of.isoformat())
 
 
 def coupon_customer_mart(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Build and store the coupon mart, and return it as it is stored.
 
     Coupons are shown until they expire, even if they are used or have not started.
     """
+    as_of = as_of or today()
     return publish_coupon_mart(spark, source, target or scratch_folder(spark), as_of)
 
 
 def coupon_mart_changes(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Find the coupon slots that change overnight, so that only those go to the messaging tool.
 
     A slot can only change when a coupon of its holder and kind expires on `as_of`, so only those
     wallets are ranked. The changes replace any earlier run in the folder of the next day.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     held = wallet(tables.coupons, as_of)
     expiring = F.col("expires_dt") == as_of

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart import rules
+from patronmart.clock import today
 from patronmart.functions.dates import month_end, month_start
 from patronmart.functions.orders import is_first_delivery
 from patronmart.functions.text import contains_any
 from patronmart.marts.history import mart_rows, value_in_sen
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import with_contract_start
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 # The words of which a goods type must hold one to count under each kind of sales.
@@ -79,17 +79,19 @@ def with_current_sales(
 
 
 def month_sales_by_kind(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Total each customer's tax-free sales shipped in the month of `as_of`, by kind of goods."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = goods_lines(tables, as_of)
     sales = with_current_sales(lines.select("customer").distinct(), lines, tables.regulars, as_of)
     return mart_rows(sales.drop(YEAR_TOTAL), tables, sen=MONTH_TOTALS)
 
 
-def forward_year_sales(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def forward_year_sales(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Total each customer's tax-free sales that ship on `as_of` or in the 365 days after it."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     sales = goods_lines(tables, as_of).groupBy("customer").agg(_forward_year_total(as_of))
     return mart_rows(sales, tables, sen=(YEAR_TOTAL,))

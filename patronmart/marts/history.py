@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart import rules
+from patronmart.clock import today
 from patronmart.functions.dates import days_since
 from patronmart.functions.goods import is_makeup, is_skincare
 from patronmart.functions.money import to_sen
@@ -13,7 +14,6 @@ from patronmart.functions.orders import frequency_rank, is_active
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 NTH_SHIP_DATES = {"second_ship_date": 2, "third_ship_date": 3, "forth_ship_date": 4}
@@ -117,16 +117,18 @@ def history_figures(lines: DataFrame, as_of: date) -> DataFrame:
 
 
 def order_frequency_rank(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Rank each customer F1 to F4 by the days on which they bought, with the first and last."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     days = goods_lines(tables, as_of).select("customer", "order_date").distinct()
     return mart_rows(days.groupBy("customer").agg(*_frequency(F.count("*"))), tables)
 
 
-def nth_ship_dates(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def nth_ship_dates(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Date each customer's first and last shipment, and those of purchase days two to four."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     days = purchase_days(
         goods_lines(tables, as_of),
@@ -136,27 +138,30 @@ def nth_ship_dates(spark: SparkSession, source: Source, as_of: date = REPORT_DAT
     return mart_rows(days.groupBy("customer").agg(*_ship_dates(latest="latest")), tables)
 
 
-def category_recency(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def category_recency(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give the days since each customer's last skincare, makeup and any shipment.
 
     A customer is active in skincare for 120 days after a shipment and in makeup for 180.
     Shipments that are still due give negative days.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = goods_lines(tables, as_of).withColumns(_kind_marks())
     return mart_rows(lines.groupBy("customer").agg(*_recency(as_of)), tables)
 
 
-def customer_ltv(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_ltv(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Sum each customer's tax-free sales shipped within one and two years of their start."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     shipments = _shipments(goods_lines(tables, as_of), marks={})
     figures = shipments.groupBy("customer").agg(*_lifetime_values())
     return mart_rows(figures, tables, sen=tuple(LTV_SPANS))
 
 
-def trial_first_dates(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def trial_first_dates(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Date the first shipment of each of the four trial sets to each customer."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = goods_lines(tables, as_of).withColumns(_trial_marks())
     return mart_rows(lines.groupBy("customer").agg(*_trial_dates()), tables)

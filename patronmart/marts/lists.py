@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import days_since
 from patronmart.functions.text import comma_list
 from patronmart.marts.history import mart_rows
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import with_goods
-from patronmart.rules import REPORT_DATE, YEAR_DAYS
+from patronmart.rules import YEAR_DAYS
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 SCOPES = ("first", "second", "third", "one_year", "latest", "all")
@@ -83,20 +84,23 @@ def listed_for_mart(
     return mart_rows(goods_lists(tables, as_of, scopes), tables)
 
 
-def nth_order_lists(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def nth_order_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """List what each customer bought on their first, second and third purchase day."""
+    as_of = as_of or today()
     return listed_for_mart(spark, source, as_of, ("first", "second", "third"))
 
 
-def latest_order_lists(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def latest_order_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """List what each customer bought on their latest purchase day.
 
     The lists are null for customers with an order booked ahead or a day of unlisted goods only;
     latest_rank_mismatch says who they are.
     """
+    as_of = as_of or today()
     return listed_for_mart(spark, source, as_of, ("latest",))
 
 
-def history_lists(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def history_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """List what each customer ordered in the last year, and ever."""
+    as_of = as_of or today()
     return listed_for_mart(spark, source, as_of, ("one_year", "all"))

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.orders import first_delivery_flag
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import customer_lines, with_goods
 from patronmart.plans.masters import with_contract_start
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -56,9 +56,10 @@ def enriched_lines(tables: ShopTables, as_of: date) -> DataFrame:
 
 
 def order_base(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the enriched lines with all their columns, and return the main ones."""
+    as_of = as_of or today()
     table = SnapshotTable(spark, f"{target or scratch_folder(spark)}/order_base")
     lines = enriched_lines(open_tables(spark, source), as_of)
     return table.publish(lines, as_of.isoformat()).select(MAIN_COLUMNS)

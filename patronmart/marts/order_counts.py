@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart import rules
+from patronmart.clock import today
 from patronmart.functions.goods import is_lotion, is_makeup, is_serum, is_skincare
 from patronmart.functions.orders import delivery_number
 from patronmart.marts.history import mart_rows
 from patronmart.plans.lines import goods_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
@@ -50,8 +50,9 @@ def order_counts(lines: DataFrame) -> DataFrame:
 
 
 def distinct_order_counts(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Count each customer's orders with makeup, skincare, subscriptions and four key products."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     return mart_rows(order_counts(goods_lines(tables, as_of)), tables)

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.marts.current_sales import MONTH_TOTALS, YEAR_TOTAL, with_current_sales
 from patronmart.marts.history import LTV_SPANS, NTH_SHIP_DATES, history_figures, mart_rows
 from patronmart.marts.lists import SCOPES, goods_lists
 from patronmart.marts.order_counts import order_counts
 from patronmart.plans.lines import goods_lines
-from patronmart.rules import REPORT_DATE, TRIAL_SETS
+from patronmart.rules import TRIAL_SETS
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -72,13 +73,14 @@ def publish_order_mart(
     spark: SparkSession, source: Source, target: str, as_of: date | None = None
 ) -> DataFrame:
     """Replace the stored purchase mart under `target`, as of today unless a date is given."""
-    as_of = as_of or date.today()
+    as_of = as_of or today()
     mart = build_order_mart(open_tables(spark, source), as_of)
     return SnapshotTable(spark, f"{target}/{ORDER_MART}").publish(mart, as_of.isoformat())
 
 
 def order_customer_mart(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Build and store the purchase mart, and return it as it is stored."""
+    as_of = as_of or today()
     return publish_order_mart(spark, source, target or scratch_folder(spark), as_of)

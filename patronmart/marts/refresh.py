@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.text import is_filled
 from patronmart.marts.coupon_mart import COUPON_MART, publish_coupon_mart
 from patronmart.marts.order_mart import ORDER_MART, publish_order_mart
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import MART_SOURCES, Source, open_tables
@@ -40,7 +40,7 @@ def refresh(
     whole, so after a stop at any point the stored marts are readable and the same call completes
     the refresh. With `database`, the marts can also be queried there by name.
     """
-    as_of = as_of or date.today()
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     tables.check(*MART_SOURCES)
     for mart, publish in PUBLISHERS.items():
@@ -73,13 +73,14 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_marts(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Roll both stored marts over to `as_of`, and return their control totals.
 
     A target that has no marts yet first gets those of the day before, so that there is always an
     earlier day to compare with and to fall back on.
     """
+    as_of = as_of or today()
     target = target or scratch_folder(spark)
     tables = open_tables(spark, source)
     if stored_date(spark, target, ORDER_MART) is None:
@@ -88,13 +89,14 @@ def refresh_marts(
 
 
 def mart_segment_report(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Size each campaign segment by frequency rank and activity: its reach, coupons and sales.
 
     Only the stored marts are read; one that is absent or of another date is built first. Known
     customers who have never bought make up rank F0.
     """
+    as_of = as_of or today()
     target = target or scratch_folder(spark)
     tables = open_tables(spark, source)
     for mart, publish in PUBLISHERS.items():

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.goods import is_makeup, is_skincare
 from patronmart.functions.orders import frequency_rank, is_active
 from patronmart.ingest.upsert import changed_lines, stored_order_lines
@@ -13,14 +14,14 @@ from patronmart.marts.order_mart import ORDER_MART, build_order_mart
 from patronmart.marts.refresh import stored_mart
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import goods_lines
-from patronmart.rules import MAKEUP_ACTIVE_DAYS, REPORT_DATE, SKINCARE_ACTIVE_DAYS
+from patronmart.rules import MAKEUP_ACTIVE_DAYS, SKINCARE_ACTIVE_DAYS
 from patronmart.sinks.scratch import scratch_folder, written
 from patronmart.sources.schemas import REQUIRED
 from patronmart.sources.tables import Source, open_tables
 
 
 def patched_order_mart(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Merge the order updates into the stored lines, and patch the stored mart to match.
 
@@ -28,6 +29,7 @@ def patched_order_mart(
     line, or owned it before, are aggregated again. The mart's label names the version of the lines
     that it reflects. A mart that is absent or out of step, as after a stop, is first built in full.
     """
+    as_of = as_of or today()
     target = target or scratch_folder(spark)
     tables = open_tables(spark, source)
     lines = stored_order_lines(tables.order_lines, target)
@@ -65,12 +67,13 @@ def _standing_on(day: date) -> Column:
     )
 
 
-def order_mart_changes(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def order_mart_changes(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Find who is in another campaign segment than the day before, to trigger messages by.
 
     A segment is the mart's rank and two activity flags; first-time buyers come from F0. Both days
     are worked out in one pass over the lines.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     moved = (
         goods_lines(tables, as_of)

@@ -6,11 +6,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.goods import is_makeup, is_skincare, is_subscription, is_trial
 from patronmart.models.learning import with_features
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE, TOP_RANK
+from patronmart.rules import TOP_RANK
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
@@ -38,9 +39,10 @@ def buying_habits(tables: ShopTables, as_of: date) -> DataFrame:
 
 
 def customer_clusters(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, segments: int = 6
+    spark: SparkSession, source: Source, as_of: date | None = None, segments: int = 6
 ) -> DataFrame:
     """Group customers by k-means on what they buy and how often."""
+    as_of = as_of or today()
     habits = checkpoint(buying_habits(open_tables(spark, source), as_of))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))

@@ -6,12 +6,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import month_start
 from patronmart.functions.money import total
 from patronmart.models.learning import with_features
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import customer_lines
-from patronmart.rules import REPORT_DATE, YEAR_DAYS
+from patronmart.rules import YEAR_DAYS
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
@@ -66,13 +67,14 @@ def _with_later_value(learners: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def ltv_forecast(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, early_days: int = 90
+    spark: SparkSession, source: Source, as_of: date | None = None, early_days: int = 90
 ) -> DataFrame:
     """Forecast first-year value for customers of the last 20 months whose early days are over.
 
     The model learns from everyone who joined before them. `year_value` is null while the first
     year is still running.
     """
+    as_of = as_of or today()
     lines = customer_lines(open_tables(spark, source).order_lines, as_of)
     customers = checkpoint(_first_years(lines, early_days))
     inputs = customers.drop("customer", "first_order_date", "year_value").columns

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions import goods
 from patronmart.functions.coupons import campaign_kind
 from patronmart.functions.dates import month_end, month_start
@@ -18,19 +19,20 @@ from patronmart.models.learning import (
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import customer_lines, goods_lines
-from patronmart.rules import REPORT_DATE, SKINCARE_ACTIVE_DAYS, YEAR_DAYS
+from patronmart.rules import SKINCARE_ACTIVE_DAYS, YEAR_DAYS
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, within_days: int = 90
+    spark: SparkSession, source: Source, as_of: date | None = None, within_days: int = 90
 ) -> DataFrame:
     """Predict from the first purchase day and the profile who will buy again `within_days`.
 
     Customers who joined in the last twelve calendar months are scored. The model learns from those
     who joined at least a quarter earlier. `repeated` is null while the outcome is still open.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     marks = {
         "trial": goods.is_trial(),
@@ -67,13 +69,14 @@ def repeat_purchase_model(
 
 
 def skincare_lapse_model(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, learning_periods: int = 3
+    spark: SparkSession, source: Source, as_of: date | None = None, learning_periods: int = 3
 ) -> DataFrame:
     """Predict which active skincare customers will get no skincare shipment for 120 days.
 
     Customers are scored as they stood 120 days before `as_of`, the latest cut-off whose outcome is
     known. The model learns from earlier cut-offs, whose outcomes were all known by that day.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     span = SKINCARE_ACTIVE_DAYS
     cutoffs = [as_of - timedelta(days=span * n) for n in range(1, learning_periods + 2)]
@@ -150,12 +153,13 @@ def _history_before(starts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def coupon_use_model(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def coupon_use_model(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Predict whether a coupon will be used, from its campaign and the holder's earlier purchases.
 
     Offers that started eight to four months before `as_of` are scored, as they have run their
     course. The model learns from those that started at least a quarter before them.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     offer, start = ["coupon", "customer", "coupon_event", "s_dt"], ["customer", "s_dt"]
     learn = F.col("s_dt") < month_start(as_of, -11)

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import month_end
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import customer_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
@@ -82,7 +82,7 @@ def recommend(lines: DataFrame, goods_work: DataFrame, count: int) -> DataFrame:
 def goods_recommendations(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     count: int = 10,
     held_out_months: int = 6,
 ) -> DataFrame:
@@ -91,6 +91,7 @@ def goods_recommendations(
     The latest `held_out_months` calendar months are kept from the model, so that its picks can be
     checked against them. Pass 0 to learn from everything through `as_of`.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     past = customer_lines(tables.order_lines, min(as_of, month_end(as_of, -held_out_months)))
     return recommend(past, tables.goods_work, count)

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.operators.itemsets import frequent_pairs, frequent_sets, gather_baskets
 from patronmart.plans.lines import sold_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 MIN_BASKETS = 5
@@ -20,9 +20,10 @@ def _order_baskets(tables: ShopTables, as_of: date, min_baskets: int) -> DataFra
 
 
 def basket_pairs(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, min_baskets: int = MIN_BASKETS
+    spark: SparkSession, source: Source, as_of: date | None = None, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
     """Find the pairs of goods that share enough orders, with confidence both ways and lift."""
+    as_of = as_of or today()
     baskets = _order_baskets(open_tables(spark, source), as_of, min_baskets)
     orders = baskets.count()
     together = F.col("together")
@@ -39,11 +40,12 @@ def basket_pairs(
 def frequent_goods_sets(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
     min_baskets: int = MIN_BASKETS,
     one_order_in: int = 2000,
 ) -> DataFrame:
     """Find every set of goods, of any size, that is in `min_baskets` orders and in one in 2,000."""
+    as_of = as_of or today()
     baskets = _order_baskets(open_tables(spark, source), as_of, min_baskets)
     orders = baskets.count()
     return frequent_sets(baskets, max(min_baskets, math.ceil(orders / one_order_in))).select(

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.text import comma_list, is_filled
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import day_by_day, purchase_days
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE, TOP_RANK
+from patronmart.rules import TOP_RANK
 from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
@@ -29,12 +30,13 @@ def _each_and_any(values: str) -> Column:
 
 
 def category_transitions(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Show which goods types follow each goods type on a customer's next purchase day.
 
     `share` is the part of a type's days with a next day that lead on to the other type.
     """
+    as_of = as_of or today()
     followed = F.when(F.isnull("to_type"), F.col("moves"))
     return (
         _typed_days(open_tables(spark, source), as_of)
@@ -49,9 +51,10 @@ def category_transitions(
 
 
 def first_three_purchase_paths(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Count customers by the goods types of their first three purchase days, and who reached F4."""
+    as_of = as_of or today()
     rank, listed = F.col("order_rank"), comma_list(F.col("types"))
     return (
         _typed_days(open_tables(spark, source), as_of)
@@ -67,13 +70,14 @@ def first_three_purchase_paths(
 
 
 def skin_trouble_affinity(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Relate the skin troubles in customers' profiles to the product lines that they buy.
 
     Only customers with both a trouble and a product line take part. `share` is the part of a
     trouble's customers who buy the line, and `lift` compares it with that of all who take part.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     troubles = (
         tables.customers.select("customer", F.explode(F.split("skin_trouble", ",")).alias("piece"))

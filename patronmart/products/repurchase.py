@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.operators.ranking import value_at
 from patronmart.plans.days import order_dates
 from patronmart.plans.lines import live_lines, sold_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
@@ -25,12 +25,13 @@ def buying_rhythms(lines: DataFrame) -> DataFrame:
 
 
 def repurchase_intervals(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Measure for each goods code how many buyers buy it again, and after how many days.
 
     The median and 90th percentile are exact, and are read from counts per goods and gap.
     """
+    as_of = as_of or today()
     rhythms = buying_rhythms(sold_lines(open_tables(spark, source).order_lines, as_of))
     so_far = Window.partitionBy("goods").orderBy("gap")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,9 +58,10 @@ def repurchase_intervals(
 
 
 def replenishment_due(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, days_ahead: int = 30
+    spark: SparkSession, source: Source, as_of: date | None = None, days_ahead: int = 30
 ) -> DataFrame:
     """List who is due for a refill of what, by their own median gap, unless one is booked."""
+    as_of = as_of or today()
     rhythms = buying_rhythms(live_lines(open_tables(spark, source).order_lines))
     lower_middle = (F.size("dates") / 2).cast("int") - 1
     last, cycle = F.array_max("dates"), F.get(F.sort_array("gaps"), lower_middle)

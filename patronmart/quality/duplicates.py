@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.money import AMOUNT
 from patronmart.functions.text import is_filled
 from patronmart.operators.components import connected_components
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import customer_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import Source, open_tables
@@ -68,13 +68,14 @@ def identity_links(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Group the codes that are one person, and count that person's true purchase days.
 
     Codes belong together if a chain of shared logins or messaging ids of any length connects them.
     A group goes by its smallest code.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     linked = connected_components(identity_links(tables.customers)).toDF("customer", "component")
 

@@ -5,22 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.money import total
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import priced_lines
 from patronmart.plans.masters import customer_codes, goods_codes, known_customers
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
 def dropped_lines_reconciliation(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Account for every order line, by month and by the first reason for the mart to drop it.
 
     `mart_line_count` shows how far repeated master rows inflate the lines that are kept.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     own_fault = (
         F.when(F.isnotnull("cancel_dt"), "cancelled")
@@ -52,12 +53,13 @@ def dropped_lines_reconciliation(
 
 
 def latest_rank_mismatch(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Find the customers whose latest-purchase lists are null, and count the days that cause it.
 
     Those are order dates after `as_of`, and dates on which only unlisted goods were bought.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     future = F.col("order_date") > as_of
     counted = (

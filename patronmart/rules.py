@@ -2,8 +2,6 @@
 
 from datetime import date
 
-# Reports are pinned to the close of the current extract unless they are given another date.
-REPORT_DATE = date(2020, 3, 15)
 # The first day of daily time series.
 HISTORY_START = date(2017, 1, 1)
 

@@ -5,20 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.orders import is_live
 from patronmart.operators.intervals import calendar, daily_levels, first_uncovered_day
 from patronmart.plans.lines import priced_lines, sold_lines
-from patronmart.rules import HISTORY_START, REPORT_DATE
+from patronmart.rules import HISTORY_START
 from patronmart.sources.tables import Source, open_tables
 
 
 def cancel_return_rates(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Measure the lines and whole orders lost to cancellations and returns, by month and payment.
 
     An order is void if none of its lines stands, counting those of any other month or method.
     """
+    as_of = as_of or today()
     lines = priced_lines(open_tables(spark, source).order_lines)
     group = ["order_month", "method_name"]
     survives = F.max("has_live_line").over(Window.partitionBy("order_id"))
@@ -45,13 +47,14 @@ def cancel_return_rates(
 
 
 def shipping_backlog(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, since: date = HISTORY_START
+    spark: SparkSession, source: Source, as_of: date | None = None, since: date = HISTORY_START
 ) -> DataFrame:
     """Show for every day the lines, orders and tax-free value ordered but not yet shipped.
 
     A line is open from its order date to the day before it ships. Its order counts as open on
     those of these days that no earlier line of the order accounts for.
     """
+    as_of = as_of or today()
     lines = sold_lines(open_tables(spark, source).order_lines, as_of)
     waits = (
         lines.withColumns(

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import month_of, months_apart
 from patronmart.functions.money import total
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import customer_lines, goods_lines, sold_lines
 from patronmart.plans.masters import customer_codes, goods_categories, known_customers
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 # A buyer who comes back within this many months is a repeat buyer, and later a returning one.
@@ -18,13 +18,14 @@ REPEAT_MONTHS = 12
 
 
 def monthly_sales_rollup(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Report the mart's sales, orders and buyers by ship month and goods type, with totals.
 
     `total_level` is 0 for a month and type, 1 for a month and 2 for everything. Buyers and orders
     are rolled up apart, because two distinct counts in one rollup would copy every line nine times.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     cell = ["ship_month", "goods_type"]
     level = F.bit_count(F.grouping_id())
@@ -58,8 +59,9 @@ def monthly_sales_rollup(
     return report.select(*keys, "net_sales", "order_count", "buyers")
 
 
-def monthly_tax_split(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def monthly_tax_split(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Split each month's takings into tax-free sales and tax, by the rate on the order date."""
+    as_of = as_of or today()
     return (
         sold_lines(open_tables(spark, source).order_lines, as_of)
         .where(F.isnotnull("price") & F.isnotnull("qty"))
@@ -74,9 +76,10 @@ def monthly_tax_split(spark: SparkSession, source: Source, as_of: date = REPORT_
 
 
 def new_repeat_returning_sales(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Split each month's buyers, orders and sales into new, repeat and returning customers."""
+    as_of = as_of or today()
     lines = customer_lines(open_tables(spark, source).order_lines, as_of)
     visit = ["customer", "order_month"]
     previous = F.lag("order_month").over(Window.partitionBy("customer").orderBy("order_month"))
@@ -100,12 +103,13 @@ def new_repeat_returning_sales(
 
 
 def top_goods_by_month(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, places: int = 10
+    spark: SparkSession, source: Source, as_of: date | None = None, places: int = 10
 ) -> DataFrame:
     """List each category's best-selling goods by month, with their place the month before.
 
     The ranking runs over one row per goods code, so the catalogue bounds its windows.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     chart = Window.partitionBy("order_month", "category_medium")
     career = Window.partitionBy("category_medium", "goods").orderBy("order_month")

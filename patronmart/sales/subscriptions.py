@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import days_since, month_of
 from patronmart.functions.money import total
 from patronmart.functions.orders import is_first_delivery
 from patronmart.plans.lines import sold_lines
 from patronmart.plans.masters import contract_starts, with_contract_start
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
 def subscription_month_sales(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Split each ship month's subscription sales into first, continuing and undated deliveries."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = sold_lines(tables.order_lines, as_of).where(
         F.isnotnull("regular_sales") & F.isnotnull("ship_dt")
@@ -39,13 +40,14 @@ def subscription_month_sales(
 
 
 def subscription_survival(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, silent_days: int = 120
+    spark: SparkSession, source: Source, as_of: date | None = None, silent_days: int = 120
 ) -> DataFrame:
     """Estimate by starting quarter the share of subscriptions that outlast each delivery.
 
     This is the Kaplan-Meier estimate. A subscription has ended after more than `silent_days`
     without a delivery; one that is still running only counts for the deliveries it has had.
     """
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lengths = (
         sold_lines(tables.order_lines, as_of)

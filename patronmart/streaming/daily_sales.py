@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronmart.clock import today
 from patronmart.functions.money import total
 from patronmart.plans.lines import customer_lines, with_goods
 from patronmart.plans.masters import known_customers
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -68,9 +68,10 @@ class DailySales:
 
 
 def stream_daily_sales(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all order lines into the stored daily sales, and return those."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     job = DailySales(spark, target or scratch_folder(spark))
     drain(job.writer(replay(tables, "order_lines", job.COLUMNS, job.folder), tables, as_of))

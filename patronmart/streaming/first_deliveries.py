@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronmart.clock import today
 from patronmart.functions.orders import first_delivery_flag
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import sold_lines
 from patronmart.plans.masters import contract_starts
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import Source, open_tables
@@ -68,9 +68,10 @@ class FirstDeliveries:
 
 
 def stream_first_subscription_lines(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all order lines and contract records into the stored flags, and return those."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     job = FirstDeliveries(spark, target or scratch_folder(spark))
     lines = replay(tables, "order_lines", job.LINE_COLUMNS, job.folder)

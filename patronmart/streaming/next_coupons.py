@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronmart.clock import today
 from patronmart.plans.wallet import EXPIRY_ORDER, SLOTS, side_by_side, slotted, wallet
-from patronmart.rules import REPORT_DATE
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import Source, open_tables
@@ -68,9 +68,10 @@ def _as_wallet(stored: DataFrame) -> DataFrame:
 
 
 def stream_next_coupons(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE, target: str | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all coupons into the stored slots, and return those."""
+    as_of = as_of or today()
     job = NextCoupons(spark, target or scratch_folder(spark))
     drain(job.writer(replay(open_tables(spark, source), "coupons", job.COLUMNS, job.folder), as_of))
     return job.read()

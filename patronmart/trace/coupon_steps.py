@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.coupons import BIRTHDAY, OTHER
 from patronmart.marts.coupon_mart import MART_ORDER
 from patronmart.plans.wallet import numbered, slotted, wallet
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
-def unexpired_coupons(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def unexpired_coupons(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The coupons that compete for a slot, with the fields that order them."""
+    as_of = as_of or today()
     return wallet(open_tables(spark, source).coupons, as_of).select("customer", "kind", *MART_ORDER)
 
 
@@ -21,21 +22,25 @@ def _of_kind(spark: SparkSession, source: Source, as_of: date, kind: str) -> Dat
     return unexpired_coupons(spark, source, as_of).where(F.col("kind") == kind)
 
 
-def birthday_queue(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def birthday_queue(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """All of each customer's birthday coupons, numbered in the mart's order."""
+    as_of = as_of or today()
     return numbered(_of_kind(spark, source, as_of, BIRTHDAY), MART_ORDER)
 
 
-def other_queue(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def other_queue(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """All of each customer's other coupons, numbered in the mart's order."""
+    as_of = as_of or today()
     return numbered(_of_kind(spark, source, as_of, OTHER), MART_ORDER)
 
 
-def birthday_slot(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def birthday_slot(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The birthday coupon that takes each holder's slot."""
+    as_of = as_of or today()
     return slotted(_of_kind(spark, source, as_of, BIRTHDAY), MART_ORDER).drop("kind", "place")
 
 
-def other_slots(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def other_slots(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The other coupons that take each holder's two slots."""
+    as_of = as_of or today()
     return slotted(_of_kind(spark, source, as_of, OTHER), MART_ORDER).drop("kind", "place")

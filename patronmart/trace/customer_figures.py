@@ -4,16 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronmart.clock import today
 from patronmart.marts.history import history_figures, mart_rows, order_frequency_rank
 from patronmart.marts.lists import listed_for_mart
 from patronmart.marts.order_mart import run_date_columns
 from patronmart.plans.lines import goods_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
-def mart_roster(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def mart_roster(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Who is in the purchase mart, under the stamp of the run."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     stamp = run_date_columns(as_of)
     customers = mart_rows(goods_lines(tables, as_of).select("customer").distinct(), tables)
@@ -21,9 +22,10 @@ def mart_roster(spark: SparkSession, source: Source, as_of: date = REPORT_DATE)
 
 
 def recency_and_frequency(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """How often each customer has bought, between which dates, and how long ago."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     return mart_rows(history_figures(goods_lines(tables, as_of), as_of), tables).select(
         *"customer order_times first_order_date last_order_date".split(),
@@ -31,16 +33,19 @@ def recency_and_frequency(
     )
 
 
-def customer_ranks(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def customer_ranks(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Each customer's frequency rank alone."""
+    as_of = as_of or today()
     return order_frequency_rank(spark, source, as_of).select("customer", "f_rank")
 
 
-def all_time_lists(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def all_time_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Everything that each customer has ever bought."""
+    as_of = as_of or today()
     return listed_for_mart(spark, source, as_of, ("all",))
 
 
-def one_year_lists(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def one_year_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """What each customer ordered in the last year."""
+    as_of = as_of or today()
     return listed_for_mart(spark, source, as_of, ("one_year",))

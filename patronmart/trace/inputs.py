@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.plans.lines import live_lines, sold_lines
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.schemas import REQUIRED
 from patronmart.sources.tables import Source, open_tables
 
@@ -45,6 +45,7 @@ def live_orders(spark: SparkSession, source: Source) -> DataFrame:
     return live_lines(open_tables(spark, source).order_lines).select(LINE_COLUMNS)
 
 
-def orders_until_as_of(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def orders_until_as_of(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The live lines left after dropping those that are undated or booked ahead."""
+    as_of = as_of or today()
     return sold_lines(open_tables(spark, source).order_lines, as_of).select(LINE_COLUMNS)

@@ -5,28 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.marts.order_base import enriched_lines
 from patronmart.operators.joins import lookup
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import goods_lines, live_lines, sold_lines, with_goods
 from patronmart.plans.masters import contract_starts, with_contract_start
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 
 def lines_per_customer_row(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Sold lines once per matching customer row: unknown codes drop out, repeated ones multiply."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = sold_lines(tables.order_lines, as_of).select("id", "order_id", "customer")
     return lookup(lines, tables.customers.select("customer", "guid"), "customer")
 
 
 def lines_per_goods_row(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Sold lines once per matching product row: fees and retired goods drop out here."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = with_goods(sold_lines(tables.order_lines, as_of), tables.goods_work)
     return lines.select("id", "goods", "product_name", "product_kbn", "category_line")
@@ -41,8 +43,9 @@ def order_day_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def line_day_counts(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def line_day_counts(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Sold lines with the rank that their purchase day must have to be the customer's latest."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = sold_lines(tables.order_lines, as_of).select("id", "customer", "order_date")
     return lookup(lines, order_day_counts(spark, tables), "customer")
@@ -54,9 +57,10 @@ def contract_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def line_contract_dates(
-    spark: SparkSession, source: Source, as_of: date = REPORT_DATE
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """All sold lines with the start of their subscription, if they have one."""
+    as_of = as_of or today()
     tables = open_tables(spark, source)
     lines = sold_lines(tables.order_lines, as_of).select("id", "regular_sales")
     return with_contract_start(lines, tables.regulars)
@@ -67,18 +71,21 @@ def _lines_by_day(tables: ShopTables, as_of: date) -> DataFrame:
     return lookup(goods_lines(tables, as_of), days, ["customer", "order_date"])
 
 
-def line_ranks(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def line_ranks(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The number of each mart line's purchase day. Orders of one day share it."""
+    as_of = as_of or today()
     lines = _lines_by_day(open_tables(spark, source), as_of)
     return lines.select("id", "customer", "order_date", "order_rank")
 
 
-def line_starts(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def line_starts(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The earliest shipment so far at each mart line, from which lifetime value counts its age."""
+    as_of = as_of or today()
     lines = _lines_by_day(open_tables(spark, source), as_of)
     return lines.select("id", "customer", "order_date", "ship_date", "first_ship_date")
 
 
-def wide_lines(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def wide_lines(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The mart lines with every order, goods and derived column, each under a name of its own."""
+    as_of = as_of or today()
     return enriched_lines(open_tables(spark, source), as_of)

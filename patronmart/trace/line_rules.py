@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart.clock import today
 from patronmart.functions.dates import days_since, months_apart
 from patronmart.functions.money import AMOUNT
 from patronmart.functions.orders import days_into_contract, delivery_number, first_delivery_flag
@@ -12,7 +13,6 @@ from patronmart.marts.current_sales import sales_kind_tests
 from patronmart.marts.order_counts import order_tests
 from patronmart.plans.lines import priced_lines, with_goods
 from patronmart.plans.masters import with_contract_start
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.tables import Source, open_tables
 
 
@@ -47,8 +47,9 @@ def line_numbers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def line_ages(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def line_ages(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The calendar days since each line's order and shipment, as recency and lists count them."""
+    as_of = as_of or today()
     return _priced(spark, source).select(
         "id",
         days_since("order_date", as_of).alias("days_since_order"),
@@ -56,8 +57,9 @@ def line_ages(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) ->
     )
 
 
-def ship_month_offsets(spark: SparkSession, source: Source, as_of: date = REPORT_DATE) -> DataFrame:
+def ship_month_offsets(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The calendar months from `as_of` to each line's shipment; 0 puts it in the month's sales."""
+    as_of = as_of or today()
     offset = months_apart("ship_date", F.lit(as_of))
     return _priced(spark, source).select("id", "ship_date", offset.alias("months_ahead"))
 

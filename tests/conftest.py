@@ -3,10 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from patronmart import build_session
+from patronmart import build_session, clock
+from patronmart.crosscheck import REPORT_DATE
 from tests.shops import messy_shop, write_shop
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_today():
+    """Jobs that are given no date work as of the day on which the sample shops were extracted."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(clock.SETTING, REPORT_DATE.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -52,6 +61,8 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from patronmart.rules import REPORT_DATE
+from patronmart.crosscheck import REPORT_DATE
 from patronmart.sources.schemas import DATE, SCHEMAS, TIME, YEN
 
 _PARSERS = {DATE: date.fromisoformat, TIME: datetime.fromisoformat, YEN: Decimal}

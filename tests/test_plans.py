@@ -5,11 +5,11 @@ import re
 import pytest
 
 from patronmart import ShopTables
+from patronmart.crosscheck import REPORT_DATE
 from patronmart.marts.coupon_mart import build_coupon_mart
 from patronmart.marts.history import order_frequency_rank
 from patronmart.marts.order_base import enriched_lines
 from patronmart.marts.order_mart import build_order_mart
-from patronmart.rules import REPORT_DATE
 
 
 @pytest.fixture

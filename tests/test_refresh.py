@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from patronmart import SchemaError, ShopTables
+from patronmart import SchemaError, ShopTables, clock
 from patronmart.cli import main
 from patronmart.marts.coupon_mart import COUPON_MART
 from patronmart.marts.order_mart import ORDER_MART, order_customer_mart
@@ -97,7 +97,8 @@ def test_the_refresh_command_exposes_the_marts_by_name(spark, shop, tmp_path, ca
     assert spark.table(COUPON_MART).count() == 1
 
 
-def test_the_run_command_stores_any_listed_job(spark, shop, tmp_path, capsys):
+def test_the_run_command_stores_any_listed_job(spark, shop, tmp_path, capsys, monkeypatch):
+    monkeypatch.delenv(clock.SETTING)
     main(["list"])
     assert "order_frequency_rank: Rank each customer" in capsys.readouterr().out
     folder = shop(order_lines=[line(day(-5)), line(day(9))])

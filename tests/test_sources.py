@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronmart import SchemaError, ShopTables
+from patronmart.crosscheck import REPORT_DATE
 from patronmart.marts.order_mart import build_order_mart
-from patronmart.rules import REPORT_DATE
 from patronmart.sources.schemas import REQUIRED, SCHEMAS
 from patronmart.sources.tables import MART_SOURCES
 from tests.comparison import assert_same_rows
