@@ -23,10 +23,10 @@ _ESCAPE = re.compile(
     r"%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}|%u[0-9A-Fa-f]{4}"
     r"|\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|[\"'/\\])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"
-    r"|[\x00\xad​-‍⁠　﻿！-～]"
+    r"|[\x00\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e]"
 )
-_ESCAPE_START = re.compile(r"[%\\&\x00\xad​-‍⁠　﻿！-～]")
-_INVISIBLE = "\x00\xad​‌‍⁠﻿"
+_ESCAPE_START = re.compile(r"[%\\&\x00\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e]")
+_INVISIBLE = "\x00\xad\u200b\u200c\u200d\u2060\ufeff"
 
 # Either base64 alphabet, in one run or wrapped into long lines. No secret fits a shorter run.
 _SHORTEST_BASE64 = 16
@@ -114,7 +114,7 @@ def _unescaped(escape: str) -> str:
         return html.unescape(escape)
     if escape[1] in "uU":
         number = int(escape[2:].strip("{}"), 16)
-        return chr(number) if number < 0xD800 or 0xDFFF < number <= 0x10FFFF else "�"
+        return chr(number) if number < 0xD800 or 0xDFFF < number <= 0x10FFFF else "\ufffd"
     return _as_text(bytes.fromhex(escape.replace("%", "").removeprefix("\\x")))
 
 
@@ -144,26 +144,33 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _compressed_streams(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Up to `limit` bytes of each stream, even of one cut short. Finds map to the whole layer."""
+    """Up to `limit` bytes of each stream, even of one cut short. Finds map to the whole stream."""
     content = layer.text.encode(errors="surrogateescape")
     for start in _STREAM_START.finditer(content):
         opener = list(_STREAMS.values())[start.lastindex - 1]()
-        if plain := _inflated(opener, memoryview(content)[start.start() :], limit):
-            yield Layer(_as_text(plain), layer, lambda start, end: (0, len(layer.text)))
-
-
-def _inflated(opener, stream: memoryview, limit: int) -> bytes:
-    try:
-        return opener.decompress(stream, limit)
-    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return b""
+        try:
+            plain = opener.decompress(memoryview(content)[start.start() :], limit)
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            continue
+        if plain:
+            limit = max(limit - len(plain), 1)
+            ends = start.start(), len(content) - len(opener.unused_data)
+            span = tuple(len(_as_text(content[:end])) for end in ends)
+            yield Layer(_as_text(plain), layer, lambda start, end, span=span: span)
 
 
 class _Zstandard:
-    """Gives Zstandard the bounded `decompress` of the standard library's decompressors."""
+    """Gives Zstandard the bounded interface of the standard library's decompressors."""
+
+    unused_data = b""
 
     def decompress(self, stream: memoryview, limit: int) -> bytes:
-        return zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
+        plain = zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
+        if len(plain) < limit:
+            frame = zstandard.ZstdDecompressor().decompressobj()
+            frame.decompress(stream)
+            self.unused_data = frame.unused_data
+        return plain
 
 
 def _as_text(content: bytes) -> str:
