@@ -80,9 +80,10 @@ class _Codec:
         ids = np.where((ids >= 0) & (ids < self.lattice.size), ids, self.lattice.unknown)
         data, bounds = flat_bytes(self.spellings.take(ids))
         offsets = bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        # The opening space goes again, unless it is spelled as a byte.
+        # The opening space goes again, unless it is a byte or part of the unknown's sign.
         openers = np.append(ids, -1)[np.searchsorted(bounds, offsets[:-1], side="right") - 1]
-        added = np.where(openers == self.lattice.byte_ids[ord(" ")], b"", b" ").tolist()
+        literal = [self.lattice.byte_ids[ord(" ")], self.lattice.unknown]
+        added = np.where(np.isin(openers, literal), b"", b" ").tolist()
         spelled = binaries(data, offsets).to_pylist()
         return pa.array(map(_as_text, map(bytes.removeprefix, spelled, added)), pa.string())
 
@@ -91,7 +92,7 @@ def _as_text(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return re.sub(r"[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
+        return re.sub(r"[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))
 
 
 def _before_spaces(data: np.ndarray) -> np.ndarray:
