@@ -51,8 +51,8 @@ _SHORTEST_PARAGRAPH = 100
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per row: `doc_id`, the `license` that its entire text is, and all `licenses` that it states.
 
-    Besides the entire text, each entire paragraph and line is looked up, which finds headers and
-    one-line notices. `matches` lists every hit with its `scope` and its `place` among the lines or
+    A text that is no licence as a whole can state some in entire paragraphs and lines, as headers
+    and notices do. `matches` lists every hit with its `scope` and its `place` among the lines or
     paragraphs. Without a hit, as for a null or empty text, `license` is null and the lists are
     empty. `catalogue` has rows of (license, text), and defaults to the built-in one.
     """
@@ -64,10 +64,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .agg(F.sort_array(F.collect_set(F.struct("scope", "place", "license"))).alias("matches"))
     )
     matches = F.coalesce("matches", F.array())
+    whole = F.filter(matches, lambda hit: hit.scope == "text")
+    stated = F.when(F.size(whole) > 0, whole).otherwise(matches)
     return lookup(docs.select("doc_id", row_key()), hits, "row_key", "left").select(
         "doc_id",
-        F.get(F.filter(matches, lambda hit: hit.scope == "text"), 0).license.alias("license"),
-        F.sort_array(F.array_distinct(matches.license)).alias("licenses"),
+        F.get(whole, 0).license.alias("license"),
+        F.sort_array(F.array_distinct(stated.license)).alias("licenses"),
         matches.alias("matches"),
     )
 
