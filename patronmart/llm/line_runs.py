@@ -84,7 +84,7 @@ class LineIndex:
         return merged.where(F.col("n_docs") >= self.min_docs).drop("n_docs")
 
     def _compact(self) -> None:
-        """Merge full levels. Of the replaced runs, only those that this object wrote are removed."""
+        """Merge full levels. A replaced run is removed only if this object wrote it."""
         while len(newest := self.runs()[-self.fanout :]) == self.fanout:
             if newest[0].level != newest[-1].level:
                 break

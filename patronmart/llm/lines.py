@@ -82,7 +82,7 @@ def _batch_number(docs: DataFrame, batches: int) -> Column:
     """Even ranges of ids, the largest first: a common line then settles as early as it can."""
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    bounds = docs.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)
+    bounds = docs.approxQuantile("doc_id", [n / batches for n in range(batches)], 0.01)[1:]
     return sum((F.when(F.col("doc_id") < bound, 1).otherwise(0) for bound in bounds), F.lit(0))
 
 
