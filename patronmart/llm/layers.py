@@ -18,12 +18,13 @@ import zstandard
 
 Span = tuple[int, int]
 
-# Percent escapes, backslash escapes, character references, and invisible or full-width letters.
+# Percent and backslash escapes, character references, the zero bytes of ASCII in UTF-16, and
+# invisible or full-width letters.
 _ESCAPE = re.compile(
     r"%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f]){0,3}|%u[0-9A-Fa-f]{4}"
     r"|\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|u\{[0-9A-Fa-f]{1,6}\}|U[0-9A-Fa-f]{8}|[\"'/\\])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"
-    r"|[\x00\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e]"
+    r"|(?<=[ -~])\x00(?=[ -~](?:\x00|$))|[\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e]"
 )
 _ESCAPE_START = re.compile(r"[%\\&\x00\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e]")
 _INVISIBLE = "\x00\xad\u200b\u200c\u200d\u2060\ufeff"
