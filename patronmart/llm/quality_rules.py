@@ -29,8 +29,8 @@ SHARES = (
 LOG_WORD_LENGTH_UNIT = 0.15
 _DIMENSIONS = len(SHARES) + 1
 
-# A document's peers, from the closest to the widest.
-_PEERS = (("lang", "source"), ("lang",), ())
+# A document's peers, from the widest to the closest.
+_PEERS = ((), ("lang",), ("lang", "source"))
 
 
 def judge_quality(docs: DataFrame, confidence: float = 0.999, min_peers: int = 30) -> DataFrame:
@@ -130,15 +130,14 @@ def _judged(docs: DataFrame, confidence: float, min_peers: int) -> DataFrame:
     groups = F.explode(F.array(*map(_group, _PEERS))).alias("group")
     models = fit_mcd(written(distinct).select(groups, "point"), _DIMENSIONS, min_points=min_peers)
 
-    names = [f"model{n}" for n in range(len(_PEERS))]
-    for name, columns in zip(names, _PEERS):
-        offered = models.select("group", F.struct("centre", "precision").alias(name))
+    offered = models.select("group", F.struct("centre", "precision").alias("offer"))
+    of_corpus = offered.where(F.col("group") == _group(())).select("offer")
+    judged = judged.withColumn("model", of_corpus.scalar())
+    for columns in _PEERS[1:]:
         judged = lookup(judged.withColumn("group", _group(columns)), offered, "group", "left")
+        judged = judged.withColumn("model", F.coalesce("offer", "model")).drop("offer")
     model = F.col("model")
     distance = squared_distance(F.col("point"), model.centre, model.precision, _DIMENSIONS)
     is_ordinary = F.zeroifnull("distance") <= chi_squared_quantile(confidence, _DIMENSIONS)
-    return (
-        judged.withColumn("model", F.coalesce(*names))
-        .select(*rows.columns, distance.alias("distance"))
-        .withColumn("kept", ~F.col("base_failed") & is_ordinary)
-    )
+    judged = judged.select(*rows.columns, distance.alias("distance"))
+    return judged.withColumn("kept", ~F.col("base_failed") & is_ordinary)
