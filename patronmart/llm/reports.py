@@ -137,5 +137,5 @@ def shard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Place each piece of each document in one of as few 1,024-token sequences as best fit finds."""
+    """Place every piece of every document in as few 1,024-token sequences as best fit finds."""
     return pack_documents(read_table(spark, folder), capacity=1024)

@@ -1,4 +1,4 @@
-"""Cut documents into pieces of token ids, with a byte-level BPE file of the `tokenizers` library."""
+"""Cut documents into pieces of token ids, with a byte-level BPE of the `tokenizers` library."""
 
 import functools
 import itertools
