@@ -17,7 +17,7 @@ from patronmart.plans.masters import known_customers
 from patronmart.plans.wallet import wallet
 from patronmart.rules import SKINCARE_ACTIVE_DAYS, YEAR_DAYS
 from patronmart.sinks.scratch import scratch_folder
-from patronmart.sinks.snapshot import SnapshotTable
+from patronmart.sinks.snapshot import hand_over
 from patronmart.sources.tables import Source, open_tables
 
 
@@ -59,7 +59,7 @@ def coupon_expiry_reminders(
         )
     )
     folder = f"{target or scratch_folder(spark)}/coupon_expiry_reminders/{as_of}"
-    return SnapshotTable(spark, folder).publish(reminders)
+    return hand_over(reminders, folder)
 
 
 def _next_birthday(as_of: date) -> Column:

@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("refresh", parents=[shared], help="rebuild both marts")
     daily.add_argument("--target", required=True, help="folder of the stored marts")
     daily.add_argument("--database", help="also expose the marts as views in this database")
+    daily.add_argument("--grace", type=int, default=0, help="earlier builds to keep for readers")
     daily.set_defaults(action=_refresh)
 
     single = commands.add_parser("run", parents=[shared], help="run one job")
@@ -66,7 +67,8 @@ def _list(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     spark = _session(options)
     tables = _tables(spark, options)
-    refresh(spark, tables, options.target, options.as_of, options.database).show(truncate=False)
+    totals = refresh(spark, tables, options.target, options.as_of, options.database, options.grace)
+    totals.show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:

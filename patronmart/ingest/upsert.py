@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from patronmart.functions.orders import line_version
 from patronmart.operators.ranking import first_per_key
-from patronmart.sinks.keyed import KeyedTable
-from patronmart.sinks.scratch import scratch_folder
+from patronmart.sinks.keyed import DELETED, KeyedTable
+from patronmart.sinks.scratch import scratch_folder, written
 from patronmart.sources.tables import Source, open_tables
 
 MAIN_COLUMNS = (
@@ -34,13 +34,57 @@ def winning_updates(updates: DataFrame, lines: KeyedTable, before: int | None =
     return newest.join(stored, "id", "left").where(wins).drop("stored_version")
 
 
+def merged_lines_table(order_lines: DataFrame, target: str) -> KeyedTable:
+    """The one table of current lines under `target`, which need not exist yet."""
+    schema = _kept(order_lines).schema.toNullable()
+    return KeyedTable(order_lines.sparkSession, f"{target}/current_order_lines", ["id"], schema)
+
+
 def stored_order_lines(order_lines: DataFrame, target: str) -> KeyedTable:
-    """The merged table under `target`, which starts as a copy of `order_lines` if it is absent."""
-    copy = as_loaded(order_lines).withColumn("outcome", F.lit("kept"))
-    path = f"{target}/current_order_lines"
-    table = KeyedTable(order_lines.sparkSession, path, ["id"], copy.schema.toNullable())
-    table.seed(copy)
-    return table
+    """The merged table, started as a copy of `order_lines` or brought in line with them."""
+    lines = merged_lines_table(order_lines, target)
+    if lines.current() is None:
+        lines.seed(_kept(order_lines))
+    else:
+        merge_source(lines, order_lines)
+    return lines
+
+
+def merge_source(lines: KeyedTable, order_lines: DataFrame) -> DataFrame:
+    """Follow the source table, and return the changed rows, each with its `previous_customer`.
+
+    A line that no message has replaced mirrors the source, even if it goes from there. A message's
+    version holds until the source has a later one. Only ids, times and digests are compared.
+    """
+    digest = F.xxhash64(F.struct(*order_lines.columns).cast("string")).alias("digest")
+    known = F.struct("updated_at", digest, "outcome", "customer").alias("old")
+    offered = F.struct("updated_at", digest).alias("new")
+    old, new = F.col("old"), F.col("new")
+    is_later = F.struct(new.updated_at) > F.struct(old.updated_at)
+    mirrors = old.outcome == "kept"
+    action = (
+        F.when(new.isNull(), F.when(mirrors, "remove"))
+        .when(old.isNull() | is_later | mirrors & (old.digest != new.digest), "load")
+        .when(old.outcome == "inserted", "relabel")
+    )
+    actions = written(
+        lines.read()
+        .select("id", known)
+        .join(order_lines.select("id", offered), "id", "full")
+        .select("id", action.alias("action"), old.customer.alias("previous_customer"))
+        .where(F.isnotnull("action"))
+    )
+    loads = F.col("action") == "load"
+    others = lines.read(only=actions.where(~loads).select("id")).join(actions, "id")
+    changes = written(
+        _kept(order_lines)
+        .join(actions.where(loads), "id")
+        .unionByName(others.withColumn("outcome", F.lit("updated")))
+        .withColumn(DELETED, F.col("action") == "remove")
+    )
+    if not changes.isEmpty():
+        lines.upsert(changes, lines.next_number())
+    return changes
 
 
 def changed_lines(lines: KeyedTable, updates: DataFrame) -> DataFrame:
@@ -59,7 +103,7 @@ def merge_updates(lines: KeyedTable, updates: DataFrame) -> None:
 
 
 def order_lines_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge the order updates into the stored lines, and return the main columns of the result.
+    """Merge new order lines and the updates into the stored lines, and return their main columns.
 
     `outcome` says whether a line was kept as loaded, updated, or inserted by a message.
     """
@@ -67,4 +111,9 @@ def order_lines_upsert(spark: SparkSession, source: Source, target: str | None =
     tables.check("order_lines", "order_updates")
     lines = stored_order_lines(tables.order_lines, target or scratch_folder(spark))
     merge_updates(lines, tables.order_updates)
+    lines.compact()
     return lines.read().select(MAIN_COLUMNS)
+
+
+def _kept(order_lines: DataFrame) -> DataFrame:
+    return as_loaded(order_lines).withColumn("outcome", F.lit("kept"))

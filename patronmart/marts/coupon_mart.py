@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart.clock import today
+from patronmart.marts.stored import stored_mart
 from patronmart.operators.joins import lookup
 from patronmart.plans.masters import known_customers
 from patronmart.plans.wallet import EXPIRY_ORDER, side_by_side, slotted, wallet
 from patronmart.sinks.scratch import scratch_folder
-from patronmart.sinks.snapshot import SnapshotTable
+from patronmart.sinks.snapshot import hand_over
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 COUPON_MART = "agg_coupon_customers"
@@ -37,12 +38,12 @@ def build_coupon_mart(tables: ShopTables, as_of: date) -> DataFrame:
 
 
 def publish_coupon_mart(
-    spark: SparkSession, source: Source, target: str, as_of: date | None = None
+    spark: SparkSession, source: Source, target: str, as_of: date | None = None, grace: int = 0
 ) -> DataFrame:
     """Replace the stored coupon mart under `target`, as of today unless a date is given."""
     as_of = as_of or today()
     mart = build_coupon_mart(open_tables(spark, source), as_of)
-    return SnapshotTable(spark, f"{target}/{COUPON_MART}").publish(mart, as_of.isoformat())
+    return stored_mart(spark, target, COUPON_MART, grace).publish(mart, as_of.isoformat())
 
 
 def coupon_customer_mart(
@@ -52,7 +53,6 @@ def coupon_customer_mart(
 
     Coupons are shown until they expire, even if they are used or have not started.
     """
-    as_of = as_of or today()
     return publish_coupon_mart(spark, source, target or scratch_folder(spark), as_of)
 
 
@@ -90,4 +90,4 @@ def coupon_mart_changes(
         F.col("new.expires_dt").alias("new_expires_dt"),
     )
     folder = f"{target or scratch_folder(spark)}/coupon_mart_changes/{as_of + timedelta(days=1)}"
-    return SnapshotTable(spark, folder).publish(changes)
+    return hand_over(changes, folder)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronmart import rules
@@ -11,7 +11,7 @@ from patronmart.functions.dates import days_since
 from patronmart.functions.goods import is_makeup, is_skincare
 from patronmart.functions.money import to_sen
 from patronmart.functions.orders import frequency_rank, is_active
-from patronmart.plans.days import day_by_day, purchase_days
+from patronmart.plans.days import basket, day_by_day, marked_lines, numbered_days, purchase_days
 from patronmart.plans.lines import goods_lines
 from patronmart.plans.masters import known_customers
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -42,27 +42,6 @@ def _shipped(condition: Column) -> Column:
     return F.when(condition, F.col("ship_date"))
 
 
-def _shipments(lines: DataFrame, marks: dict[str, Column]) -> DataFrame:
-    """Lines folded to one row per customer, order date and ship date, then put in order.
-
-    `start_date` is the earliest shipment among the orders placed so far, so a later order that
-    ships sooner does not move the start of an earlier one.
-    """
-    return (
-        lines.groupBy("customer", "order_date", "ship_date")
-        .agg(
-            F.sum(value_in_sen()).alias("sen"),
-            *[F.max(mark).alias(name) for name, mark in marks.items()],
-        )
-        .withColumns(
-            {
-                "order_rank": F.dense_rank().over(day_by_day()),
-                "start_date": F.min("ship_date").over(day_by_day()),
-            }
-        )
-    )
-
-
 def _frequency(order_times: Column) -> list[Column]:
     return [
         frequency_rank(order_times).alias("f_rank"),
@@ -92,28 +71,44 @@ def _recency(as_of: date) -> list[Column]:
     ]
 
 
-def _lifetime_values() -> list[Column]:
-    age = F.datediff("ship_date", "start_date")
-    return [F.sum(F.when(age <= n, F.col("sen"))).alias(name) for name, n in LTV_SPANS.items()]
+def _lifetime_values() -> dict[str, Column]:
+    """Sums over shipments, whose `first_ship_date` is the earliest among the orders so far.
+
+    So a later order that ships sooner does not move the start of an earlier one.
+    """
+    age = F.datediff("ship_date", "first_ship_date")
+    return {name: F.sum(F.when(age <= days, F.col("sen"))) for name, days in LTV_SPANS.items()}
 
 
 def _trial_dates() -> list[Column]:
     return [F.min(_shipped(F.col(f"has_{name}"))).alias(name) for name in rules.TRIAL_SETS]
 
 
-def history_figures(lines: DataFrame, as_of: date) -> DataFrame:
-    """All figures of this module from one pass over the lines, with lifetime values in sen."""
-    return (
-        _shipments(lines, _kind_marks() | _trial_marks())
-        .groupBy("customer")
-        .agg(
-            *_frequency(F.max("order_rank")),
-            *_ship_dates(latest="ship_date"),
-            *_recency(as_of),
-            *_lifetime_values(),
-            *_trial_dates(),
-        )
+def shipments(tables: ShopTables, as_of: date) -> DataFrame:
+    """The mart's lines folded to one row per customer, order date and ship date, and numbered.
+
+    Each row has its `basket` and carries its customer's lifetime values, in sen.
+    """
+    marks = [F.max(mark).alias(name) for name, mark in (_kind_marks() | _trial_marks()).items()]
+    folded = (
+        marked_lines(tables, as_of)
+        .groupBy("customer", "order_date", "counts", "ship_date")
+        .agg(F.sum(value_in_sen()).alias("sen"), basket(), *marks)
     )
+    whole = Window.partitionBy("customer")
+    values = {name: value.over(whole) for name, value in _lifetime_values().items()}
+    return numbered_days(folded).where("counts").withColumns(values)
+
+
+def history_figures(as_of: date) -> list[Column]:
+    """All figures of this module, as aggregates over `shipments` that repeats do not change."""
+    return [
+        *_frequency(F.max("order_rank")),
+        *_ship_dates(latest="ship_date"),
+        *_recency(as_of),
+        *[F.max(name).alias(name) for name in LTV_SPANS],
+        *_trial_dates(),
+    ]
 
 
 def order_frequency_rank(
@@ -154,8 +149,14 @@ def customer_ltv(spark: SparkSession, source: Source, as_of: date | None = None)
     """Sum each customer's tax-free sales shipped within one and two years of their start."""
     as_of = as_of or today()
     tables = open_tables(spark, source)
-    shipments = _shipments(goods_lines(tables, as_of), marks={})
-    figures = shipments.groupBy("customer").agg(*_lifetime_values())
+    figures = (
+        goods_lines(tables, as_of)
+        .groupBy("customer", "order_date", "ship_date")
+        .agg(F.sum(value_in_sen()).alias("sen"))
+        .withColumn("first_ship_date", F.min("ship_date").over(day_by_day()))
+        .groupBy("customer")
+        .agg(*[value.alias(name) for name, value in _lifetime_values().items()])
+    )
     return mart_rows(figures, tables, sen=tuple(LTV_SPANS))
 
 

@@ -13,7 +13,7 @@ from patronmart.marts.history import mart_rows
 from patronmart.plans.days import order_days
 from patronmart.plans.lines import with_goods
 from patronmart.rules import YEAR_DAYS
-from patronmart.sources.tables import ShopTables, Source, open_tables
+from patronmart.sources.tables import Source, open_tables
 
 SCOPES = ("first", "second", "third", "one_year", "latest", "all")
 
@@ -46,21 +46,21 @@ def _list_per_subject(items: Column) -> Column:
     return F.transform(F.array(*[items[column] for column in SUBJECTS.values()]), comma_list)
 
 
-def goods_lists(tables: ShopTables, as_of: date, scopes: Sequence[str] = SCOPES) -> DataFrame:
-    """One row per customer with a list `<scope>_<subject>` for every scope and subject.
-
-    Only goods codes are shuffled. Each is reduced to one row per customer, whose bits say in which
-    scopes it was bought, and gets its names just before the lists are written out. What is
-    collected for a customer is thus at most the product master.
-    """
+def scoped_goods(days: DataFrame, as_of: date, scopes: Sequence[str] = SCOPES) -> DataFrame:
+    """Numbered days, once per `goods` of their basket. The bits of `scopes` say where it counts."""
     tests = _scope_tests(as_of)
     bits = sum(F.when(tests[scope], 1 << n).otherwise(0) for n, scope in enumerate(scopes))
-    bought = (
-        order_days(tables, as_of)
-        .select("customer", bits.alias("scopes"), F.explode("basket").alias("goods"))
-        .groupBy("customer", "goods")
-        .agg(F.bit_or("scopes").alias("scopes"))
-    )
+    return days.select("*", bits.alias("scopes"), F.explode("basket").alias("goods"))
+
+
+def goods_lists(
+    bought: DataFrame, goods_work: DataFrame, scopes: Sequence[str], *figures: Column
+) -> DataFrame:
+    """One row per customer with `figures`, and a list `<scope>_<subject>` for each of both.
+
+    Only goods codes have been shuffled, and they get their names here. What is collected for a
+    customer is the product master a few times at most.
+    """
     by_scope = F.transform(F.sequence(F.lit(0), F.lit(len(scopes) - 1)), _bought_in)
     named = [
         f"lists[{scope_no}][{subject_no}] AS {scope}_{subject}"
@@ -68,11 +68,11 @@ def goods_lists(tables: ShopTables, as_of: date, scopes: Sequence[str] = SCOPES)
         for scope_no, scope in enumerate(scopes)
     ]
     return (
-        with_goods(bought, tables.goods_work)
+        with_goods(bought, goods_work)
         .groupBy("customer")
-        .agg(F.collect_list(F.struct("scopes", *SUBJECTS.values())).alias("bought"))
-        .select("customer", F.transform(by_scope, _list_per_subject).alias("lists"))
-        .selectExpr("customer", *named)
+        .agg(F.collect_set(F.struct("scopes", *SUBJECTS.values())).alias("bought"), *figures)
+        .withColumn("lists", F.transform(by_scope, _list_per_subject))
+        .selectExpr("* EXCEPT (bought, lists)", *named)
     )
 
 
@@ -81,7 +81,9 @@ def listed_for_mart(
 ) -> DataFrame:
     """The lists of some scopes, for the customers of the purchase mart."""
     tables = open_tables(spark, source)
-    return mart_rows(goods_lists(tables, as_of, scopes), tables)
+    bought = scoped_goods(order_days(tables, as_of), as_of, scopes)
+    bought = bought.groupBy("customer", "goods").agg(F.bit_or("scopes").alias("scopes"))
+    return mart_rows(goods_lists(bought, tables.goods_work, scopes), tables)
 
 
 def nth_order_lists(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:

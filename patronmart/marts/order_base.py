@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from patronmart.clock import today
 from patronmart.functions.orders import first_delivery_flag
 from patronmart.operators.joins import lookup
-from patronmart.plans.days import order_days
+from patronmart.plans.days import marked_lines, one_row_per_day
 from patronmart.plans.lines import customer_lines, with_goods
 from patronmart.plans.masters import with_contract_start
-from patronmart.sinks.scratch import scratch_folder
+from patronmart.sinks.scratch import checkpoint, scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
@@ -35,14 +35,12 @@ def enriched_lines(tables: ShopTables, as_of: date) -> DataFrame:
     are shuffled only once.
     """
     lines = customer_lines(tables.order_lines, as_of)
-    days = (
-        order_days(tables, as_of)
-        .where("is_purchase_day")
-        .select(*_DAY, "order_rank", "max_order_rank", "first_ship_date")
-    )
-    days = lookup(days, tables.customers.select("customer"), "customer")
     keys = [*_DAY, "regular_sales"]
-    dated = with_contract_start(lines.select(keys).distinct(), tables.regulars, scatter_by=_DAY)
+    narrow = marked_lines(tables, as_of).groupBy(*keys, "counts")
+    narrow = checkpoint(narrow.agg(F.min("ship_date").alias("ship_date")))
+    days = one_row_per_day(narrow).join(tables.customers.select("customer"), "customer")
+    counted = narrow.where("counts").select(keys)
+    dated = with_contract_start(counted, tables.regulars, scatter_by=_DAY)
     # Both sides grow with the lines, so neither may be broadcast however well its files compress.
     notes = lookup(dated, days, _DAY).hint("merge")
     as_double = {n: F.col(n).cast("double") for n in ("qty", "amt") if n in lines.columns}

@@ -6,17 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart.clock import today
+from patronmart.ingest.upsert import merged_lines_table, stored_order_lines
 from patronmart.marts.current_sales import MONTH_TOTALS, YEAR_TOTAL, with_current_sales
-from patronmart.marts.history import LTV_SPANS, NTH_SHIP_DATES, history_figures, mart_rows
-from patronmart.marts.lists import SCOPES, goods_lists
+from patronmart.marts.history import (
+    LTV_SPANS,
+    NTH_SHIP_DATES,
+    history_figures,
+    mart_rows,
+    shipments,
+)
+from patronmart.marts.lists import SCOPES, goods_lists, scoped_goods
 from patronmart.marts.order_counts import order_counts
+from patronmart.marts.stored import build_label, stored_date, stored_mart
 from patronmart.plans.lines import goods_lines
 from patronmart.rules import TRIAL_SETS
 from patronmart.sinks.scratch import scratch_folder
-from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
 ORDER_MART = "agg_order_customers"
+EARLIER_SEGMENTS = "earlier_segments"
+
+# The columns that make a campaign segment, as they are for a customer who is not in the mart.
+NO_SEGMENT = {"f_rank": "F0", "skincare_active": False, "make_active": False}
 
 
 def _lists(subject: str) -> list[str]:
@@ -54,33 +65,55 @@ def run_date_columns(as_of: date) -> dict[str, Column]:
 def build_order_mart(tables: ShopTables, as_of: date) -> DataFrame:
     """Declare the purchase mart.
 
-    Each family of figures reads only its own columns and folds the lines to its own grain before
-    anything is shuffled by customer. The families then lie in the same partitions, and joining
-    them moves no data.
+    The history is read twice: once by purchase day for the dates, values and lists, and once by
+    order for the counts. The month's and coming year's sales read only those shipments. Each pass
+    folds the lines before anything is shuffled by customer, so joining them moves no data.
     """
     lines = goods_lines(tables, as_of)
-    figures = history_figures(lines, as_of).join(order_counts(lines), "customer")
+    bought = scoped_goods(shipments(tables, as_of), as_of)
+    figures = goods_lists(bought, tables.goods_work, SCOPES, *history_figures(as_of))
+    figures = figures.join(order_counts(lines), "customer")
     figures = with_current_sales(figures, lines, tables.regulars, as_of)
     return (
         mart_rows(figures, tables, sen=(*MONTH_TOTALS, YEAR_TOTAL, *LTV_SPANS))
-        .join(goods_lists(tables, as_of), "customer")
         .withColumns(run_date_columns(as_of))
         .select(COLUMNS)
     )
 
 
 def publish_order_mart(
-    spark: SparkSession, source: Source, target: str, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    as_of: date | None = None,
+    grace: int = 0,
+    patchable: bool = False,
 ) -> DataFrame:
-    """Replace the stored purchase mart under `target`, as of today unless a date is given."""
-    as_of = as_of or today()
-    mart = build_order_mart(open_tables(spark, source), as_of)
-    return SnapshotTable(spark, f"{target}/{ORDER_MART}").publish(mart, as_of.isoformat())
+    """Replace the stored purchase mart under `target`, as of today unless a date is given.
+
+    If the target keeps merged order lines, they take in the source and the mart is built from
+    them, so no merged update is lost. `patchable` starts that table if the source has the
+    `updated_at` to merge by.
+    """
+    as_of, tables = as_of or today(), open_tables(spark, source)
+    lines = merged_lines_table(tables.order_lines, target)
+    if lines.current() or patchable and "updated_at" in tables.order_lines.columns:
+        stored_order_lines(tables.order_lines, target).compact()
+        tables = tables.replacing(order_lines=lines.read())
+    set_segments_aside(spark, target, as_of)
+    mart = stored_mart(spark, target, ORDER_MART, grace)
+    return mart.publish(build_order_mart(tables, as_of), build_label(as_of, lines))
+
+
+def set_segments_aside(spark: SparkSession, target: str, as_of: date) -> None:
+    """Keep the segments of a stored mart that is about to give way to a later date's."""
+    if (outgoing := stored_date(spark, target, ORDER_MART)) and outgoing < as_of:
+        segments = stored_mart(spark, target, ORDER_MART).read().select("customer", *NO_SEGMENT)
+        stored_mart(spark, target, EARLIER_SEGMENTS).publish(segments, str(outgoing))
 
 
 def order_customer_mart(
     spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Build and store the purchase mart, and return it as it is stored."""
-    as_of = as_of or today()
     return publish_order_mart(spark, source, target or scratch_folder(spark), as_of)

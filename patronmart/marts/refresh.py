@@ -1,5 +1,6 @@
 """The daily refresh of both marts, and reports that are answered from the stored tables."""
 
+import functools
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,23 +9,16 @@ from pyspark.sql import functions as F
 from patronmart.clock import today
 from patronmart.functions.text import is_filled
 from patronmart.marts.coupon_mart import COUPON_MART, publish_coupon_mart
-from patronmart.marts.order_mart import ORDER_MART, publish_order_mart
+from patronmart.marts.order_mart import NO_SEGMENT, ORDER_MART, publish_order_mart
+from patronmart.marts.stored import stored_date, stored_mart
 from patronmart.sinks.scratch import scratch_folder
-from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import MART_SOURCES, Source, open_tables
 
 # The cheap mart goes first, so that a stop between the two wastes little work.
-PUBLISHERS = {COUPON_MART: publish_coupon_mart, ORDER_MART: publish_order_mart}
-
-
-def stored_mart(spark: SparkSession, target: str, mart: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{target}/{mart}")
-
-
-def stored_date(spark: SparkSession, target: str, mart: str) -> date | None:
-    """The as-of date of a stored mart, or None if it has never been built."""
-    current = stored_mart(spark, target, mart).current()
-    return date.fromisoformat(current.label.partition("_")[0]) if current else None
+PUBLISHERS = {
+    COUPON_MART: publish_coupon_mart,
+    ORDER_MART: functools.partial(publish_order_mart, patchable=True),
+}
 
 
 def refresh(
@@ -33,20 +27,22 @@ def refresh(
     target: str,
     as_of: date | None = None,
     database: str | None = None,
+    grace: int = 0,
 ) -> DataFrame:
     """Rebuild both marts under `target` for one date, today by default; return control totals.
 
     Nothing is written unless all five sources pass their schema check. Each mart is replaced
     whole, so after a stop at any point the stored marts are readable and the same call completes
-    the refresh. With `database`, the marts can also be queried there by name.
+    the refresh. Once a `database` has been given, views there follow every build of the marts.
+    `grace` earlier builds stay for readers who are halfway through them.
     """
     as_of = as_of or today()
     tables = open_tables(spark, source)
     tables.check(*MART_SOURCES)
     for mart, publish in PUBLISHERS.items():
-        publish(spark, tables, target, as_of)
         if database:
             stored_mart(spark, target, mart).expose(f"{database}.{mart}")
+        publish(spark, tables, target, as_of, grace)
     return control_totals(spark, target)
 
 
@@ -78,7 +74,7 @@ def refresh_marts(
     """Roll both stored marts over to `as_of`, and return their control totals.
 
     A target that has no marts yet first gets those of the day before, so that there is always an
-    earlier day to compare with and to fall back on.
+    earlier day to compare with.
     """
     as_of = as_of or today()
     target = target or scratch_folder(spark)
@@ -93,29 +89,31 @@ def mart_segment_report(
 ) -> DataFrame:
     """Size each campaign segment by frequency rank and activity: its reach, coupons and sales.
 
-    Only the stored marts are read; one that is absent or of another date is built first. Known
-    customers who have never bought make up rank F0.
+    Only the stored marts are read, and one is built only if it is absent. Without `as_of` they
+    count as of their own date; a mart of another date is an error. Known customers who have never
+    bought make up rank F0.
     """
-    as_of = as_of or today()
     target = target or scratch_folder(spark)
-    tables = open_tables(spark, source)
-    for mart, publish in PUBLISHERS.items():
-        if stored_date(spark, target, mart) != as_of:
-            publish(spark, tables, target, as_of)
+    dates = {mart: day for mart in PUBLISHERS if (day := stored_date(spark, target, mart))}
+    as_of = as_of or max(dates.values(), default=today())
+    for mart, day in dates.items():
+        if day != as_of:
+            raise ValueError(f"{mart} is stored as of {day}, not {as_of}; refresh it first")
+    for mart in PUBLISHERS.keys() - dates.keys():
+        PUBLISHERS[mart](spark, source, target, as_of)
 
     marks = {
         "reachable": is_filled("line_id"),
         "with_birthday_coupon": F.isnotnull("hb_coupon_expires_dt"),
         "with_other_coupon": F.isnotnull("coupon_expires_dt_1"),
     }
-    never_bought = {"f_rank": "F0", "skincare_active": False, "make_active": False}
     profiles = stored_mart(spark, target, COUPON_MART).read()
     return (
         profiles.groupBy("customer")
         .agg(*[F.max(mark).alias(name) for name, mark in marks.items()])
         .join(stored_mart(spark, target, ORDER_MART).read(), "customer", "left")
-        .fillna(never_bought)
-        .groupBy(*never_bought)
+        .fillna(NO_SEGMENT)
+        .groupBy(*NO_SEGMENT)
         .agg(
             F.count("*").alias("customer_count"),
             *[F.count_if(name).alias(name) for name in marks],

@@ -1,92 +1,144 @@
-"""Work between two full builds of the purchase mart: patching it, and passing on what changed."""
+"""Work between two full builds of the marts: patching them, and passing on what changed."""
 
+import functools
+import hashlib
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart.clock import today
-from patronmart.functions.goods import is_makeup, is_skincare
-from patronmart.functions.orders import frequency_rank, is_active
-from patronmart.ingest.upsert import changed_lines, stored_order_lines
-from patronmart.marts.history import mart_rows
-from patronmart.marts.order_mart import ORDER_MART, build_order_mart
-from patronmart.marts.refresh import stored_mart
+from patronmart.ingest.upsert import changed_lines, merge_source, merged_lines_table
+from patronmart.marts.backfill import as_they_stood
+from patronmart.marts.coupon_mart import COUPON_MART, publish_coupon_mart
+from patronmart.marts.order_mart import (
+    EARLIER_SEGMENTS,
+    NO_SEGMENT,
+    ORDER_MART,
+    build_order_mart,
+    publish_order_mart,
+)
+from patronmart.marts.refresh import refresh
+from patronmart.marts.stored import build_label, stored_date, stored_mart
 from patronmart.operators.joins import lookup
-from patronmart.plans.lines import goods_lines
-from patronmart.rules import MAKEUP_ACTIVE_DAYS, SKINCARE_ACTIVE_DAYS
 from patronmart.sinks.scratch import scratch_folder, written
+from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.schemas import REQUIRED
 from patronmart.sources.tables import Source, open_tables
 
 
 def patched_order_mart(
-    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    target: str | None = None,
+    grace: int = 0,
 ) -> DataFrame:
-    """Merge the order updates into the stored lines, and patch the stored mart to match.
+    """Merge new lines and order updates into the stored lines, and patch the stored mart to match.
 
     A mart row depends on its own customer's lines only, so just the customers who own a changed
-    line, or owned it before, are aggregated again. The mart's label names the version of the lines
-    that it reflects. A mart that is absent or out of step, as after a stop, is first built in full.
+    line, or owned it before, are aggregated again; changes to the masters wait for the refresh.
+    The mart's label names the version of the lines that it reflects. A mart that is absent, of an
+    earlier date or out of step, as after a stop, is first built in full.
     """
-    as_of = as_of or today()
     target = target or scratch_folder(spark)
-    tables = open_tables(spark, source)
-    lines = stored_order_lines(tables.order_lines, target)
-    mart = stored_mart(spark, target, ORDER_MART)
-
-    def label() -> str:
-        return f"{as_of}_lines{lines.current().number}"
-
-    def built_from(order_lines: DataFrame) -> DataFrame:
-        return build_order_mart(tables.replacing(order_lines=order_lines), as_of)
+    as_of, tables = _mart_date(spark, target, as_of), open_tables(spark, source)
+    lines = merged_lines_table(tables.order_lines, target)
+    mart = stored_mart(spark, target, ORDER_MART, grace)
+    changes = []
+    if lines.current() and mart.current() and mart.current().label == build_label(as_of, lines):
+        changes.append(merge_source(lines, tables.order_lines))
+    else:
+        publish_order_mart(spark, tables, target, as_of, grace, patchable=True)
+    changes.append(written(changed_lines(lines, tables.order_updates)))
+    lines.upsert(changes[-1], lines.next_number())
 
-    if mart.current() is None or mart.current().label != label():
-        mart.publish(built_from(lines.read()), label())
-
-    changes = written(changed_lines(lines, tables.order_updates))
-    lines.upsert(changes, lines.next_number())
     owners = F.explode(F.array("customer", "previous_customer")).alias("customer")
-    touched = changes.select(owners).distinct()
+    customers = [rows.select(owners) for rows in changes]
+    touched = functools.reduce(DataFrame.union, customers).distinct()
     theirs = written(lookup(lines.read().select(REQUIRED["order_lines"]), touched, "customer"))
+    rebuilt = build_order_mart(tables.replacing(order_lines=theirs), as_of)
     others = mart.read().join(touched, "customer", "left_anti")
-    return mart.publish(built_from(theirs).unionByName(others), label())
-
+    patched = mart.publish(rebuilt.unionByName(others), build_label(as_of, lines))
+    lines.compact()
+    return patched
 
-def _standing_on(day: date) -> Column:
-    """Aggregate over purchase days: the rank and activity that the mart of `day` shows."""
-    placed = F.col("order_date") <= day
 
-    def active(shipped: str, limit: int) -> Column:
-        return is_active(F.max(F.when(placed, F.col(shipped))), day, limit)
+def order_mart_changes(
+    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
+) -> DataFrame:
+    """Find who is in another campaign segment than in the previous mart, to trigger messages by.
 
-    return F.struct(
-        frequency_rank(F.count_if(placed)).alias("f_rank"),
-        active("skincare_shipped", SKINCARE_ACTIVE_DAYS).alias("skincare_active"),
-        active("makeup_shipped", MAKEUP_ACTIVE_DAYS).alias("make_active"),
+    A segment is the mart's rank and two activity flags, and F0 for someone who is not in it. The
+    stored mart is compared with the segments that were set aside when it replaced an earlier
+    date's, so cancellations, returns and late lines all show. If there are none, the day before
+    is built from the tables as they stood then. The changes are stored under their date.
+    """
+    target = target or scratch_folder(spark)
+    as_of, tables = _mart_date(spark, target, as_of), open_tables(spark, source)
+    if stored_date(spark, target, ORDER_MART) != as_of:
+        publish_order_mart(spark, tables, target, as_of)
+    if (stored_date(spark, target, EARLIER_SEGMENTS) or as_of) >= as_of:
+        eve = as_of - timedelta(days=1)
+        segments = build_order_mart(as_they_stood(tables, eve), eve).select("customer", *NO_SEGMENT)
+        stored_mart(spark, target, EARLIER_SEGMENTS).publish(segments, str(eve))
+
+    def segments_in(mart: str, side: str) -> DataFrame:
+        rows = stored_mart(spark, target, mart).read()
+        return rows.select("customer", F.struct(*NO_SEGMENT).alias(side))
+
+    outside = F.struct(*(F.lit(value).alias(name) for name, value in NO_SEGMENT.items()))
+    sides = ("old", "new")
+    changes = (
+        segments_in(EARLIER_SEGMENTS, "old")
+        .join(segments_in(ORDER_MART, "new"), "customer", "full")
+        .withColumns({side: F.coalesce(side, outside) for side in sides})
+        .where(F.col("old") != F.col("new"))
+        .select("customer", *[F.col(s)[f].alias(f"{s}_{f}") for f in NO_SEGMENT for s in sides])
     )
+    return SnapshotTable(spark, f"{target}/order_mart_changes/{as_of}").publish(changes)
 
 
-def order_mart_changes(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
-    """Find who is in another campaign segment than the day before, to trigger messages by.
+def marts_by_name(
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    target: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Run a day's three publishes, and record what the marts' names show after each of them.
 
-    A segment is the mart's rank and two activity flags; first-time buyers come from F0. Both days
-    are worked out in one pass over the lines.
+    They are the refresh, the patch with the order updates, and the next day's coupon mart. The
+    record is read in plain SQL from the views in `database`, by default one of the target's own.
     """
-    as_of = as_of or today()
+    as_of, target = as_of or today(), target or scratch_folder(spark)
+    database = database or f"marts_{hashlib.sha256(target.encode()).hexdigest()[:12]}"
     tables = open_tables(spark, source)
-    moved = (
-        goods_lines(tables, as_of)
-        .groupBy("customer", "order_date")
-        .agg(
-            F.max(F.when(is_skincare(), F.col("ship_date"))).alias("skincare_shipped"),
-            F.max(F.when(is_makeup(), F.col("ship_date"))).alias("makeup_shipped"),
+    publishes = [
+        lambda: refresh(spark, tables, target, as_of, database),
+        lambda: patched_order_mart(spark, tables, as_of, target),
+        lambda: publish_coupon_mart(spark, tables, target, as_of + timedelta(days=1)),
+    ]
+    statement = """
+        SELECT :publish_no AS publish_no, customer, order_times, total_in_a_month,
+            hb_coupon_expires_dt, coupon_expires_dt_1
+        FROM (
+            SELECT DISTINCT customer, hb_coupon_expires_dt, coupon_expires_dt_1
+            FROM IDENTIFIER(:coupons)
         )
-        .groupBy("customer")
-        .agg(_standing_on(as_of - timedelta(days=1)).alias("old"), _standing_on(as_of).alias("new"))
-        .where(F.col("old") != F.col("new"))
-    )
-    fields = ("f_rank", "skincare_active", "make_active")
-    return mart_rows(moved, tables).select(
-        "customer", *[F.col(s)[f].alias(f"{s}_{f}") for f in fields for s in ("old", "new")]
-    )
+        LEFT JOIN IDENTIFIER(:purchases) USING (customer)
+    """
+    names = {"coupons": f"{database}.{COUPON_MART}", "purchases": f"{database}.{ORDER_MART}"}
+    records = []
+    for number, publish in enumerate(publishes, 1):
+        publish()
+        records.append(written(spark.sql(statement, names | {"publish_no": number})))
+    return functools.reduce(DataFrame.union, records)
+
+
+def _mart_date(spark: SparkSession, target: str, as_of: date | None) -> date:
+    """`as_of`, or else the stored mart's date, or else today. A mart is never rolled back."""
+    stored = stored_date(spark, target, ORDER_MART)
+    if as_of and stored and as_of < stored:
+        raise ValueError(f"{ORDER_MART} is stored as of {stored}, which is later than {as_of}")
+    return as_of or stored or today()

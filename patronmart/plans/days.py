@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import live_lines
-from patronmart.plans.masters import goods_codes
+from patronmart.plans.masters import typed_goods
 from patronmart.sources.tables import ShopTables
 
 
@@ -33,31 +33,54 @@ def order_dates(lines: DataFrame, keys: Sequence[str] = ("customer",)) -> DataFr
     return lines.groupBy(*keys).agg(F.collect_set("order_date").alias("dates"))
 
 
-def order_days(tables: ShopTables, as_of: date) -> DataFrame:
-    """Every date on which a customer has a live line, numbered the way the purchase mart does.
+def marked_lines(tables: ShopTables, as_of: date) -> DataFrame:
+    """Live lines with a customer and a date, once per matching product row and at least once.
 
-    A date `is_purchase_day` if it is not after `as_of` and has goods from the master; those goods
-    are its `basket`. `order_rank` counts the purchase days so far and `first_ship_date` is their
-    earliest shipment. `max_order_rank` counts all of the customer's dates, so for a customer with
-    an order booked ahead, or a day of unlisted goods only, no purchase day reaches it.
+    A line `counts` in the purchase mart if it is not after `as_of` and has goods from the master.
     """
     lines = live_lines(tables.order_lines).where(F.isnotnull("customer") & F.isnotnull("order_dt"))
-    counts = F.isnotnull("goods_rows") & (F.col("order_date") <= as_of)
-    so_far = day_by_day()
-    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        lookup(lines, goods_codes(tables.goods_work), "goods", "left")
-        .groupBy("customer", "order_date")
-        .agg(
-            F.max(counts).alias("is_purchase_day"),
-            F.min(F.when(counts, F.col("ship_date"))).alias("day_ship_date"),
-            F.collect_set(F.when(counts, F.col("goods"))).alias("basket"),
-        )
-        .withColumns(
-            {
-                "order_rank": F.count_if("is_purchase_day").over(so_far),
-                "max_order_rank": F.count("*").over(ever),
-                "first_ship_date": F.min("day_ship_date").over(so_far),
-            }
-        )
-    )
+    goods = typed_goods(tables.goods_work).withColumn("listed", F.lit(True))
+    counts = F.isnotnull("listed") & (F.col("order_date") <= as_of)
+    return lookup(lines, goods, "goods", "left").withColumn("counts", counts)
+
+
+def basket() -> Column:
+    """Aggregate over marked lines: the goods of those that count."""
+    return F.collect_set(F.when(F.col("counts"), F.col("goods"))).alias("basket")
+
+
+def numbered_days(folded: DataFrame) -> DataFrame:
+    """Number marked lines, folded to a few rows per day, the way the purchase mart does.
+
+    `order_rank` counts the purchase days so far and `first_ship_date` is their earliest shipment.
+    `max_order_rank` counts all of the customer's dates, so for a customer with an order booked
+    ahead, or a day of unlisted goods only, no purchase day reaches it.
+    """
+    # A day's first row then counts if any of them does, and has the earliest shipment of those.
+    order = ["order_date", F.desc("counts"), F.asc_nulls_last("ship_date")]
+    in_order = Window.partitionBy("customer").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens_day = ~F.equal_null("order_date", F.lag("order_date").over(in_order))
+    numbers = {
+        "order_rank": F.count_if(F.col("opens_day") & F.col("counts")).over(so_far),
+        "max_order_rank": F.count_if("opens_day").over(ever),
+        "first_ship_date": F.min(F.when(F.col("counts"), F.col("ship_date"))).over(so_far),
+    }
+    return folded.withColumn("opens_day", opens_day).withColumns(numbers).drop("opens_day")
+
+
+def order_days(tables: ShopTables, as_of: date) -> DataFrame:
+    """Every date on which a customer has a live line, with the columns of `numbered_days`.
+
+    A date `is_purchase_day` if one of its lines counts; the goods of those are its `basket`.
+    """
+    return one_row_per_day(marked_lines(tables, as_of), basket())
+
+
+def one_row_per_day(marked: DataFrame, *measures: Column) -> DataFrame:
+    """Marked lines folded to numbered days, with `measures`."""
+    shipped = F.min(F.when(F.col("counts"), F.col("ship_date"))).alias("ship_date")
+    days = marked.groupBy("customer", "order_date")
+    folded = days.agg(F.max("counts").alias("counts"), shipped, *measures)
+    return numbered_days(folded).withColumnRenamed("counts", "is_purchase_day").drop("ship_date")

@@ -1,5 +1,7 @@
 """Look into any file system that Spark can reach."""
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,18 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(folder))
 
 
+def add_mark(spark: SparkSession, folder: str, key: str, value: str) -> None:
+    """Record a short fact about a folder, in the name of an empty file that readers skip."""
+    files, location = _locate(spark, f"{folder}/_{key}-{quote(value, safe='')}")
+    files.createNewFile(location)
+
+
+def marks(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """All values that have been recorded under `key`."""
+    names = [name for name in list_folder(spark, folder) if name.startswith(f"_{key}-")]
+    return [unquote(name.removeprefix(f"_{key}-")) for name in names]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself created earlier in this process."""
     files, folder = _locate(spark, path)

@@ -1,24 +1,28 @@
 """Tables that are kept current by writing only the rows that change."""
 
 import functools
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from patronmart.operators.joins import lookup
 from patronmart.operators.ranking import first_per_key
 from patronmart.sinks.versions import Version, VersionedFolder
 
 DELETED = "_deleted"
-_FULL, _CHANGES = "full", "changes"
+_PART = "key_part"
+# A version holds all rows, or one step's changes, or all changes since the last full version.
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 
 
 class KeyedTable(VersionedFolder):
     """One row per key: the newest full version, overlaid with the changes written since.
 
     A step that reads `before` its own number and writes under that number can be run again after
-    a stop, because it sees the same input and its rows replace those of the first attempt.
+    a stop, because it sees the same input and its rows replace those of the first attempt. Full
+    versions lie in parts of about `rows_per_part` rows, by a hash of the first key.
     """
 
     def __init__(
@@ -27,17 +31,19 @@ class KeyedTable(VersionedFolder):
         path: str,
         keys: list[str],
         schema: StructType | str,
-        compact_after: int = 32,
+        compact_after: int = 8,
+        rows_per_part: int = 2_000_000,
     ):
         super().__init__(spark, path)
         self.keys = keys
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.compact_after = compact_after
+        self.rows_per_part = rows_per_part
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting content as version 0, unless the table already exists."""
         if self.current() is None:
-            self._write(rows.to(self.schema), 0, _FULL)
+            self._write_full(rows.to(self.schema), 0, rows.count())
 
     def upsert(self, rows: DataFrame, number: int) -> DataFrame:
         """Insert or replace `rows`, one per key, and return them as they are stored.
@@ -46,15 +52,33 @@ class KeyedTable(VersionedFolder):
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        path = self._write(rows.to(self._change_schema), number, _CHANGES)
-        if len(self._layers()) > self.compact_after:
-            self._write(self.read(), number, _FULL)
+        path = self._write(rows.to(self._change_schema).write, number, _CHANGES)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def compact(self, before: int | None = None) -> None:
+        """Merge the versions, or those `before` a number, once there are over `compact_after`.
+
+        The changes are folded into one version. The table is only rewritten when they amount to
+        a quarter of it, so over time the cost follows the changes and not the table.
+        """
+        layers = self._layers(before)
+        if len(layers) <= self.compact_after:
+            return
+        full = self._read_full(layers.pop()) if _is_full(layers[-1]) else None
+        changes = self._read_changes(layers)
+        stored, changed = 0 if full is None else full.count(), changes.count()
+        if 4 * changed >= stored:
+            self._write_full(self.read(before), layers[0].number, stored + changed)
+        else:
+            newest = first_per_key(changes, self.keys, ["_age"]).drop("_age")
+            self._write(newest.write, layers[0].number, _FOLDED)
+        self._expire()
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The content, optionally as it was `before` a version or `only` for some key values.
 
-        Only the changes are ranked by age. The full version just loses the keys that they hold.
+        Only the changes are ranked by age. The full version just loses the keys that they hold,
+        and only those of its parts are opened that can hold a wanted key.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -65,15 +89,11 @@ class KeyedTable(VersionedFolder):
         layers = self._layers(before)
         if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        full = None
-        if layers[-1].label == _FULL:
-            full = wanted(self.spark.read.schema(self.schema).parquet(layers.pop().path))
-            if not layers:
-                return full
+        full = wanted(self._read_full(layers.pop(), only)) if _is_full(layers[-1]) else None
+        if not layers:
+            return full
 
-        reader = self.spark.read.schema(self._change_schema)
-        aged = [reader.parquet(v.path).withColumn("_age", F.lit(n)) for n, v in enumerate(layers)]
-        changes = wanted(functools.reduce(DataFrame.union, aged))
+        changes = wanted(self._read_changes(layers))
         newest = first_per_key(changes, self.keys, ["_age"]) if len(layers) > 1 else changes
         rows = newest.where(~F.col(DELETED)).select(self.schema.names)
         if full is None:
@@ -82,9 +102,8 @@ class KeyedTable(VersionedFolder):
         return rows.unionByName(unchanged)
 
     def superseded(self) -> list[str]:
-        """Folders that neither readers nor a repeat of the last step open any more."""
-        needed = self._layers(before=self.next_number() - 1)
-        return [version.path for version in self._attempts() if needed and version < needed[-1]]
+        needed = self._layers()
+        return [v.path for v in self._attempts() if needed and v < needed[0] and v not in needed]
 
     @property
     def _change_schema(self) -> StructType:
@@ -94,8 +113,40 @@ class KeyedTable(VersionedFolder):
         """The versions that make up the content, from the newest back to the last full one."""
         layers = []
         for version in self.versions():
-            if before is None or version.number < before:
+            if before is not None and version.number >= before:
+                continue
+            if _is_full(version):
+                return [*layers, version]
+            if not layers or layers[-1].label != _FOLDED:
                 layers.append(version)
-                if version.label == _FULL:
-                    break
         return layers
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(parts)).cast("int").alias(_PART)
+
+    def _write_full(self, rows: DataFrame, number: int, size: int) -> None:
+        parts = math.ceil(size / self.rows_per_part)
+        if parts <= 1:
+            self._write(rows.write, number, _FULL)
+            return
+        parted = rows.select("*", self._part(parts)).hint("rebalance", _PART)
+        writer = parted.sortWithinPartitions(_PART, *self.keys).write.partitionBy(_PART)
+        self._write(writer, number, f"{_FULL}{parts}")
+
+    def _read_full(self, version: Version, only: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_PART, IntegerType())])
+        rows = self.spark.read.schema(schema).parquet(version.path)
+        parts = int(version.label.removeprefix(_FULL) or 1)
+        if parts > 1 and only is not None and self.keys[0] in only.columns:
+            touched = only.select(self._part(parts)).distinct().collect()
+            rows = rows.where(F.col(_PART).isin([row[_PART] for row in touched]))
+        return rows.drop(_PART)
+
+    def _read_changes(self, layers: list[Version]) -> DataFrame:
+        reader = self.spark.read.schema(self._change_schema)
+        aged = [reader.parquet(v.path).withColumn("_age", F.lit(n)) for n, v in enumerate(layers)]
+        return functools.reduce(DataFrame.union, aged)
+
+
+def _is_full(version: Version) -> bool:
+    return version.label.startswith(_FULL)

@@ -2,36 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmart.sinks.versions import VersionedFolder, list_folder
+from patronmart.sinks.files import add_mark, list_folder, marks
+from patronmart.sinks.scratch import written
+from patronmart.sinks.versions import VersionedFolder
 
 
 class SnapshotTable(VersionedFolder):
-    """A table whose content is its newest finished version."""
+    """A table whose content is its newest finished version.
 
-    def publish(self, frame: DataFrame, label: str = "full", rows_per_file: int = 0) -> DataFrame:
-        """Replace the content with `frame` and return it as it is stored."""
-        path = self._write(frame, self.next_number(), label, rows_per_file)
+    The `grace` versions before that one stay, so that readers who are halfway through can finish.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, grace: int = 1):
+        super().__init__(spark, path)
+        self.grace = grace
+
+    def publish(self, frame: DataFrame, label: str = "full") -> DataFrame:
+        """Replace the content with `frame`, move its views along, and return it as it is stored."""
+        path = self._write(frame.write, self.next_number(), label)
+        for view in marks(self.spark, self.path, "view"):
+            self._point(view, path)
+        self._expire()
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._current_path())
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return self.spark.read.parquet(current.path)
 
     def expose(self, view: str) -> None:
-        """Point a catalog view at the current content, for readers who query it by name."""
-        name = ".".join(map(_quoted, view.split(".")))
-        stored = f"parquet.{_quoted(self._current_path())}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {stored}")
+        """Make a catalog view show this table from now on, whichever job publishes it."""
+        if current := self.current():
+            self._point(view, current.path)
+        add_mark(self.spark, self.path, "view", view)
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer open, for a retention job to expire."""
-        current = self.current()
-        return [version.path for version in self._attempts() if current and version < current]
+        needed = list(self.versions())[: self.grace + 1]
+        return [v.path for v in self._attempts() if needed and v < needed[0] and v not in needed]
 
-    def _current_path(self) -> str:
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return current.path
+    def _point(self, view: str, path: str) -> None:
+        parts = [_quoted(part) for part in view.split(".")]
+        if database := ".".join(parts[:-1]):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        stored = f"parquet.{_quoted(path)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(parts)} AS SELECT * FROM {stored}")
 
 
 def read_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,5 +58,15 @@ def read_parts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def hand_over(frame: DataFrame, folder: str) -> DataFrame:
+    """Write plain Parquet for tools that walk `folder`, in place of the job's earlier run there.
+
+    The rows are computed in full first, so a job that fails leaves the earlier run as it was.
+    """
+    rows = written(frame)
+    rows.write.parquet(folder, mode="overwrite")
+    return rows
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,19 +1,21 @@
 """A folder of numbered Parquet writes, of which readers only see the finished ones.
 
-Every write goes to a new subfolder and counts once Spark has put its success marker there.
-Nothing is renamed, overwritten or removed, so a failed write cannot harm what is stored and a
-reader that is halfway through an older version can finish. One job writes to a folder at a time.
+Every write goes to a new subfolder and counts once Spark has put its success marker there, so a
+failed write cannot harm what is stored. Superseded subfolders expire if this process wrote them.
+Those of earlier runs are only listed, for a retention job. One job writes to a folder at a time.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from patronmart.sinks.files import exists, list_folder
+from patronmart.sinks.files import exists, list_folder, remove_own_folder
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(.+)")
+_written_here: set[str] = set()
 
 
 class Version(NamedTuple):
@@ -23,7 +25,7 @@ class Version(NamedTuple):
     path: str
 
 
-class VersionedFolder:
+class VersionedFolder(ABC):
     """Lists and adds versions; subclasses say how they make up a table."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,16 +46,24 @@ class VersionedFolder:
         current = self.current()
         return current.number + 1 if current else 0
 
+    @abstractmethod
+    def superseded(self) -> list[str]:
+        """The subfolders that are no longer needed."""
+
+    def _expire(self) -> None:
+        for path in _written_here.intersection(self.superseded()):
+            remove_own_folder(self.spark, path)
+            _written_here.remove(path)
+
     def _attempts(self) -> list[Version]:
         matches = map(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path))
         found = [Version(int(m[1]), int(m[2]), m[3], f"{self.path}/{m[0]}") for m in matches if m]
         return sorted(found, reverse=True)
 
-    def _write(self, frame: DataFrame, number: int, label: str, rows_per_file: int = 0) -> str:
+    def _write(self, writer: DataFrameWriter, number: int, label: str) -> str:
         tried = [version.attempt for version in self._attempts() if version.number == number]
         path = f"{self.path}/v{number:08d}-{max(tried, default=0) + 1}-{label}"
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        _written_here.add(path)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, mode="errorifexists")
         return path

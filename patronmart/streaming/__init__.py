@@ -2,5 +2,5 @@
 
 Each job is a class whose `writer` takes streams from any source and whose `read` gives the stored
 result. No watermark is set, because no row is too late to count. The function beside each class
-catches up on the stored history by replaying it through the same writer.
+catches up on the stored tables, by replaying the rows that its target has not seen yet.
 """

@@ -5,30 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronmart.functions.money import total
-from patronmart.functions.orders import is_live
+from patronmart.functions.orders import is_live, line_version
 from patronmart.ingest.upsert import as_loaded, winning_updates
 from patronmart.plans.lines import priced_lines
 from patronmart.sinks.keyed import DELETED, KeyedTable
-from patronmart.sinks.scratch import scratch_folder
-from patronmart.sources.tables import Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay
+from patronmart.sinks.scratch import written
+from patronmart.sources.tables import ShopTables, Source
+from patronmart.streaming.feeds import HistoryChanged
+from patronmart.streaming.job import StreamJob
 
 _CONTRIBUTION = "struct<customer: string, order_date: date, value: decimal(38,2)>"
 
 
-class OrderCorrections:
+class OrderCorrections(StreamJob):
     """Books each winning message as two entries: the stored line taken back, and the new one added.
 
     One table holds what every line `adds` and what that `replaces`. The other holds each customer's
     totals with their figures per order date, so a change never needs the customer's other lines.
     """
 
+    NAME = "order_corrections"
     COLUMNS = tuple(
         "update_seq id updated_at customer order_dt cancel_dt return_dt price qty".split()
     )
 
     def __init__(self, spark: SparkSession, target: str):
-        self.folder = f"{target}/order_corrections"
+        super().__init__(spark, target)
         self.lines = KeyedTable(
             spark,
             f"{self.folder}/lines",
@@ -50,11 +52,36 @@ class OrderCorrections:
         self.table.seed(_totals(_entries(self.lines.read(before=1), "adds", 1)))
 
     def writer(self, order_updates: DataFrame) -> DataStreamWriter:
-        return batch_writer(_contributions(order_updates), self.folder, self._apply)
+        return self._batch_writer(_contributions(order_updates), self._apply, self.lines)
+
+    def replaying(self, tables: ShopTables) -> DataStreamWriter:
+        """Lines loaded or changed since the start come in as messages without a number."""
+        messages = tables.order_updates.select(*self.COLUMNS)
+        if self.lines.current():
+            loaded = as_loaded(tables.order_lines)
+            newer = loaded.join(self._newer_ids(loaded), "id", "left_semi")
+            messages = messages.union(newer.select(*self.COLUMNS))
+        self.start_from(tables.order_lines)
+        return self.writer(self._replay("order_updates", messages, partial=True))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("days")
 
+    def _newer_ids(self, loaded: DataFrame) -> DataFrame:
+        def versions(lines: DataFrame, name: str) -> DataFrame:
+            return lines.select("id", F.struct(line_version().alias("version"), "adds").alias(name))
+
+        old, new = F.col("old"), F.col("new")
+        differing = written(
+            versions(self.lines.read(), "old")
+            .join(versions(_contributions(loaded), "new"), "id", "full")
+            .withColumn("is_newer", old.isNull() | (new.version > old.version).eqNullSafe(True))
+            .where(F.col("is_newer") | old.version.update_seq.isNull() & ~old.eqNullSafe(new))
+        )
+        if not differing.where(~F.col("is_newer")).isEmpty():
+            raise HistoryChanged("order lines have gone, or changed without a later updated_at")
+        return differing.select("id")
+
     def _apply(self, batch: DataFrame, number: int) -> None:
         winners = winning_updates(batch, self.lines, number)
         changed = self.lines.upsert(winners.withColumn("replaces", F.col("stored.adds")), number)
@@ -97,8 +124,4 @@ def stream_order_corrections(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Start from the order lines, stream in all updates, and return the stored customer totals."""
-    tables = open_tables(spark, source)
-    job = OrderCorrections(spark, target or scratch_folder(spark))
-    job.start_from(tables.order_lines)
-    drain(job.writer(replay(tables, "order_updates", job.COLUMNS, job.folder)))
-    return job.read()
+    return OrderCorrections.catch_up(spark, source, target)

@@ -8,27 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from patronmart.clock import today
 from patronmart.functions.money import total
-from patronmart.plans.lines import customer_lines, with_goods
-from patronmart.plans.masters import known_customers
+from patronmart.operators.joins import lookup
+from patronmart.plans.lines import customer_lines
+from patronmart.plans.masters import customer_codes, typed_goods
 from patronmart.sinks.keyed import KeyedTable
-from patronmart.sinks.scratch import scratch_folder
-from patronmart.sources.tables import ShopTables, Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay
+from patronmart.sinks.scratch import written
+from patronmart.sources.tables import ShopTables, Source
+from patronmart.streaming.job import StreamJob
 
 _KEYS = ["order_date", "goods_type"]
 
 
-class DailySales:
+class DailySales(StreamJob):
     """Adds each batch to the stored totals of the days that it touches, however old they are.
 
     The masters are joined inside the batch and not on the stream, where lines could not be folded
     per customer first and a shared account would fill one task.
     """
 
+    NAME = "daily_sales"
     COLUMNS = ("customer", "goods", "order_dt", "cancel_dt", "return_dt", "price", "qty")
 
     def __init__(self, spark: SparkSession, target: str):
-        self.folder = f"{target}/daily_sales"
+        super().__init__(spark, target)
         self.table = KeyedTable(
             spark,
             f"{self.folder}/days",
@@ -37,13 +39,29 @@ class DailySales:
         )
 
     def writer(self, order_lines: DataFrame, masters: ShopTables, as_of: date) -> DataStreamWriter:
+        """The customer master is counted once, here, and holds for as long as the stream runs."""
+        self._hold_date(as_of)
+        codes = written(customer_codes(masters.customers))
+        return self._writer(order_lines, codes, typed_goods(masters.goods_work), as_of)
+
+    def replaying(self, tables: ShopTables, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
+        codes = self._follow_master("customers", customer_codes(tables.customers))
+        types = typed_goods(tables.goods_work).select("goods", "goods_type")
+        goods = self._follow_master("goods_work", types)
+        lines = self._replay("order_lines", tables.order_lines.select(*self.COLUMNS))
+        return self._writer(lines, codes, goods, as_of)
+
+    def _writer(
+        self, order_lines: DataFrame, codes: DataFrame, goods: DataFrame, as_of: date
+    ) -> DataStreamWriter:
         def apply(batch: DataFrame, number: int) -> None:
             folded = (
-                with_goods(batch, masters.goods_work)
+                lookup(batch, goods, "goods")
                 .groupBy("customer", *_KEYS)
                 .agg(F.count("*").alias("lines"), F.sum("value").alias("value"))
             )
-            arrived = known_customers(folded, masters.customers).select(
+            arrived = folded.join(codes, "customer").select(
                 *_KEYS,
                 (F.col("lines") * F.col("customer_rows")).alias("line_count"),
                 (F.col("value") * F.col("customer_rows")).alias("net_sales"),
@@ -61,18 +79,11 @@ class DailySales:
             self.table.upsert(totals.where("touched"), number)
 
         needed = ["customer", "goods", "order_date", "value"]
-        return batch_writer(customer_lines(order_lines, as_of).select(needed), self.folder, apply)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return self._batch_writer(customer_lines(order_lines, as_of).select(needed), apply)
 
 
 def stream_daily_sales(
     spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all order lines into the stored daily sales, and return those."""
-    as_of = as_of or today()
-    tables = open_tables(spark, source)
-    job = DailySales(spark, target or scratch_folder(spark))
-    drain(job.writer(replay(tables, "order_lines", job.COLUMNS, job.folder), tables, as_of))
-    return job.read()
+    return DailySales.catch_up(spark, source, target, as_of or today())

@@ -1,19 +1,22 @@
-"""Streams of source rows, and the plumbing that all stream jobs share."""
+"""Streams of source rows: files that land in a folder, and stored tables that are replayed."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from patronmart.sinks.snapshot import SnapshotTable
+from patronmart.sinks.scratch import written
+from patronmart.sinks.versions import VersionedFolder
 from patronmart.sources.schemas import SCHEMAS
-from patronmart.sources.tables import ShopTables
 
 REPLAY_BATCHES = 3
 
 
+class HistoryChanged(Exception):
+    """Something that a stream has already counted is no longer as it was."""
+
+
 def file_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -24,61 +27,38 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def replay(
-    tables: ShopTables,
-    table: str,
-    columns: Sequence[str],
-    folder: str,
-    batches: int = REPLAY_BATCHES,
-) -> DataFrame:
-    """All rows of a stored table, unchanged, as a stream of about `batches` batches.
-
-    A file stream reads whole files, so `columns` are first laid out under `folder` in files that
-    are small enough. That happens once: a restart finds the same files and resumes among them.
-    """
-    rows = tables.table(table).select(*columns)
-    spark = rows.sparkSession
-    inbox = SnapshotTable(spark, f"{folder}/inbox/{table}")
-    if inbox.current() is None:
-        inbox.publish(rows, rows_per_file=math.ceil(rows.count() / batches))
-    path = inbox.current().path
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return file_stream(spark, table, path, math.ceil(files / batches))
-
-
-def batch_writer(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Hand each batch to `apply` with a version number from 1, keeping progress under `folder`.
-
-    After a stop Spark hands over the unfinished batch again, with the same rows and number.
-    """
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-    )
-
-
-def drain(writer: DataStreamWriter, starting: AbstractContextManager | None = None) -> None:
-    """Run a stream job until it has worked off all that has arrived. It starts in `starting`."""
-    with starting or nullcontext():
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-@contextmanager
-def state_sized_for(history: DataFrame) -> Iterator[None]:
-    """Give a stream started in here a state store per core, or per file of a larger `history`.
-
-    Spark keeps a store per shuffle partition and commits each in every batch, so a number that
-    suits batch jobs, whose spare partitions are merged, can be far too high. It is never raised.
-    """
-    spark, setting = history.sparkSession, "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    enough = max(spark.sparkContext.defaultParallelism, len(history.inputFiles()))
-    spark.conf.set(setting, min(configured, enough))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+def drain(writer: DataStreamWriter) -> None:
+    """Run a stream job until it has worked off all that has arrived."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+class Inbox(VersionedFolder):
+    """The rows of a stored table, landed once each, so that a file stream can read them."""
+
+    def land(self, rows: DataFrame, partial: bool = False) -> None:
+        """Deliver those of `rows` that have not been landed yet, counting repeats.
+
+        Unless they are known to be `partial`, they must still include all that has been landed.
+        """
+        if paths := [version.path for version in self.versions()]:
+            landed = self.spark.read.schema(rows.schema).parquet(*paths)
+            if not partial and not landed.exceptAll(rows).isEmpty():
+                raise HistoryChanged(f"rows landed in {self.path} have changed or gone")
+            rows = written(rows.exceptAll(landed))
+        if (size := rows.count()) or not paths:
+            # A file stream reads whole files, so these must be small enough to make batches of.
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(size / REPLAY_BATCHES))
+            self._write(writer, self.next_number(), "delivery")
+
+    def stream(self, table: str) -> DataFrame:
+        """All finished deliveries, with the latest one in about `REPLAY_BATCHES` batches."""
+        files = self.spark.read.schema(SCHEMAS[table]).parquet(self.current().path).inputFiles()
+        per_batch = math.ceil(len(files) / REPLAY_BATCHES)
+        rows = file_stream(self.spark, table, f"{self.path}/v*", per_batch)
+        if failed := [path.rpartition("/")[2] for path in self.superseded()]:
+            rows = rows.where(~F.element_at(F.split("_metadata.file_path", "/"), -2).isin(failed))
+        return rows
+
+    def superseded(self) -> list[str]:
+        finished = set(self.versions())
+        return [version.path for version in self._attempts() if version not in finished]

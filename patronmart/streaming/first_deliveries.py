@@ -12,25 +12,24 @@ from patronmart.operators.joins import lookup
 from patronmart.plans.lines import sold_lines
 from patronmart.plans.masters import contract_starts
 from patronmart.sinks.keyed import KeyedTable
-from patronmart.sinks.scratch import scratch_folder
-from patronmart.sources.tables import Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay
+from patronmart.sources.tables import ShopTables, Source
+from patronmart.streaming.job import StreamJob
 
 _LINE = ["id", "regular_sales", "ship_dt"]
 
 
-class FirstDeliveries:
+class FirstDeliveries(StreamJob):
     """Stores subscription lines at once, and corrects them when an earlier contract record comes.
 
     A join of the two streams could neither take a row back nor emit a line without a contract, so
     they are merged into one stream and matched against the stored tables.
     """
 
+    NAME = "first_deliveries"
     LINE_COLUMNS = (*_LINE, "order_dt", "cancel_dt", "return_dt")
-    CONTRACT_COLUMNS = ("regular_sales", "create_dt")
 
     def __init__(self, spark: SparkSession, target: str):
-        self.folder = f"{target}/first_deliveries"
+        super().__init__(spark, target)
         self.contracts = KeyedTable(
             spark,
             f"{self.folder}/contracts",
@@ -40,18 +39,22 @@ class FirstDeliveries:
         self.table = KeyedTable(
             spark,
             f"{self.folder}/lines",
-            ["id", "regular_sales"],
+            ["regular_sales", "id"],
             "id bigint, regular_sales string, ship_dt timestamp_ntz, "
             "regular_contract_date timestamp_ntz, first_regular_flg int",
         )
 
     def writer(self, order_lines: DataFrame, regulars: DataFrame, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
         lines = sold_lines(order_lines, as_of).select(_LINE)
         both = lines.unionByName(regulars, allowMissingColumns=True)
-        return batch_writer(both.where(F.isnotnull("regular_sales")), self.folder, self._apply)
+        subscribed = both.where(F.isnotnull("regular_sales"))
+        return self._batch_writer(subscribed, self._apply, self.contracts)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def replaying(self, tables: ShopTables, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
+        lines = self._replay("order_lines", tables.order_lines.select(*self.LINE_COLUMNS))
+        return self.writer(lines, self._replay("regulars", tables.regulars), as_of)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         arrived = contract_starts(batch)
@@ -71,10 +74,4 @@ def stream_first_subscription_lines(
     spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all order lines and contract records into the stored flags, and return those."""
-    as_of = as_of or today()
-    tables = open_tables(spark, source)
-    job = FirstDeliveries(spark, target or scratch_folder(spark))
-    lines = replay(tables, "order_lines", job.LINE_COLUMNS, job.folder)
-    contracts = replay(tables, "regulars", job.CONTRACT_COLUMNS, job.folder)
-    drain(job.writer(lines, contracts, as_of))
-    return job.read()
+    return FirstDeliveries.catch_up(spark, source, target, as_of or today())

@@ -9,20 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronmart.clock import today
 from patronmart.functions.orders import frequency_rank
 from patronmart.plans.lines import customer_lines
-from patronmart.plans.masters import known_customers
+from patronmart.plans.masters import customer_codes
 from patronmart.sinks.keyed import KeyedTable
-from patronmart.sinks.scratch import scratch_folder
-from patronmart.sources.tables import ShopTables, Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay, state_sized_for
+from patronmart.sinks.scratch import written
+from patronmart.sources.tables import ShopTables, Source
+from patronmart.streaming.job import StreamJob
 
 
-class CustomerFrequency:
+class CustomerFrequency(StreamJob):
     """Spark's state store holds each customer's order dates, at most one per calendar day."""
 
+    NAME = "customer_frequency"
     COLUMNS = ("customer", "goods", "order_dt", "ship_dt", "cancel_dt", "return_dt")
 
     def __init__(self, spark: SparkSession, target: str):
-        self.folder = f"{target}/customer_frequency"
+        super().__init__(spark, target)
         self.table = KeyedTable(
             spark,
             f"{self.folder}/customers",
@@ -32,10 +33,25 @@ class CustomerFrequency:
         )
 
     def writer(self, order_lines: DataFrame, masters: ShopTables, as_of: date) -> DataStreamWriter:
+        """The customer master is counted once, here, and holds for as long as the stream runs."""
+        self._hold_date(as_of)
+        codes = written(customer_codes(masters.customers))
+        return self._writer(order_lines, codes, masters.goods_work.select("goods"), as_of)
+
+    def replaying(self, tables: ShopTables, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
+        codes = self._follow_master("customers", tables.customers.select("customer").distinct())
+        goods = self._follow_master("goods_work", tables.goods_work.select("goods"))
+        lines = self._replay("order_lines", tables.order_lines.select(*self.COLUMNS))
+        return self._writer(lines, codes, goods, as_of)
+
+    def _writer(
+        self, order_lines: DataFrame, codes: DataFrame, goods: DataFrame, as_of: date
+    ) -> DataStreamWriter:
         order_times = F.size("dates").cast("long")
         changed = (
             customer_lines(order_lines, as_of)
-            .join(masters.goods_work.select("goods"), "goods", "left_semi")
+            .join(goods, "goods", "left_semi")
             .groupBy("customer")
             .agg(F.collect_set("order_date").alias("dates"), F.max("ship_date").alias("shipped"))
             .select(
@@ -49,21 +65,26 @@ class CustomerFrequency:
         )
 
         def apply(batch: DataFrame, number: int) -> None:
-            self.table.upsert(known_customers(batch, masters.customers), number)
+            self.table.upsert(batch.join(codes, "customer"), number)
 
-        return batch_writer(changed, self.folder, apply)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return self._batch_writer(changed, apply)
 
 
 def stream_customer_frequency(
-    spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    target: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream all order lines into the stored frequency ranks, and return those."""
-    as_of = as_of or today()
-    tables = open_tables(spark, source)
-    job = CustomerFrequency(spark, target or scratch_folder(spark))
-    lines = replay(tables, "order_lines", job.COLUMNS, job.folder)
-    drain(job.writer(lines, tables, as_of), state_sized_for(tables.order_lines))
-    return job.read()
+    """Stream all order lines into the stored frequency ranks, and return those.
+
+    Every batch commits `state_partitions` state stores, by default one per shuffle partition. A
+    target keeps the number of its first run. The caller's session is not changed.
+    """
+    if state_partitions:
+        settings = spark.conf.getAll | {"spark.sql.shuffle.partitions": str(state_partitions)}
+        spark = spark.newSession()
+        for name in filter(spark.conf.isModifiable, settings):
+            spark.conf.set(name, settings[name])
+    return CustomerFrequency.catch_up(spark, source, target, as_of or today())

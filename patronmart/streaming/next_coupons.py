@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronmart.clock import today
 from patronmart.plans.wallet import EXPIRY_ORDER, SLOTS, side_by_side, slotted, wallet
 from patronmart.sinks.keyed import KeyedTable
-from patronmart.sinks.scratch import scratch_folder
-from patronmart.sources.tables import Source, open_tables
-from patronmart.streaming.feeds import batch_writer, drain, replay
+from patronmart.sources.tables import ShopTables, Source
+from patronmart.streaming.job import StreamJob
 
 LAYOUT = {
     "hb_coupon": ("birthday", "coupon"),
@@ -23,17 +22,18 @@ LAYOUT = {
 }
 
 
-class NextCoupons:
+class NextCoupons(StreamJob):
     """Lets each batch compete with the stored slots, which are all the state that is needed.
 
     The slots hold for one as-of date, as a coupon that lost its place is forgotten. Another date
-    needs another target.
+    is refused, and needs another target.
     """
 
+    NAME = "next_coupons"
     COLUMNS = ("coupon", "customer", "coupon_event", "expires_dt")
 
     def __init__(self, spark: SparkSession, target: str):
-        self.folder = f"{target}/next_coupons"
+        super().__init__(spark, target)
         self.table = KeyedTable(
             spark,
             f"{self.folder}/customers",
@@ -43,11 +43,13 @@ class NextCoupons:
         )
 
     def writer(self, coupons: DataFrame, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
         held = wallet(coupons, as_of).select("customer", "kind", *EXPIRY_ORDER)
-        return batch_writer(held, self.folder, self._apply)
+        return self._batch_writer(held, self._apply)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def replaying(self, tables: ShopTables, as_of: date) -> DataStreamWriter:
+        self._hold_date(as_of)
+        return self.writer(self._replay("coupons", tables.coupons.select(*self.COLUMNS)), as_of)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         stored = self.table.read(before=number, only=batch.select("customer"))
@@ -71,7 +73,4 @@ def stream_next_coupons(
     spark: SparkSession, source: Source, as_of: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Stream all coupons into the stored slots, and return those."""
-    as_of = as_of or today()
-    job = NextCoupons(spark, target or scratch_folder(spark))
-    drain(job.writer(replay(open_tables(spark, source), "coupons", job.COLUMNS, job.folder), as_of))
-    return job.read()
+    return NextCoupons.catch_up(spark, source, target, as_of or today())

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmart.clock import today
-from patronmart.marts.history import history_figures, mart_rows, order_frequency_rank
+from patronmart.marts.history import history_figures, mart_rows, order_frequency_rank, shipments
 from patronmart.marts.lists import listed_for_mart
 from patronmart.marts.order_mart import run_date_columns
 from patronmart.plans.lines import goods_lines
@@ -27,7 +27,8 @@ def recency_and_frequency(
     """How often each customer has bought, between which dates, and how long ago."""
     as_of = as_of or today()
     tables = open_tables(spark, source)
-    return mart_rows(history_figures(goods_lines(tables, as_of), as_of), tables).select(
+    figures = shipments(tables, as_of).groupBy("customer").agg(*history_figures(as_of))
+    return mart_rows(figures, tables).select(
         *"customer order_times first_order_date last_order_date".split(),
         *"first_ship_date last_ship_date days_from_last_purchase".split(),
     )

@@ -1,7 +1,9 @@
 """Compare a job's result with its plain SQL statement, run by DuckDB."""
 
 import math
+import re
 from collections.abc import Callable
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,20 @@ def query(folder: str, statement: str) -> list[tuple]:
         return connection.sql(with_shared_tables(statement)).fetchall()
 
 
+def moved_to(statement: str, as_of: date) -> str:
+    """A mart's statement as of another date."""
+    year = timedelta(days=365)
+    moved = {
+        "2020-03-15": as_of,
+        "2020-03-01": as_of.replace(day=1),
+        "2019-03-16": as_of - year,
+        "2021-03-15": as_of + year,
+        "2020 AS": f"{as_of.year} AS",
+        "3 AS": f"{as_of.month} AS",
+    }
+    return re.sub("|".join(moved), lambda found: str(moved[found[0]]), statement)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]

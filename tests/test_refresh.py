@@ -8,13 +8,8 @@ from patronmart import SchemaError, ShopTables, clock
 from patronmart.cli import main
 from patronmart.marts.coupon_mart import COUPON_MART
 from patronmart.marts.order_mart import ORDER_MART, order_customer_mart
-from patronmart.marts.refresh import (
-    PUBLISHERS,
-    control_totals,
-    mart_segment_report,
-    refresh,
-    stored_mart,
-)
+from patronmart.marts.refresh import PUBLISHERS, control_totals, mart_segment_report, refresh
+from patronmart.marts.stored import stored_mart
 from patronmart.marts.upkeep import patched_order_mart
 from patronmart.sinks.keyed import KeyedTable
 from patronmart.sinks.snapshot import SnapshotTable

@@ -1,5 +1,6 @@
 """Stored tables stay whole and readable, whatever happens to a write."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -33,7 +34,18 @@ def test_a_failed_write_leaves_the_snapshot_and_the_next_one_replaces_it(spark,
 
     table.publish(spark.range(5, 6))
     assert ids(table.read()) == [5]
-    assert table.superseded() and table.current().path not in table.superseded()
+    assert [path.name for path in sorted(tmp_path.iterdir())][0] == "v00000000-1-full"
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_versions_expire_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    earlier = f"{tmp_path}/v00000000-1-full"
+    spark.range(1).write.parquet(earlier)
+    table = SnapshotTable(spark, str(tmp_path), grace=0)
+    for size in (2, 3, 4):
+        table.publish(spark.range(size))
+    assert sorted(map(str, tmp_path.iterdir())) == [earlier, table.current().path]
+    assert table.superseded() == [earlier]
 
 
 def test_a_reader_of_the_old_snapshot_can_finish(spark, tmp_path):
@@ -65,7 +77,30 @@ def test_keyed_rows_are_inserted_replaced_and_deleted(spark, tmp_path, compact_a
     table.upsert(noted(spark.range(1), "three"), 3)
     assert dict(table.read().collect()) == {0: "three", 1: "seed", 3: "two", 4: "two", 5: "one"}
     assert dict(table.read(before=2, only=spark.range(1, 5)).collect()) == {1: "seed", 4: "one"}
-    assert bool(table.superseded()) == (compact_after == 2)
+    table.compact()
+    assert dict(table.read().collect()) == {0: "three", 1: "seed", 3: "two", 4: "two", 5: "one"}
+    assert len(list(tmp_path.iterdir())) == (1 if compact_after == 2 else 4)
+
+
+def test_small_batches_open_few_files_and_neither_pile_up_nor_rewrite_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note string", 3, rows_per_part=50)
+    table.seed(noted(spark.range(1000), "seed"))
+    seeded = table.current()
+    for number in range(1, 11):
+        changed = noted(spark.range(number, number + 1, numPartitions=1), "new")
+        table.upsert(changed.withColumn(DELETED, F.col("id") == 2), number)
+        table.compact()
+        assert len(list(tmp_path.iterdir())) <= 3 and seeded in table.versions()
+    assert table.read().count() == 999
+
+    # The parts that hold none of the wanted keys are corrupted on purpose.
+    holding = spark.read.parquet(seeded.path).where("id <= 2").select("_metadata.file_path")
+    needed = {Path(row.file_path.removeprefix("file:")) for row in holding.collect()}
+    spared = set(Path(seeded.path).rglob("*.parquet")) - needed
+    for path in spared:
+        path.write_bytes(b"unreadable")
+    assert dict(table.read(only=spark.range(3)).collect()) == {0: "seed", 1: "new"}
+    assert len(spared) >= 17
 
 
 def test_a_failed_or_repeated_upsert_does_no_harm(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Stream jobs survive stops, and correct what they have stored when late rows arrive."""
 
 import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,3 +97,28 @@ def test_a_flag_is_set_and_taken_back_as_contract_records_arrive(spark, deliver,
         contracts = deliver("regulars", {"regular_sales": "R", "create_dt": created})
         drain(job.writer(lines, contracts, day(0)))
         assert [row.first_regular_flg for row in job.read().collect()] == [flag]
+
+
+def test_the_customer_master_is_read_once_per_run(spark, shop, deliver, tmp_path):
+    folder, job = shop(), DailySales(spark, str(tmp_path))
+    lines = deliver("order_lines", line(day(0)))
+    writer = job.writer(lines, ShopTables.from_folder(spark, folder), day(0))
+    # The master is corrupted on purpose, so a batch that opened it would fail.
+    Path(folder, "customers.parquet").write_bytes(b"unreadable")
+    drain(writer)
+    assert job.read().collect() == [(day(0), None, 1, 100)]
+
+
+def test_an_unfinished_delivery_is_not_streamed(spark, shop, tmp_path):
+    lines = [line(day(0))]
+    inbox = Path(DailySales(spark, str(tmp_path)).folder, "inbox", "order_lines")
+    write_table(inbox / "v00000000-1-delivery" / "part.parquet", "order_lines", lines)
+    sales = stream_daily_sales(spark, shop(order_lines=lines), target=str(tmp_path))
+    assert sales.collect() == [(day(0), None, 1, 100)]
+
+
+def test_the_number_of_state_stores_is_a_parameter_that_spares_the_session(spark, messy, tmp_path):
+    ranks = stream_customer_frequency(spark, messy, target=str(tmp_path), state_partitions=2)
+    assert_matches_sql(stream_customer_frequency, ranks, messy)
+    assert len(list(tmp_path.glob("*/*/progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
