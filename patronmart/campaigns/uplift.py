@@ -18,65 +18,88 @@ from patronmart.sources.tables import ShopTables, Source, open_tables
 
 # Upper limits of the bands of days since the last purchase, and of purchase days so far.
 RECENCY_BANDS = (7, 30, 60, 120, 240, 365)
-FREQUENCY_BANDS = (1, 2, 3, 6, 12)
+FREQUENCY_BANDS = (0, 1, 2, 3, 6, 12)
 
 STRATUM = ["quarter", "recency_band", "frequency_band", "reachable"]
 
+# Why a coupon is left out of the estimate. The first reason that applies counts.
+EXCLUSIONS = (
+    "undated",
+    "too_recent",
+    "unknown_holder",
+    "repeated",
+    "no_history",
+    "already_holding",
+    "no_comparison",
+)
+
 
 def _band(value: Column, limits: tuple[int, ...]) -> Column:
     return sum((value > limit).cast("int") for limit in limits)
 
 
+def _purchases_before() -> Column:
+    return F.filter("dates", lambda bought: bought < F.col("day"))
+
+
+def _purchase_days_within(days: Column | int) -> Column:
+    return F.size(F.filter("dates", lambda bought: F.datediff(bought, "day").between(0, days - 1)))
+
+
 def _observations(tables: ShopTables, as_of: date, horizon_days: int) -> DataFrame:
-    """Days on which a past buyer had held no coupon, with their standing and what they did next.
+    """Known customers on certain days, with their standing and what they bought next.
 
-    `campaign` is the kind of coupon that started on that day. It is null for the comparison days,
-    the first of every month, on which the customer still held none.
+    `campaign` is the kind of coupon that started on that day, on so many `rows`. It is null for
+    the comparison days, the first of every month, which are `watched` only until a coupon starts.
     """
     last_day = as_of - timedelta(days=horizon_days - 1)
     # A customer has at most one period for each kind of campaign and starting day.
+    period = F.struct("campaign", "start_date", "end_date", "rows")
     held = (
         coupon_terms(tables.coupons)
         .groupBy("customer", campaign_kind().alias("campaign"), "start_date")
-        .agg(F.max("end_date").alias("end_date"))
+        .agg(F.max("end_date").alias("end_date"), F.count("*").alias("rows"))
         .groupBy("customer")
-        .agg(F.collect_list(F.struct("campaign", "start_date", "end_date")).alias("periods"))
+        .agg(F.collect_list(period).alias("periods"))
     )
     customers = (
         tables.customers.groupBy("customer")
         .agg((F.count_if(is_filled("line_id")) > 0).alias("reachable"))
-        .join(order_dates(customer_lines(tables.order_lines, as_of)), "customer")
-        .where(F.array_min("dates") < last_day)
+        .join(order_dates(customer_lines(tables.order_lines, as_of)), "customer", "left")
         .join(held, "customer", "left")
-        .withColumn("periods", F.coalesce("periods", F.array()))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("dates", "periods")})
     )
 
-    def occasion(campaign: Column, day: Column) -> Column:
-        return F.struct(campaign.cast("string").alias("campaign"), day.alias("day"))
+    def occasion(campaign: Column, day: Column, rows: Column) -> Column:
+        kind = campaign.cast("string").alias("campaign")
+        return F.struct(kind, day.alias("day"), rows.cast("long").alias("rows"))
 
-    months = F.sequence(
-        month_of(F.array_min("dates")), F.lit(month_start(last_day)), F.expr("INTERVAL 1 MONTH")
-    )
+    last_month = F.lit(month_start(last_day))
+    first_month = F.least(month_of(F.array_min("dates")), last_month)
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
     occasions = F.concat(
-        F.transform("periods", lambda period: occasion(period["campaign"], period["start_date"])),
-        F.transform(months, lambda month: occasion(F.lit(None), month)),
+        F.transform("periods", lambda term: occasion(term.campaign, term.start_date, term.rows)),
+        F.transform(months, lambda month: occasion(F.lit(None), month, F.lit(0))),
     )
-    day = F.col("day")
-    empty_handed_on = F.when(F.isnull("campaign"), day).otherwise(F.date_sub(day, 1))
-    earlier = F.filter("dates", lambda bought: bought < day)
-    later = F.filter("dates", lambda bought: F.datediff(bought, day).between(0, horizon_days - 1))
+    day, earlier, compares = F.col("day"), _purchases_before(), F.isnull("campaign")
+    waits = F.transform("periods.start_date", lambda start: F.datediff(start, day))
+    wait = F.when(compares, F.array_min(F.filter(waits, lambda days: days > 0)))
+    holding = covers("periods", F.when(compares, day).otherwise(F.date_sub(day, 1)))
+    exclusion = F.when(F.size(earlier) == 0, "no_history").when(holding, "already_holding")
     return (
         customers.select("*", F.inline(occasions))
-        .where((day > F.array_min("dates")) & (day <= last_day))
-        .where(~covers("periods", empty_handed_on))
-        .select("campaign", "day", "reachable", earlier.alias("earlier"), later.alias("later"))
+        .where(day <= last_day)
+        .withColumn("watched", F.least(wait, F.lit(horizon_days)))
         .select(
             "campaign",
+            "rows",
+            exclusion.alias("exclusion"),
             F.trunc(day, "quarter").alias("quarter"),
-            _band(F.datediff(day, F.array_max("earlier")), RECENCY_BANDS).alias("recency_band"),
-            _band(F.size("earlier"), FREQUENCY_BANDS).alias("frequency_band"),
+            _band(F.datediff(day, F.array_max(earlier)), RECENCY_BANDS).alias("recency_band"),
+            _band(F.size(earlier), FREQUENCY_BANDS).alias("frequency_band"),
             "reachable",
-            F.size("later").alias("purchases"),
+            (F.col("watched") / horizon_days).alias("exposure"),
+            _purchase_days_within(F.col("watched")).alias("purchases"),
         )
     )
 
@@ -86,27 +109,36 @@ def coupon_uplift(
 ) -> DataFrame:
     """Estimate for each kind of campaign the extra purchase days in a coupon's first month.
 
-    Customers who got a coupon are compared with customers who held none and were alike in quarter,
-    recency, frequency and reachability. `uplift` is the difference per coupon, averaged over the
-    `matched` coupons: those whose stratum has someone to compare with. Coupons are not given out
-    at random, so whatever else decides who gets one is still in the estimate.
+    Customers who got a coupon are compared with customers who were alike in quarter, recency,
+    frequency and reachability, at the rate at which those bought for as long as they held none.
+    `uplift` is the difference per coupon, averaged over the `matched` coupons. Every other row of
+    the `issued` ones is counted under one of the `EXCLUSIONS`. Coupons are not given out at random,
+    so whatever else decides who gets one is still in the estimate; see `holdout_uplift`.
     """
-    as_of = as_of or today()
+    as_of, tables = as_of or today(), open_tables(spark, source)
+    purchases, exposure = F.col("purchases"), F.col("exposure")
     cells = checkpoint(
-        _observations(open_tables(spark, source), as_of, horizon_days)
-        .groupBy("campaign", *STRATUM)
+        _observations(tables, as_of, horizon_days)
+        .groupBy("campaign", "exclusion", *STRATUM)
         .agg(
             F.count("*").alias("size"),
-            F.avg("purchases").alias("mean"),
-            F.var_pop("purchases").alias("variance"),
+            F.sum("rows").alias("rows"),
+            F.avg(purchases).alias("mean"),
+            F.var_pop(purchases).alias("variance"),
+            F.avg(exposure).alias("exposure"),
+            F.var_pop(exposure).alias("exposure_variance"),
+            F.covar_pop(purchases, exposure).alias("covariance"),
         )
     )
-    baselines = cells.where(F.isnull("campaign")).select(
+    rate = F.col("mean") / exposure
+    residual = cells.variance - 2 * rate * cells.covariance + rate**2 * cells.exposure_variance
+    baselines = cells.where(F.isnull("campaign") & F.isnull("exclusion")).select(
         *STRATUM,
-        F.col("mean").alias("baseline"),
-        (F.col("variance") / F.col("size")).alias("baseline_noise"),
+        rate.alias("baseline"),
+        (F.abs(residual) / F.col("size") / exposure**2).alias("baseline_noise"),
     )
-    weight = F.when(F.isnotnull("baseline"), F.col("size").cast("double"))
+    outcome = F.coalesce("exclusion", F.when(F.isnull("baseline"), "no_comparison"))
+    weight = F.when(outcome.isNull(), F.col("size").cast("double"))
     matched, gain = F.sum(weight), F.col("mean") - F.col("baseline")
 
     def per_coupon(figure: Column) -> Column:
@@ -115,17 +147,102 @@ def coupon_uplift(
     # Many strata hold a single coupon, so the spread of gains is taken over the whole campaign.
     spread = per_coupon(F.col("variance") + gain**2) - per_coupon(gain) ** 2
     noise = (F.abs(spread) + per_coupon(weight * F.col("baseline_noise"))) / matched
-    return (
-        cells.where(F.isnotnull("campaign"))
-        .join(baselines, STRATUM, "left")
+    figures = {
+        "purchases_with": per_coupon(F.col("mean")),
+        "purchases_without": per_coupon(F.col("baseline")),
+        "uplift": per_coupon(gain),
+        "standard_error": F.sqrt(noise),
+        "extra_purchases": F.sum(weight * gain),
+    }
+    estimates = (
+        cells.join(baselines, STRATUM, "left")
         .groupBy("campaign")
         .agg(
-            F.sum("size").alias("coupons"),
-            F.zeroifnull(matched).cast("long").alias("matched"),
-            per_coupon(F.col("mean")).alias("purchases_with"),
-            per_coupon(F.col("baseline")).alias("purchases_without"),
-            per_coupon(gain).alias("uplift"),
-            F.sqrt(noise).alias("standard_error"),
-            F.sum(weight * gain).alias("extra_purchases"),
+            matched.cast("long").alias("matched"),
+            F.sum("rows").alias("observed"),
+            F.sum(F.col("rows") - F.col("size")).alias("repeated"),
+            *[F.sum(F.when(outcome == why, F.col("size"))).alias(why) for why in EXCLUSIONS[-3:]],
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
+    )
+    return (
+        _issued(tables.coupons, as_of - timedelta(days=horizon_days - 1))
+        .join(estimates, "campaign", "left")
+        .withColumn("unknown_holder", F.col("assessable") - F.zeroifnull("observed"))
+        .select("campaign", "issued", "matched", *EXCLUSIONS, *figures)
+        .fillna(0, ["matched", *EXCLUSIONS])
+    )
+
+
+def _issued(coupons: DataFrame, last_day: date) -> DataFrame:
+    dated = F.coalesce(F.col("s_dt") <= F.col("expires_dt"), F.lit(False))
+    return (
+        coupons.where(F.isnotnull("coupon_event"))
+        .groupBy(campaign_kind().alias("campaign"))
+        .agg(
+            F.count("*").alias("issued"),
+            F.count_if(~dated).alias("undated"),
+            F.count_if(dated & (F.col("s_dt") > last_day)).alias("too_recent"),
+            F.count_if(dated & (F.col("s_dt") <= last_day)).alias("assessable"),
         )
     )
+
+
+def holdout_uplift(
+    spark: SparkSession, source: Source, as_of: date | None = None, horizon_days: int = 30
+) -> DataFrame:
+    """Measure each kind of campaign against its control groups, whose coupons were withheld.
+
+    A customer counts once per campaign, from their earliest start, and as a holder if they got the
+    coupon after all. The groups differ in their mix, so they are compared within bands of purchase
+    days and of the days since the last of them, or since signing up. `uplift` is the extra purchase
+    days per `matched` holder. The other `holders` are `unassessed`, for lack of a start or of a
+    whole horizon since, or have no control in their bands.
+    """
+    as_of, tables = as_of or today(), open_tables(spark, source)
+    keys, day, holds = ["customer", "coupon_event"], F.col("day"), F.col("holds")
+    holders = tables.coupons.select(*keys, "s_dt", F.lit(True).alias("holds"))
+    controls = tables.table("coupon_holdouts").select(*keys, "s_dt", F.lit(False))
+    start = F.when(F.max(holds), F.min(F.when(holds, F.col("s_dt")))).otherwise(F.min("s_dt"))
+    signed_up = F.min("registered_dt").alias("signed_up")
+    last_seen = F.coalesce(F.array_max(_purchases_before()), "signed_up")
+    is_ripe = day <= as_of - timedelta(days=horizon_days - 1)
+    purchases = F.when(is_ripe, _purchase_days_within(horizon_days))
+
+    def summary(members: Column) -> Column:
+        values = F.when(members, F.col("purchases"))
+        measures = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*(measure(values).alias(name) for name, measure in measures.items()))
+
+    cells = (
+        holders.union(controls)
+        .dropna(subset=keys)
+        .groupBy(keys)
+        .agg(F.max(holds).alias("holds"), start.alias("day"))
+        .join(order_dates(customer_lines(tables.order_lines, as_of)), "customer", "left")
+        .join(tables.table("registrations").groupBy("customer").agg(signed_up), "customer", "left")
+        .withColumn("dates", F.coalesce("dates", F.array()))
+        .withColumn("purchases", purchases)
+        .groupBy(
+            campaign_kind().alias("campaign"),
+            _band(F.datediff(day, last_seen), RECENCY_BANDS).alias("recency_band"),
+            _band(F.size(_purchases_before()), FREQUENCY_BANDS).alias("frequency_band"),
+        )
+        .agg(
+            F.count_if(holds).alias("holders"),
+            summary(holds).alias("held"),
+            summary(~holds).alias("withheld"),
+        )
+    )
+    held, withheld = F.col("held"), F.col("withheld")
+    weight = F.when((held.n > 0) & (withheld.n > 0), held.n.cast("double"))
+    noise = F.sum(weight * (held.variance + F.try_divide(weight * withheld.variance, withheld.n)))
+    return cells.groupBy("campaign").agg(
+        F.sum("holders").alias("holders"),
+        F.sum(F.col("holders") - held.n).alias("unassessed"),
+        F.sum(F.when(weight.isNull(), held.n).otherwise(0)).alias("no_control"),
+        F.zeroifnull(F.sum(weight)).cast("long").alias("matched"),
+        F.sum(F.when(weight.isNull(), 0).otherwise(withheld.n)).alias("controls"),
+        (F.sum(weight * (held.mean - withheld.mean)) / F.sum(weight)).alias("uplift"),
+        (F.sqrt(noise) / F.sum(weight)).alias("standard_error"),
+    )

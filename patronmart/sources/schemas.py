@@ -66,6 +66,12 @@ SCHEMAS = {
         (TEXT, "order_id customer goods regular_sales"),
         (TEXT, "order_dt ship_dt cancel_dt return_dt price qty amt regular"),
     ),
+    "registrations": _schema(
+        (LONG, "registration_id"), (TEXT, "customer"), (DATE, "registered_dt")
+    ),
+    "coupon_holdouts": _schema(
+        (LONG, "holdout_id"), (TEXT, "customer coupon_event"), (DATE, "s_dt")
+    ),
 }
 
 # The marts can be built from just these columns. Other tables must hold all they declare.

@@ -187,4 +187,18 @@ def messy_shop(seed: int) -> dict[str, list[dict]]:
         "coupons": coupons + dice.sample(coupons, 50),
         "order_updates": updates,
         "order_export": [dice.export_row(position) for position in range(400)],
+        "registrations": [
+            {"registration_id": number}
+            | dice.holes(customer=dice.choice(dice.CUSTOMERS), registered_dt=dice.day())
+            for number in range(60)
+        ],
+        "coupon_holdouts": [
+            {"holdout_id": number}
+            | dice.holes(
+                customer=dice.choice(dice.CUSTOMERS),
+                coupon_event=dice.choice(dice.EVENTS),
+                s_dt=dice.day(),
+            )
+            for number in range(300)
+        ],
     }

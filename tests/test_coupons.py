@@ -4,19 +4,23 @@ from datetime import date, timedelta
 
 import pytest
 
+from patronmart import clock
 from patronmart.campaigns.audiences import birthday_coupon_gaps, coupon_expiry_reminders
 from patronmart.campaigns.holdings import coupons_held_at_purchase
-from patronmart.campaigns.uplift import coupon_uplift
+from patronmart.campaigns.uplift import EXCLUSIONS, coupon_uplift, holdout_uplift
 from patronmart.marts.coupon_mart import (
     coupon_customer_mart,
     coupon_mart_changes,
     publish_coupon_mart,
 )
-from patronmart.sinks.snapshot import SnapshotTable
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, query
 from tests.shops import coupon, day, line
 
 
+def all_files_in(spark, folder: str):
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
 def slots(mart) -> list:
     names = ["hb_coupon_event_name", "coupon_event_name_1", "coupon_event_name_2"]
     return mart.select("customer", *names).collect()
@@ -45,7 +49,8 @@ def test_slots_hold_the_next_coupons_to_expire(spark, shop):
     )
 
 
-def test_a_published_mart_is_as_of_today_by_default(spark, shop, tmp_path):
+def test_a_published_mart_is_as_of_today_by_default(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.delenv(clock.SETTING)
     two_days = timedelta(days=2)
     wallet = [coupon("past", date.today() - two_days), coupon("coming", date.today() + two_days)]
     mart = publish_coupon_mart(spark, shop(coupons=wallet), str(tmp_path))
@@ -53,15 +58,15 @@ def test_a_published_mart_is_as_of_today_by_default(spark, shop, tmp_path):
 
 
 def test_changes_move_up_the_queue_and_replace_the_earlier_run_of_the_day(spark, shop, tmp_path):
-    stored = SnapshotTable(spark, f"{tmp_path}/coupon_mart_changes/{day(1)}")
+    stored = f"{tmp_path}/coupon_mart_changes/{day(1)}"
     folder = shop(coupons=[coupon("a", day(0)), coupon("b", day(4))])
     coupon_mart_changes(spark, folder, target=str(tmp_path))
     assert_same_rows(
-        stored.read().collect(),
+        all_files_in(spark, stored).collect(),
         [("A", "other_1", "a", "b", day(4)), ("A", "other_2", "b", None, None)],
     )
     coupon_mart_changes(spark, shop(coupons=[coupon("b", day(4))]), target=str(tmp_path))
-    assert stored.read().isEmpty()
+    assert all_files_in(spark, stored).isEmpty()
 
 
 def test_a_shared_messaging_id_gets_one_reminder_in_the_folder_of_the_day(spark, shop, tmp_path):
@@ -77,8 +82,8 @@ def test_a_shared_messaging_id_gets_one_reminder_in_the_folder_of_the_day(spark,
     )
     for _ in range(2):
         coupon_expiry_reminders(spark, folder, target=str(tmp_path))
-    stored = SnapshotTable(spark, f"{tmp_path}/coupon_expiry_reminders/{day(0)}")
-    assert stored.read().collect() == [("home", 2, "k1,k2", day(2))]
+    stored = f"{tmp_path}/coupon_expiry_reminders/{day(0)}"
+    assert all_files_in(spark, stored).collect() == [("home", 2, "k1,k2", day(2))]
 
 
 def test_a_code_with_overlapping_rows_is_held_once(spark, shop):
@@ -122,3 +127,40 @@ def test_uplift_finds_a_planted_effect_although_coupons_go_to_keen_buyers(spark,
     folder = shop(order_lines=lines, coupons=coupons, customers=customers)
     found = coupon_uplift(spark, folder, date(2020, 2, 10)).select("campaign", "matched", "uplift")
     assert_same_rows(found.collect(), [("WORKS", 10, 1.0), ("IDLE", 10, 0.0)])
+
+
+def test_a_comparison_customer_counts_only_until_their_own_coupon_starts(spark, shop):
+    # B buys once in ten days without a coupon, which is three a month, and again with one.
+    dates = {"A": ["2019-06-01", "2020-01-03"], "B": ["2019-06-01", "2020-01-10", "2020-01-11"]}
+    folder = shop(
+        customers=[{"customer": code} for code in dates],
+        order_lines=[line(on, customer=code) for code in dates for on in dates[code]],
+        coupons=[
+            coupon("k", "2020-01-31", s_dt="2020-01-01"),
+            coupon("l", "2020-01-31", s_dt="2020-01-11", customer="B"),
+        ],
+    )
+    found = coupon_uplift(spark, folder, date(2020, 1, 31))
+    names = ["issued", "matched", "too_recent", "purchases_with", "purchases_without"]
+    assert_same_rows(found.select(names).collect(), [(2, 1, 1, 1.0, 3.0)])
+
+
+def test_uplift_accounts_for_every_campaign_coupon(spark, messy):
+    rows = coupon_uplift(spark, messy).collect()
+    assert all(row.issued == row.matched + sum(row[name] for name in EXCLUSIONS) for row in rows)
+    [(issued,)] = query(messy, "SELECT count(coupon_event) FROM coupons")
+    assert sum(row.issued for row in rows) == issued
+
+
+def test_control_groups_reveal_the_effect_although_they_hold_fewer_keen_buyers(spark, shop):
+    # The coupon adds one purchase. Keen customers buy anyway, and are seldom held out.
+    people = [(True, True)] * 6 + [(True, False), (False, True)] + [(False, False)] * 6
+    terms, lines, coupons = {"coupon_event": "APP1", "s_dt": "2020-01-01"}, [], []
+    for number, (keen, holds) in enumerate(people):
+        dates = ["2019-12-28", "2020-01-10"] * keen + ["2020-01-20"] * holds
+        lines += [line(when, customer=str(number)) for when in dates]
+        coupons += [coupon(f"K{number}", day(0), customer=str(number), **terms)] * holds
+    # Customers 5 and 7 got the coupon all the same.
+    holdouts = [{"holdout_id": n, "customer": str(n), **terms} for n in range(5, len(people))]
+    folder = shop(order_lines=lines, coupons=coupons, coupon_holdouts=holdouts)
+    assert holdout_uplift(spark, folder).collect() == [("APP", 7, 0, 0, 7, 7, 1.0, 0.0)]
