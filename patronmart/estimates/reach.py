@@ -86,6 +86,7 @@ def approx_audience_overlap(
         audiences.agg(F.sort_array(F.collect_list("name")).alias("names"))
         .select("names", F.posexplode("names").alias("position", "category_a"))
         .select("category_a", F.explode(later_names).alias("category_b"))
+        .repartition(spark.sparkContext.defaultParallelism, "category_b")
         .join(audiences.toDF("category_a", "sketch_a"), "category_a")
         .join(audiences.toDF("category_b", "sketch_b"), "category_b")
         .select("category_a", "category_b", either.alias("in_either"), both.alias("in_both"))

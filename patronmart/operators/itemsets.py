@@ -61,17 +61,26 @@ def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     """Sorted sets of two or more `items` that are `together` in `least` baskets or more.
 
     Sets grow one item at a time, and a basket only extends a set by items that were frequent
-    extensions of its parent. `maximal` marks the sets that no other one contains.
+    extensions of its parent. Baskets that offer the same extensions go on as one, with a weight.
+    `maximal` marks the sets that no other one contains.
     """
     pairs = frequent_pairs(baskets, least).select(F.array("a", "b").alias("items"), "together")
     levels = [written(pairs)]
-    roots = baskets.where(F.size("items") > 2).withColumn("stem", F.slice("items", 1, 0))
-    stems = _branch(roots)
+    paired = levels[0].select(F.explode("items").alias("item")).distinct()
+    contents = baskets.where(F.size("items") > 2).select("basket", F.explode("items").alias("item"))
+    stems = _branch(
+        _folded(
+            lookup(contents, paired, "item", "left_semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .withColumns({"stem": F.slice("items", 1, 0), "weight": F.lit(1)})
+        )
+    )
     while not levels[-1].isEmpty():
-        stems = checkpoint(_branch(_prune(stems, levels[-1])))
-        grown = stems.select("stem", F.explode("items").alias("item"))
+        stems = _branch(_folded(_prune(stems, levels[-1])))
+        grown = stems.select("stem", "weight", F.explode("items").alias("item"))
         counted = grown.groupBy(F.array_append("stem", F.col("item")).alias("items")).agg(
-            F.count("*").alias("together")
+            F.sum("weight").alias("together")
         )
         levels.append(written(counted.where(F.col("together") >= least)))
 
@@ -82,34 +91,39 @@ def frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
     return found.join(contained.distinct(), "items", "left").fillna({"maximal": True})
 
 
-def _count_partners(baskets: DataFrame) -> DataFrame:
-    """Count each item's later partners. They go straight into the task's own counts."""
+def _anchored(baskets: DataFrame) -> DataFrame:
+    """Each basket once per `item`, with only the `items` after that. Large ones are spread out."""
     size, offset = F.size("items"), F.col("offset")
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = baskets.where(size <= BLOCK).withColumn("offset", F.lit(0))
     large = (
         baskets.where(size > BLOCK)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(BLOCK))))
-        .repartition("items", "offset")
+        .repartition(tasks, "items", "offset")
     )
-    anchors = F.posexplode(F.slice("items", offset + 1, BLOCK)).alias("position", "a")
-    partners = F.explode(F.slice("items", offset + F.col("position") + 2, size)).alias("b")
+    anchors = F.posexplode(F.slice("items", offset + 1, BLOCK)).alias("position", "item")
     return (
         small.union(large)
         .select("*", anchors)
-        .select("a", partners)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("together"))
+        .withColumn("items", F.slice("items", offset + F.col("position") + 2, size))
     )
 
 
+def _count_partners(baskets: DataFrame) -> DataFrame:
+    """Count each item's later partners. They go straight into the task's own counts."""
+    partners = _anchored(baskets).select(F.col("item").alias("a"), F.explode("items").alias("b"))
+    return partners.groupBy("a", "b").agg(F.count("*").alias("together"))
+
+
 def _branch(stems: DataFrame) -> DataFrame:
-    """Move each item but the last onto the stem, leaving the items after it to choose from."""
-    size = F.size("items")
-    movable = F.posexplode(F.slice("items", 1, size - 1)).alias("position", "item")
-    return stems.select("*", movable).select(
-        F.array_append("stem", F.col("item")).alias("stem"),
-        F.slice("items", F.col("position") + 2, size).alias("items"),
-    )
+    """Move each item in turn onto the stem, leaving the items after it to choose from."""
+    stem = F.array_append("stem", F.col("item")).alias("stem")
+    return _anchored(stems).select(stem, "items", "weight")
+
+
+def _folded(stems: DataFrame) -> DataFrame:
+    """Equal rows as one, stored before they branch."""
+    return written(stems.groupBy("stem", "items").agg(F.sum("weight").alias("weight")))
 
 
 def _prune(stems: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -121,6 +135,6 @@ def _prune(stems: DataFrame, frequent: DataFrame) -> DataFrame:
     )
     return (
         lookup(stems, extensions, "stem")
-        .select("stem", F.sort_array(F.array_intersect("items", "extensions")).alias("items"))
+        .withColumn("items", F.sort_array(F.array_intersect("items", "extensions")))
         .where(F.size("items") > 1)
     )

@@ -153,3 +153,20 @@ def test_sets_of_any_size_are_found_and_the_maximal_ones_marked(spark):
     ]
     assert max(map(len, frequent)) == 6
     assert_same_rows(itemsets.frequent_sets(gathered(spark, baskets, 4), 4).collect(), expected)
+
+
+def test_a_giant_basket_counts_in_every_set_and_is_spread_over_tasks(spark):
+    dice = random.Random(7)
+    kits = [set(range(first, first + 4)) for first in range(0, 600, 3)]
+    baskets = [kit for kit in kits for _ in range(dice.randint(1, 3))]
+    counts = Counter(
+        items
+        for basket in baskets
+        for n in (2, 3, 4)
+        for items in itertools.combinations(sorted(basket), n)
+    )
+    gathered_baskets = gathered(spark, [*baskets, set(range(3000))], 3)
+    found = itemsets.frequent_sets(gathered_baskets, 3).drop("maximal").collect()
+    assert_same_rows(found, [(list(items), n + 1) for items, n in counts.items() if n >= 2])
+    giant = itemsets._anchored(gathered_baskets.where(F.size("items") > 4))
+    assert giant.select(F.spark_partition_id()).distinct().count() > 2
