@@ -11,6 +11,7 @@ from patronmart.functions.money import total
 from patronmart.operators.joins import lookup
 from patronmart.plans.lines import customer_lines, goods_lines, sold_lines
 from patronmart.plans.masters import customer_codes, goods_categories, known_customers
+from patronmart.sinks.scratch import checkpoint
 from patronmart.sources.tables import Source, open_tables
 
 # A buyer who comes back within this many months is a repeat buyer, and later a returning one.
@@ -49,8 +50,9 @@ def monthly_sales_rollup(
             F.count_if(level <= F.col("top_level")).alias("buyers"),
         )
     )
+    placed = lines.select("customer", "order_id", *cell).distinct()
     orders = (
-        lookup(lines, customer_codes(tables.customers), "customer")
+        lookup(placed, customer_codes(tables.customers), "customer")
         .rollup(cell)
         .agg(level.alias("total_level"), F.count_distinct("order_id").alias("order_count"))
     )
@@ -88,14 +90,15 @@ def new_repeat_returning_sales(
         .when(months_apart("order_month", previous) <= REPEAT_MONTHS, "repeat")
         .otherwise("returning")
     )
-    visits = lines.groupBy(visit).agg(F.sum("value").alias("value")).withColumn("buyer_kind", kind)
+    visits = lines.groupBy(visit).agg(F.sum("value").alias("value"))
+    visits = checkpoint(visits.withColumn("buyer_kind", kind))
     keys = ["order_month", "buyer_kind"]
     sales = visits.groupBy(keys).agg(
         F.count("*").alias("buyers"), total("value").alias("net_sales")
     )
     # An order number can be shared by customers, so their own order counts do not add up.
     orders = (
-        lookup(lines, visits.drop("value"), visit)
+        lookup(lines.select(*visit, "order_id").distinct(), visits.drop("value"), visit)
         .groupBy(keys)
         .agg(F.count_distinct("order_id").alias("order_count"))
     )

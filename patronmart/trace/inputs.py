@@ -24,10 +24,8 @@ def read_order_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_goods(spark: SparkSession, source: Source) -> DataFrame:
-    """The product master, with the number of order lines that each of its rows would describe."""
-    tables = open_tables(spark, source)
-    uses = tables.order_lines.groupBy("goods").agg(F.count("*").alias("line_count"))
-    return tables.goods_work.join(uses, "goods", "left").fillna({"line_count": 0})
+    """The product master, once it has passed its schema check."""
+    return open_tables(spark, source).goods_work
 
 
 def read_regulars(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,2 +1 @@
-SELECT *, (SELECT count(*) FROM order_lines WHERE goods = goods_work.goods) AS line_count
-FROM goods_work
+SELECT * FROM goods_work

@@ -10,6 +10,8 @@ from patronmart.marts.coupon_mart import build_coupon_mart
 from patronmart.marts.history import order_frequency_rank
 from patronmart.marts.order_base import enriched_lines
 from patronmart.marts.order_mart import build_order_mart
+from patronmart.sales.monthly import new_repeat_returning_sales
+from patronmart.trace.inputs import read_goods
 
 
 @pytest.fixture
@@ -59,3 +61,21 @@ def test_the_coupon_mart_scans_once_and_limits_before_it_shuffles(tables, plan):
 def test_wide_lines_are_shuffled_once(tables, plan):
     text = plan(enriched_lines(tables, REPORT_DATE), "formatted")
     assert len(re.findall(r"\) Exchange\nInput .*sales_kana", text)) == 1
+
+
+@pytest.mark.parametrize(
+    ("declare", "scans"),
+    [
+        (lambda spark, tables: build_order_mart(tables, REPORT_DATE), 2),
+        (lambda spark, tables: enriched_lines(tables, REPORT_DATE), 2),
+        (new_repeat_returning_sales, 2),
+        (read_goods, 0),
+    ],
+)
+def test_the_history_is_scanned_twice_at_most(spark, tables, plan, monkeypatch, declare, scans):
+    plans, frames = [], type(tables.order_lines)
+    cut = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan(rows)) or cut(rows))
+    plans.append(plan(declare(spark, tables)))
+    found = re.findall(r"FileScan.*order_lines.*", "".join(plans))
+    assert sum("GreaterThanOrEqual(ship_dt,2020-03-01" not in scan for scan in found) == scans
