@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from patronmart import ShopTables
 from patronmart.ingest.export import ACCEPTED, QUARANTINE, load_order_export
+from patronmart.ingest.headers import REVIEW, order_headers
 from patronmart.ingest.upsert import (
     MAIN_COLUMNS,
     merge_updates,
@@ -56,3 +57,25 @@ def test_the_lines_are_stored_whole_without_their_surplus_copies(spark, shop, tm
     kept = SnapshotTable(spark, f"{tmp_path}/unique_order_lines").read()
     assert kept.columns == SCHEMAS["order_lines"].names
     assert sorted(row.id for row in kept.collect()) == [2, 5, 6]
+
+
+def test_orders_are_judged_by_their_lines_and_doubtful_ones_set_aside(spark, shop, tmp_path):
+    second_lines = {
+        "ok": {"amt": "0.99", "cancel_dt": day(0)},
+        "unbalanced": {"amt": -1},
+        "incomplete": {"amt": None},
+        "conflicting": {"amt": None, "total": 7, "updated_at": None},
+    }
+    usual = {"subtotal": 100, "amt": 100, "updated_at": day(0)}
+    lines = [
+        line(day(0), order_id=name, **usual | fields)
+        for name, second in second_lines.items()
+        for fields in ({}, second)
+    ]
+    folder = shop(order_lines=[*lines, line(day(0), order_id=None)])
+    orders = order_headers(spark, folder, str(tmp_path))
+    assert sorted(orders.select("order_id", "finding", "total", "live_lines").collect()) == [
+        (name, name, None, 1 if name == "ok" else 2) for name in sorted(second_lines)
+    ]
+    review = SnapshotTable(spark, f"{tmp_path}/{REVIEW}").read()
+    assert sorted(row.id for row in review.collect()) == [row["id"] for row in lines[2:]]
