@@ -74,7 +74,8 @@ def skincare_lapse_model(
     """Predict which active skincare customers will get no skincare shipment for 120 days.
 
     Customers are scored as they stood 120 days before `as_of`, the latest cut-off whose outcome is
-    known. The model learns from earlier cut-offs, whose outcomes were all known by that day.
+    known. The model learns from all customers at the `learning_periods` cut-offs before that one,
+    120 days apart, whose outcomes were all known by then. Older cut-offs are not learned from.
     """
     as_of = as_of or today()
     tables = open_tables(spark, source)

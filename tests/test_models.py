@@ -179,3 +179,21 @@ def test_probabilities_do_not_depend_on_later_rows(spark, sample, job, table, co
     informed = probabilities(frames)
     blind = probabilities(frames | {table: frames[table].where(F.col(column) < unseen_from)})
     assert blind and blind == pytest.approx({key: informed[key] for key in blind}, abs=1e-6)
+
+
+def test_forecasts_do_not_depend_on_lines_after_a_customers_early_days(spark, sample):
+    tables = ShopTables.from_folder(spark, sample)
+    informed = ltv_forecast(spark, tables)
+    scored = informed.select("customer", "first_order_date")
+    lines = tables.order_lines.join(scored, "customer", "left")
+    early = lines.where(F.zeroifnull(F.datediff("order_dt", "first_order_date")) <= 90)
+    blind = ltv_forecast(spark, tables.replacing(order_lines=early))
+    forecasts = [dict(rows.select("customer", "forecast").collect()) for rows in (informed, blind)]
+    assert forecasts[0] and forecasts[1] == pytest.approx(forecasts[0])
+
+
+def test_recommendations_do_not_depend_on_the_held_out_months(spark, sample):
+    tables = ShopTables.from_folder(spark, sample)
+    past = tables.order_lines.where(F.col("order_dt") < date(2019, 10, 1))
+    blind = goods_recommendations(spark, tables.replacing(order_lines=past))
+    assert_same_rows(blind.collect(), goods_recommendations(spark, tables).collect())
