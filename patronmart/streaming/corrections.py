@@ -94,7 +94,7 @@ class OrderCorrections(StreamJob):
 def _contributions(versions: DataFrame) -> DataFrame:
     """Line versions cut down to what each `adds`, which is null for a line that does not count."""
     counts = is_live() & F.isnotnull("order_dt") & F.isnotnull("customer")
-    adds = F.when(counts, F.struct("customer", "order_date", "value"))
+    adds = F.when(counts, F.struct("customer", "order_date", "value")).cast(_CONTRIBUTION)
     return priced_lines(versions).select("id", "updated_at", "update_seq", adds.alias("adds"))
 
 
