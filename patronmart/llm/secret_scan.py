@@ -1,9 +1,9 @@
 """Find and redact credentials, in plain text and under any nesting of encodings.
 
-A span is (kind, start, end, encoded), in code points of the original text with the end exclusive.
-It covers the secret itself: of an assignment, only the value. `encoded` marks the spans that only
-decoding reveals. What expands beyond the decoding budget is not passed as clean, but reported with
-the kind `opaque`.
+A span has a `kind`, and a `start` and exclusive `end` in code points of the original text. It covers
+a whole match, whose secret part begins at `secret_start`: in an assignment, that is the value.
+`encoded` marks the spans that only decoding reveals. What expands beyond the decoding budget is not
+passed as clean, but reported with the kind `opaque`.
 """
 
 import re
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from patronmart.llm.documents import boxed, unboxed, whole_text
 from patronmart.llm.layers import unwrap
@@ -34,23 +35,22 @@ PLACEHOLDER = "[REDACTED]"
 # A text may decode to this many characters, and so many more for each of its own.
 BUDGET, BUDGET_PER_CHARACTER = 1 << 24, 16
 
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encoded": pa.bool_()}
-)
+_PLACES = dict.fromkeys(("start", "end", "secret_start"), pa.int32())
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACES, "encoded": pa.bool_()}))
 
 
 def find_secrets(docs: DataFrame, budget: int = BUDGET) -> DataFrame:
     """Per row: `doc_id` and its `spans` by start and kind. A null or empty text has none."""
 
-    @F.arrow_udf("array<struct<kind string, start int, end int, encoded boolean>>")
+    @F.arrow_udf(from_arrow_type(_SPANS))
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(text.as_py(), budget) for text in texts], pa.list_(_SPAN))
+        return pa.array([_spans(text.as_py(), budget) for text in texts], _SPANS)
 
     return docs.select("doc_id", spans(_readable_text()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """All of `docs`, with a placeholder for each stretch of spans. Clean rows stay as they are."""
+    """All of `docs`, with a placeholder for each secret. Clean rows stay as they are."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
@@ -63,28 +63,28 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _matches(text: str) -> Iterator[tuple[str, int, int, int]]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[1]) >= shortest:
-                yield kind, *match.span(1)
+                yield kind, *match.span(), match.start(1)
 
 
-def _spans(text: str, budget: int) -> list[tuple[str, int, int, bool]]:
-    encoded = {}
+def _spans(text: str, budget: int) -> list[tuple[str, int, int, int, bool]]:
+    found = {}
     for layer, unwrapped in unwrap(text, budget + BUDGET_PER_CHARACTER * len(text)):
-        for kind, *span in _matches(layer.text):
-            found = (kind, *layer.origin(*span))
-            encoded[found] = encoded.get(found, True) and layer.parent is not None
-        if not unwrapped:
-            encoded["opaque", *layer.origin(0, len(layer.text))] = True
-    ordered = sorted(encoded, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-    return [(*span, encoded[span]) for span in ordered]
+        opaque = [] if unwrapped else [("opaque", 0, len(layer.text), 0)]
+        for kind, start, end, secret_start in (*_matches(layer.text), *opaque):
+            span, encoded = (kind, *layer.origin(start, end)), layer.parent is not None
+            if not encoded or span not in found:
+                found[span] = layer.origin(secret_start, end)[0], encoded
+    ordered = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    return [(*span, *found[span]) for span in ordered]
 
 
 def _redacted(text: str, budget: int) -> str | None:
     parts, done = [], 0
-    for _, start, end, _ in _spans(text, budget):
+    for start, end in sorted((start, end) for _, _, end, start, _ in _spans(text, budget)):
         if start > done or not parts:
             parts += text[done:start], PLACEHOLDER
         done = max(done, end)

@@ -40,7 +40,7 @@ def plain_spans(text: str) -> list[tuple]:
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     rules += [("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -86,14 +86,14 @@ def test_every_nesting_is_unwrapped_and_maps_back_into_its_blob(scan):
             content = WRAPPERS[name](content)
         blobs.append(content.decode())
     for names, blob, spans in zip(nestings, blobs, scan([f"sée: {blob} !" for blob in blobs])):
-        assert ("assign", True) in {(kind, encoded) for kind, _, _, encoded in spans}, names
-        assert all(5 <= start < end <= 5 + len(blob) for _, start, end, _ in spans), names
+        assert ("assign", True) in {(kind, encoded) for kind, *_, encoded in spans}, names
+        assert all(5 <= start < end <= 5 + len(blob) for _, start, end, *_ in spans), names
 
 
 def test_escapes_map_back_to_the_very_characters(scan):
     hidden = ["n0t%2Dreal", "n0t%252Dreal", "n0t\\u002dreal", "ｎ０ｔ-real", "n0t\u200b-real"]
     texts = [f"first line\n%C3%A9 secret%3D{value}&next" for value in hidden]
-    found = [text[start:end] for text, [(_, start, end, _)] in zip(texts, scan(texts))]
+    found = [text[start:end] for text, [(_, _, end, start, _)] in zip(texts, scan(texts))]
     assert found == hidden
 
 
@@ -106,8 +106,8 @@ def test_base64_is_found_behind_a_path_and_in_wide_characters(scan):
 
 def test_a_bomb_is_reported_instead_of_passed(scan):
     bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * 3_000_000 + KEY.encode()))).decode()
-    assert scan([bomb], budget=100_000) == [[("opaque", 0, len(bomb), True)]]
-    assert scan([bomb]) == [[("access", 0, len(bomb), True)]]
+    assert scan([bomb], budget=100_000) == [[("opaque", 0, len(bomb), 0, True)]]
+    assert scan([bomb]) == [[("access", 0, len(bomb), 0, True)]]
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_worklist(monkeypatch):
