@@ -46,6 +46,9 @@ def occurrences(symbols: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray,
         return counts
 
     firsts = count_suffixes(np.less, patterns)
-    highest = np.where(patterns > 0, patterns, np.uint32(0xFFFFFFFF))
-    sizes = count_suffixes(np.less_equal, highest) - firsts
-    return suffixes[ranges(firsts, sizes)], np.repeat(np.arange(len(patterns)), sizes)
+    # Most patterns do not occur at all, and need no search for the end of their range.
+    following = windows[suffixes[np.minimum(firsts, len(suffixes) - 1)]]
+    rows = np.flatnonzero(((following == patterns) | (patterns == 0)).all(axis=1))
+    highest = np.where(patterns[rows] > 0, patterns[rows], np.uint32(0xFFFFFFFF))
+    sizes = count_suffixes(np.less_equal, highest) - firsts[rows]
+    return suffixes[ranges(firsts[rows], sizes)], np.repeat(rows, sizes)

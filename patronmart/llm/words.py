@@ -14,8 +14,8 @@ from patronmart.llm.arrays import binaries, flat_bytes, portions
 
 # Ids travel as little-endian unsigned 32-bit numbers, laid end to end in a binary.
 ID = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 6 << 20
-_WORD_BYTES_AT_ONCE = 1 << 19
+TEXT_BYTES_AT_ONCE = 3 << 20
+_WORD_BYTES_AT_ONCE = 1 << 18
 
 Tool = TypeVar("Tool")
 
@@ -54,7 +54,7 @@ class WordEncoder:
         memory: int = 48 << 20,
     ):
         self.find_cuts, self.encode_words, self.memory = find_cuts, encode_words, memory
-        self.words = self.ids = pa.array([], pa.large_binary())
+        self.words = self.ids = pa.chunked_array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, laid end to end, and the offsets that delimit each text's."""
@@ -67,13 +67,15 @@ class WordEncoder:
         return ids.view(ID), bounds[np.searchsorted(cuts, offsets)] // ID.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return words
         places = pc.index_in(self.words, value_set=words)
         known, known_ids = places.drop_null().to_numpy(), self.ids.filter(places.is_valid())
         fresh = np.delete(np.arange(len(words)), known)
         lots = portions([pa.record_batch({"word": words.take(fresh)})], "word", _WORD_BYTES_AT_ONCE)
         fresh_ids = [self.encode_words(lot["word"]) for lot in lots]
-        if self.words.nbytes + self.ids.nbytes < self.memory:
-            self.words = pa.concat_arrays([self.words, words.take(fresh)])
-            self.ids = pa.concat_arrays([self.ids, *fresh_ids])
+        if fresh_ids and self.words.nbytes + self.ids.nbytes < self.memory:
+            self.words = pa.chunked_array([*self.words.chunks, words.take(fresh)])
+            self.ids = pa.chunked_array([*self.ids.chunks, pa.concat_arrays(fresh_ids)])
         order = np.argsort(np.concatenate((known, fresh)))
-        return pa.concat_arrays([known_ids, *fresh_ids]).take(order)
+        return pa.concat_arrays([*known_ids.chunks, *fresh_ids]).take(order)
