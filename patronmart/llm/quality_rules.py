@@ -88,11 +88,9 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
     starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + n] for n in range(WINDOW_WORDS)]
-
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *(words[start + n] for n in range(WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, n: Column) -> Column:
@@ -106,12 +104,25 @@ def _repeated_words(words: Column) -> Column:
 
     width = F.lit(WINDOW_WORDS)
     # Hashes only spare the sort where no window repeats. Repeats are decided on the words.
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    hashes = F.slice(_window_hashes(words, WINDOW_WORDS), 1, n_windows)
     count = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     all_differ = F.size(F.array_distinct(hashes)) == n_windows
     return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(count)
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, made from those of the two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def doubled(halves: Column) -> Column:
+        later = F.slice(halves, step + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda one, two: F.shiftleft(one, step).bitwiseXOR(two))
+
+    return let(_window_hashes(words, width - step), doubled)
+
+
 def _point() -> Column:
     """The statistics, transformed to be roughly normal, each in its unit."""
     shares = [F.sqrt(F.col(part) / F.col(whole)) / unit for part, whole, unit in SHARES]
