@@ -21,6 +21,7 @@ from patronmart.operators.joins import lookup
 from patronmart.sinks.scratch import written
 
 _BANDS_PER_DOUBLING = 16
+_BINS_PER_UNIT = 8
 _REWEIGHTED_SHARE = 0.975
 
 
@@ -37,21 +38,8 @@ def fit_mcd(
     The estimate rests on the share `support` of a group whose scatter has the least determinant.
     Steps end when no log-determinant falls by more than `tolerance`.
     """
-    axes = [F.col("point")[n] for n in range(dimensions)]
-    starts = F.array(
-        F.array(*(F.percentile_approx(axis, 0.5, 1000) for axis in axes)),
-        F.array(*(F.avg(axis) for axis in axes)),
-    )
-    identity = [float(row == column) for row, column in _cells(dimensions)]
-    models = (
-        points.groupBy("group")
-        .agg(F.count("*").alias("size"), starts.alias("starts"))
-        .where(F.col("size") >= min_points)
-        .select("group", F.posexplode("starts").alias("start", "centre"))
-        .withColumns({"precision": F.lit(identity), "log_det": F.lit(math.inf)})
-    )
     steps = _Steps(dimensions, support)
-    models = written(models)
+    models = written(_starting_models(points, dimensions, min_points))
     for _ in range(max_steps):
         models = written(steps.concentrated(points, models))
         if models.where(F.col("last_log_det") - F.col("log_det") > tolerance).isEmpty():
@@ -85,6 +73,26 @@ def _chi_squared_share(value: float, degrees: int) -> float:
     return sum(math.exp(n * math.log(half) - half - math.lgamma(n + 1)) for n in powers)
 
 
+def _starting_models(points: DataFrame, dimensions: int, min_points: int) -> DataFrame:
+    """Two spheres per group, around its medians and its means, from a histogram of each axis."""
+    value, count = F.col("value"), F.col("count")
+    on_axis = [F.when(F.col("axis") == n, value) for n in range(dimensions)]
+    size = F.sum(count) / dimensions
+    medians = F.array(*(F.percentile(values, 0.5, count) for values in on_axis))
+    means = F.array(*(F.sum(values * count) / size for values in on_axis))
+    identity = [float(row == column) for row, column in _cells(dimensions)]
+    return (
+        points.select("group", F.posexplode("point").alias("axis", "value"))
+        .groupBy("group", "axis", (F.rint(value * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("value"))
+        .count()
+        .groupBy("group")
+        .agg(size.alias("size"), F.array(medians, means).alias("starts"))
+        .where(F.col("size") >= min_points)
+        .select("group", F.posexplode("starts").alias("start", "centre"))
+        .withColumns({"precision": F.lit(identity), "log_det": F.lit(math.inf)})
+    )
+
+
 def _cells(dimensions: int) -> list[tuple[int, int]]:
     return list(itertools.product(range(dimensions), repeat=2))
 
