@@ -17,7 +17,8 @@ REPORT_DATE = date(2020, 3, 15)
 
 def crosscheck_sql(job: Callable) -> str | None:
     """One statement over views named like the source tables, or None if the job has none."""
-    statement = _file(job.__module__.split(".")[1], job.__name__)
+    package = job.__module__.removeprefix("patronmart.").partition(".")[0]
+    statement = _file(package, job.__name__)
     return with_shared_tables(statement.read_text("utf-8")) if statement.is_file() else None
 
 
