@@ -89,7 +89,7 @@ def fingerprint_links(
     distinct = fingerprints.select(F.col("fingerprint").alias("member")).distinct()
     # Each row is about to become 64, which Spark cannot know when it sizes the partitions.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = _variants(distinct.repartition(tasks, "member"), max_distance)
+    index = _variants(distinct.repartition(tasks, F.xxhash64("member")), max_distance)
     sizes = index.groupBy("group").agg(F.count("*").alias("size"))
     crowded = written(sizes.where(F.col("size") > crowd))
 
