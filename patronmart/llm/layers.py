@@ -145,21 +145,31 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _compressed_streams(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Up to `limit` bytes of each stream, even of one cut short. Finds map to the whole stream."""
+    """Up to `limit` bytes of each stream, as far as it is intact. Finds map to the whole stream."""
     content = layer.text.encode(errors="surrogateescape")
     for start in _STREAM_START.finditer(content):
-        opener = list(_STREAMS.values())[start.lastindex - 1]()
-        try:
-            plain = opener.decompress(memoryview(content)[start.start() :], limit)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            continue
+        opener = list(_STREAMS.values())[start.lastindex - 1]
+        plain, length = _inflated(opener, memoryview(content)[start.start() :], limit)
         if plain:
             limit = max(limit - len(plain), 1)
-            ends = start.start(), len(content) - len(opener.unused_data)
-            span = tuple(len(_as_text(content[:end])) for end in ends)
+            span = tuple(len(_as_text(content[: start.start() + n])) for n in (0, length))
             yield Layer(_as_text(plain), layer, lambda start, end, span=span: span)
 
 
+def _inflated(opener: Callable, stream: memoryview, limit: int) -> tuple[bytes, int]:
+    """What `stream` holds before its end or its first damage, and the bytes that this takes."""
+
+    def read(length: int) -> tuple[bytes, int] | None:
+        reader = opener()
+        try:
+            return reader.decompress(stream[:length], limit), length - len(reader.unused_data)
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            return None
+
+    lengths = range(len(stream))
+    return read(len(stream)) or read(bisect.bisect(lengths, False, key=lambda n: not read(n)) - 1)
+
+
 class _Zstandard:
     """Gives Zstandard the bounded interface of the standard library's decompressors."""
 

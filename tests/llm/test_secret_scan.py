@@ -104,6 +104,12 @@ def test_base64_is_found_behind_a_path_and_in_wide_characters(scan):
     assert [[span[0] for span in spans] for spans in scan(texts)] == [["access"]] * 3
 
 
+def test_a_damaged_stream_is_read_as_far_as_it_is_intact(scan):
+    # The checksum is corrupted on purpose.
+    blob = base64.b64encode(gzip.compress(KEY.encode())[:-8] + b"????????").decode()
+    assert scan([blob]) == [[("access", 0, len(blob), 0, True)]]
+
+
 def test_a_bomb_is_reported_instead_of_passed(scan):
     bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * 3_000_000 + KEY.encode()))).decode()
     assert scan([bomb], budget=100_000) == [[("opaque", 0, len(bomb), 0, True)]]
