@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronmart.clock import today
 from patronmart.plans.lines import live_lines, sold_lines
