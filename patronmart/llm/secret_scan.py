@@ -1,7 +1,7 @@
 """Find and redact credentials, in plain text and under any nesting of encodings.
 
-A span has a `kind`, and a `start` and exclusive `end` in code points of the original text. It covers
-a whole match, whose secret part begins at `secret_start`: in an assignment, that is the value.
+A span has a `kind`, and a `start` and exclusive `end` in code points of the original text. It
+covers a whole match, whose secret part begins at `secret_start`: in an assignment, that is the value.
 `encoded` marks the spans that only decoding reveals. What expands beyond the decoding budget is not
 passed as clean, but reported with the kind `opaque`.
 """
