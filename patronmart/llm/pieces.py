@@ -20,9 +20,10 @@ from sentencepiece import SentencePieceProcessor
 from patronmart.llm.arrays import binaries, flat_bytes, offsets_of, portions
 from patronmart.llm.documents import whole_text
 from patronmart.llm.piece_lattice import SPACE_MARK, PieceLattice
-from patronmart.llm.words import TEXT_BYTES_AT_ONCE, WordEncoder, once_per_worker, vocabulary_file
+from patronmart.llm.words import WordEncoder, once_per_worker, vocabulary_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 20
 # Comes out differently under a normaliser, a unigram model or a model without byte fallback.
 _PROBE = "  Unsurprisingly,  tokenisers ｄｉｆｆｅｒ:\tnaïveté 2024 𝔘\n"
@@ -37,7 +38,7 @@ def encode(docs: DataFrame, model_file: str = DEFAULT_MODEL, verify: bool = Fals
     codec = once_per_worker(docs.sparkSession, _load(vocabulary_file(model_file)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text", TEXT_BYTES_AT_ONCE):
+        for batch in portions(batches, "text", _TEXT_BYTES_AT_ONCE):
             columns = {"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])}
             if verify:
                 columns["round_trip"] = pc.equal(codec().decode(columns["ids"]), batch["text"])

@@ -14,16 +14,11 @@ from tokenizers import Tokenizer
 
 from patronmart.llm.arrays import binaries, flat_bytes, offsets_of, portions, ranges
 from patronmart.llm.documents import whole_text
-from patronmart.llm.words import (
-    ID,
-    TEXT_BYTES_AT_ONCE,
-    WordEncoder,
-    once_per_worker,
-    vocabulary_file,
-)
+from patronmart.llm.words import ID, WordEncoder, once_per_worker, vocabulary_file
 
 # The first UTF-8 bytes of all white space: ASCII up to the space, and the leads of the rest.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -44,7 +39,7 @@ def token_pieces(
     encoder = once_per_worker(docs.sparkSession, functools.partial(_encoder, definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text", TEXT_BYTES_AT_ONCE):
+        for batch in portions(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids, offsets = encoder().encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)

@@ -14,7 +14,6 @@ from patronmart.llm.arrays import binaries, flat_bytes, portions
 
 # Ids travel as little-endian unsigned 32-bit numbers, laid end to end in a binary.
 ID = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 3 << 20
 _WORD_BYTES_AT_ONCE = 1 << 18
 
 Tool = TypeVar("Tool")
