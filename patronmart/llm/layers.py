@@ -7,6 +7,7 @@ import functools
 import html
 import lzma
 import re
+import string
 import unicodedata
 import zlib
 from collections import deque
@@ -32,6 +33,8 @@ _INVISIBLE = "\x00\xad\u200b\u200c\u200d\u2060\ufeff"
 # Either base64 alphabet, in one run or wrapped into long lines. No secret fits a shorter run.
 _SHORTEST_BASE64 = 16
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
+_BASE64_DIGITS = f"{string.ascii_letters}{string.digits}+/-_".encode()
+_DIGITS_AS_ZERO = bytes.maketrans(_BASE64_DIGITS, b"0" * len(_BASE64_DIGITS))
 _PLAIN_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 
 # How compressed streams begin, with what opens them: gzip, zlib, bzip2, xz and Zstandard.
@@ -136,8 +139,11 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
     Whatever is found inside maps to the whole run, since a part of it cannot be cut out cleanly.
     """
-    for run in _BASE64.finditer(layer.text):
-        digits = run[0].translate(_PLAIN_BASE64)
+    # With one byte per code point, a plain search finds the runs much faster than the pattern.
+    folded, done = layer.text.encode("ascii", "replace").translate(_DIGITS_AS_ZERO), 0
+    while (place := folded.find(b"0" * _SHORTEST_BASE64, done)) >= 0:
+        run = _BASE64.match(layer.text, place)
+        digits, done = run[0].translate(_PLAIN_BASE64), run.end()
         for skipped in range(min(4, len(digits) - _SHORTEST_BASE64 + 1)):
             dangling = (len(digits) - skipped) % 4 == 1
             content = binascii.a2b_base64(digits[skipped : len(digits) - dangling] + "==")

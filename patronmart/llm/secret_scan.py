@@ -29,6 +29,13 @@ PATTERNS = {
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }
+# By kind: a folding of ASCII, and every way that a match can begin once it is folded. Looking for
+# these first spares most texts the patterns, which are many times slower.
+_OPENINGS = {
+    "assign": (bytes(range(256)).lower(), (b"passw", b"secret", b"token", b"apikey", b"api_key")),
+    "access": (None, (b"AKIA",)),
+    "hex": (bytes.maketrans(b"0123456789abcdef", b"0" * 16), (b"0" * 24,)),
+}
 KINDS = (*PATTERNS, "opaque")
 PLACEHOLDER = "[REDACTED]"
 
@@ -64,7 +71,12 @@ def _readable_text() -> Column:
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int, int]]:
+    content = text.encode("ascii", "replace")
     for kind, (pattern, shortest) in PATTERNS.items():
+        folding, openings = _OPENINGS[kind]
+        folded = content.translate(folding)
+        if not any(opening in folded for opening in openings):
+            continue
         for match in pattern.finditer(text):
             if len(match[1]) >= shortest:
                 yield kind, *match.span(), match.start(1)
