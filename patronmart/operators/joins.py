@@ -1,10 +1,15 @@
-"""An equi-join for keys that may be hot."""
+"""Equi-joins for keys that may be hot, and for wide rows of which few have a match."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most 2^20 words of 64 bits, and a key sets four bits in one of them.
+_WORD_NUMBER_BITS = 20
+_BITS_PER_KEY = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -34,3 +39,38 @@ def lookup(
     for key, other in renamed.items():
         conditions.append(F.equal_null(key, other) if null_safe else F.col(key) == F.col(other))
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those whose keys may be in `table` and those whose are not.
+
+    Only a Bloom filter of the keys is broadcast, and its size has a bound. It lets about one in
+    twenty strangers through at ten million keys, and more beyond that, but never misses a match.
+    Null is a key like any other. Both inputs must give the same rows whenever they are read.
+    """
+    digest = F.xxhash64(*([keys] if isinstance(keys, str) else keys))
+    word = F.shiftrightunsigned(digest, 64 - _WORD_NUMBER_BITS)
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    singles = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = functools.reduce(lambda some, bit: some.bitwiseOR(bit), singles)
+    bloom = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | list[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """The result of `lookup`, for which only the rows that pass `sift` are ever shuffled.
+
+    A left or anti join reads `rows` a second time for the others.
+    """
+    likely, others = sift(rows, table, keys)
+    joined = lookup(likely, table, keys, how, null_safe)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)

@@ -3,16 +3,19 @@
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import lookup, sparse_lookup
 from patronmart.operators.ranking import first_per_key
+from patronmart.sinks.files import exists
 from patronmart.sinks.versions import Version, VersionedFolder
 
 DELETED = "_deleted"
-_PART = "key_part"
+_RANGES = "_key_ranges"
+# Wanted keys are summed up in so many spans at most before they are held against the files.
+_SPANS = 1024
 # A version holds all rows, or one step's changes, or all changes since the last full version.
 _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 
@@ -22,7 +25,8 @@ class KeyedTable(VersionedFolder):
 
     A step that reads `before` its own number and writes under that number can be run again after
     a stop, because it sees the same input and its rows replace those of the first attempt. Full
-    versions lie in parts of about `rows_per_part` rows, by a hash of the first key.
+    versions lie in files of at most `rows_per_part` rows. Larger ones note each file's range of
+    the first key, which spares the more reading the better the rows were ordered by it.
     """
 
     def __init__(
@@ -41,9 +45,12 @@ class KeyedTable(VersionedFolder):
         self.rows_per_part = rows_per_part
 
     def seed(self, rows: DataFrame) -> None:
-        """Store the starting content as version 0, unless the table already exists."""
+        """Store the starting content as version 0, unless the table already exists.
+
+        The rows are written as they come, neither shuffled nor sorted.
+        """
         if self.current() is None:
-            self._write_full(rows.to(self.schema), 0, rows.count())
+            self._write_full(rows.to(self.schema), 0)
 
     def upsert(self, rows: DataFrame, number: int) -> DataFrame:
         """Insert or replace `rows`, one per key, and return them as they are stored.
@@ -68,7 +75,10 @@ class KeyedTable(VersionedFolder):
         changes = self._read_changes(layers)
         stored, changed = 0 if full is None else full.count(), changes.count()
         if 4 * changed >= stored:
-            self._write_full(self.read(before), layers[0].number, stored + changed)
+            rows, parts = self.read(before), math.ceil((stored + changed) / self.rows_per_part)
+            if parts > 1:
+                rows = rows.repartitionByRange(parts, *self.keys)
+            self._write_full(rows, layers[0].number)
         else:
             newest = first_per_key(changes, self.keys, ["_age"]).drop("_age")
             self._write(newest.write, layers[0].number, _FOLDED)
@@ -78,27 +88,25 @@ class KeyedTable(VersionedFolder):
         """The content, optionally as it was `before` a version or `only` for some key values.
 
         Only the changes are ranked by age. The full version just loses the keys that they hold,
-        and only those of its parts are opened that can hold a wanted key.
+        and only those of its files are opened that can hold a wanted key. Its rows are sifted
+        before any join, so what is shuffled follows the changes and not the table.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return lookup(rows, only.distinct(), only.columns, null_safe=True)
-
         layers = self._layers(before)
         if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        full = wanted(self._read_full(layers.pop(), only)) if _is_full(layers[-1]) else None
+        full = self._read_full(layers.pop(), only) if _is_full(layers[-1]) else None
         if not layers:
             return full
 
-        changes = wanted(self._read_changes(layers))
+        changes = self._read_changes(layers)
+        if only is not None:
+            changes = lookup(changes, only.distinct(), only.columns, null_safe=True)
         newest = first_per_key(changes, self.keys, ["_age"]) if len(layers) > 1 else changes
         rows = newest.where(~F.col(DELETED)).select(self.schema.names)
         if full is None:
             return rows
-        unchanged = lookup(full, changes.select(self.keys), self.keys, "left_anti", null_safe=True)
+        replaced = changes.select(self.keys)
+        unchanged = sparse_lookup(full, replaced, self.keys, "left_anti", null_safe=True)
         return rows.unionByName(unchanged)
 
     def superseded(self) -> list[str]:
@@ -121,26 +129,43 @@ class KeyedTable(VersionedFolder):
                 layers.append(version)
         return layers
 
-    def _part(self, parts: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(parts)).cast("int").alias(_PART)
-
-    def _write_full(self, rows: DataFrame, number: int, size: int) -> None:
-        parts = math.ceil(size / self.rows_per_part)
-        if parts <= 1:
-            self._write(rows.write, number, _FULL)
-            return
-        parted = rows.select("*", self._part(parts)).hint("rebalance", _PART)
-        writer = parted.sortWithinPartitions(_PART, *self.keys).write.partitionBy(_PART)
-        self._write(writer, number, f"{_FULL}{parts}")
+    def _write_full(self, rows: DataFrame, number: int) -> None:
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_part)
+        path = self._write(writer, number, _FULL)
+        stored = self.spark.read.schema(self.schema).parquet(path)
+        if stored.count() > self.rows_per_part:
+            files = stored.groupBy(F.col("_metadata.file_name").alias("file"))
+            # As ORC, so that no tool that gathers the Parquet files takes the ranges for rows.
+            self._key_ranges(files).write.orc(f"{path}/{_RANGES}/files")
+
+    def _key_ranges(self, groups: GroupedData) -> DataFrame:
+        """The first key's `low` and `high`, in structs, where null compares as the least value."""
+        ends = groups.agg(
+            F.min(self.keys[0]).alias("low"),
+            F.max(self.keys[0]).alias("high"),
+            F.bool_and(F.isnotnull(self.keys[0])).alias("filled"),
+        )
+        low, high = F.when(F.col("filled"), F.col("low")), F.col("high")
+        bounds = {"low": F.struct(low.alias("key")), "high": F.struct(high.alias("key"))}
+        return ends.withColumns(bounds).drop("filled")
 
     def _read_full(self, version: Version, only: DataFrame | None = None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_PART, IntegerType())])
-        rows = self.spark.read.schema(schema).parquet(version.path)
-        parts = int(version.label.removeprefix(_FULL) or 1)
-        if parts > 1 and only is not None and self.keys[0] in only.columns:
-            touched = only.select(self._part(parts)).distinct().collect()
-            rows = rows.where(F.col(_PART).isin([row[_PART] for row in touched]))
-        return rows.drop(_PART)
+        paths = [version.path] if only is None else self._files_for(version, only)
+        rows = self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+        if only is None:
+            return rows
+        return sparse_lookup(rows, only.distinct(), only.columns, null_safe=True)
+
+    def _files_for(self, version: Version, only: DataFrame) -> list[str]:
+        """The files that can hold a wanted key, or the whole folder if no ranges tell."""
+        noted, key = f"{version.path}/{_RANGES}/files", self.keys[0]
+        if key not in only.columns or not exists(self.spark, f"{noted}/_SUCCESS"):
+            return [version.path]
+        files = self.spark.read.orc(noted)
+        spans = self._key_ranges(only.groupBy(F.pmod(F.xxhash64(key), F.lit(_SPANS))))
+        overlap = (files.low <= spans.high) & (spans.low <= files.high)
+        found = files.join(F.broadcast(spans), overlap, "left_semi").select("file").collect()
+        return [f"{version.path}/{row.file}" for row in found]
 
     def _read_changes(self, layers: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(self._change_schema)

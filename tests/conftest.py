@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -59,6 +60,27 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def shuffled_bytes(spark, as_if_large):
+    """Run a job as for big tables, and give the size of the shuffle files that it leaves."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with contextlib.suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def measure(job) -> int:
+        earlier = sizes()
+        job()
+        return sum(size for path, size in sizes().items() if path not in earlier)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

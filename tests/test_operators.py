@@ -9,10 +9,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from patronmart.operators import components, itemsets
+from patronmart.operators import components, itemsets, joins
 from patronmart.operators.components import connected_components
 from patronmart.operators.intervals import calendar, daily_levels, merge_intervals
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import lookup, sparse_lookup
 from patronmart.operators.ranking import median_of, value_positions, weight_before
 from tests.comparison import assert_same_rows
 from tests.shops import day
@@ -28,6 +28,16 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(lookup(rows, table, "key", how, scatter_by=["x"]).collect(), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_sparse_lookup_is_exact_even_if_its_filter_is_crowded(spark, monkeypatch, how, null_safe):
+    monkeypatch.setattr(joins, "_WORD_NUMBER_BITS", 1)
+    rows = spark.range(400).selectExpr("nullif(id % 200, 0) AS key", "id AS x")
+    table = spark.range(80).selectExpr("nullif(id % 60 * 5, 0) AS key", "id AS y")
+    expected = lookup(rows, table, "key", how, null_safe).collect()
+    assert_same_rows(sparse_lookup(rows, table, "key", how, null_safe).collect(), expected)
+
+
 def test_rows_without_a_key_are_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))

@@ -122,6 +122,26 @@ def test_a_null_key_is_a_key_like_any_other(spark, tmp_path):
     assert table.read().collect() == table.read(only=nameless).collect() == [(None, "new")]
 
 
+def test_key_ranges_lose_no_null_or_unordered_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note string", 1, rows_per_part=4)
+    keys = spark.range(21, numPartitions=1).selectExpr("nullif(id * 8 % 21, 13) AS id")
+    table.seed(noted(keys, "old"))
+    assert table.read(only=spark.range(50, 60)).isEmpty()
+    wanted = keys.where("id IS NULL OR id = 7")
+    assert dict(table.read(only=wanted).collect()) == {None: "old", 7: "old"}
+    table.upsert(noted(spark.range(10), "new"), 1)
+    table.compact()
+    assert dict(table.read(only=wanted).collect()) == {None: "old", 7: "new"}
+
+
+def test_a_version_that_was_stored_in_hashed_parts_stays_readable(spark, tmp_path):
+    rows = noted(spark.range(4), "old").withColumn("key_part", F.col("id") % 2)
+    rows.write.parquet(f"{tmp_path}/v00000000-1-full2", partitionBy="key_part")
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note string")
+    assert ids(table.read()) == [0, 1, 2, 3]
+    assert table.read(only=spark.range(1)).collect() == [(0, "old")]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert ids(checkpoint(spark.range(2))) == [0, 1]
