@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmart.functions.orders import line_version
+from patronmart.operators.joins import sparse_lookup
 from patronmart.operators.ranking import first_per_key
 from patronmart.sinks.keyed import DELETED, KeyedTable
 from patronmart.sinks.scratch import scratch_folder, written
@@ -77,8 +78,7 @@ def merge_source(lines: KeyedTable, order_lines: DataFrame) -> DataFrame:
     loads = F.col("action") == "load"
     others = lines.read(only=actions.where(~loads).select("id")).join(actions, "id")
     changes = written(
-        _kept(order_lines)
-        .join(actions.where(loads), "id")
+        sparse_lookup(_kept(order_lines), actions.where(loads), "id")
         .unionByName(others.withColumn("outcome", F.lit("updated")))
         .withColumn(DELETED, F.col("action") == "remove")
     )

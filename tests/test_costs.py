@@ -4,8 +4,11 @@ import functools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from patronmart import ShopTables
 from patronmart.ingest import upsert
+from patronmart.marts import refresh
 from patronmart.sinks.keyed import KeyedTable
 from tests.shops import day, line
 
@@ -30,6 +33,17 @@ def wide() -> dict[str, list[dict]]:
     }
 
 
+@pytest.fixture
+def big(spark, shop):
+    """Open the given rows as a shop whose product master is broadcast, as it does not grow."""
+
+    def opened(**rows: list[dict]) -> ShopTables:
+        tables = ShopTables.from_folder(spark, shop(**rows))
+        return tables.replacing(goods_work=F.broadcast(tables.goods_work))
+
+    return opened
+
+
 @pytest.fixture
 def many_parts(monkeypatch):
     """The stored lines take several parts, as those of a large shop do."""
@@ -40,3 +54,10 @@ def test_a_merge_shuffles_only_the_lines_that_change(spark, shop, wide, many_par
     wide["order_lines"] = [row | {"status": row["regular"]} for row in wide["order_lines"]]
     folder = shop(**wide)
     assert shuffled_bytes(lambda: upsert.order_lines_upsert(spark, folder).collect()) < A_TENTH
+
+
+def test_a_refresh_shuffles_only_the_lines_that_change(spark, big, wide, tmp_path, shuffled_bytes):
+    rebuild = functools.partial(refresh.refresh, spark, target=str(tmp_path))
+    rebuild(big(**wide))
+    wide["order_lines"].append(line(day(0), customer="C1"))
+    assert shuffled_bytes(lambda: rebuild(big(**wide))) < A_TENTH
