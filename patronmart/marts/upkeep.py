@@ -20,7 +20,7 @@ from patronmart.marts.order_mart import (
 )
 from patronmart.marts.refresh import refresh
 from patronmart.marts.stored import build_label, stored_date, stored_mart
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import sift, sparse_lookup
 from patronmart.sinks.scratch import scratch_folder, written
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.schemas import REQUIRED
@@ -55,9 +55,13 @@ def patched_order_mart(
 
     owners = F.explode(F.array("customer", "previous_customer")).alias("customer")
     customers = [rows.select(owners) for rows in changes]
-    touched = functools.reduce(DataFrame.union, customers).distinct()
-    theirs = written(lookup(lines.read().select(REQUIRED["order_lines"]), touched, "customer"))
-    rebuilt = build_order_mart(tables.replacing(order_lines=theirs), as_of)
+    touched = written(functools.reduce(DataFrame.union, customers).distinct())
+    # Sifting moves no lines. The few strangers that it lets through are not in the cut master.
+    theirs, _ = sift(lines.read().select(REQUIRED["order_lines"]), touched, "customer")
+    master = sparse_lookup(tables.customers, touched, "customer", "left_semi")
+    rebuilt = build_order_mart(
+        tables.replacing(order_lines=written(theirs), customers=master), as_of
+    )
     others = mart.read().join(touched, "customer", "left_anti")
     patched = mart.publish(rebuilt.unionByName(others), build_label(as_of, lines))
     lines.compact()

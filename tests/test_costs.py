@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronmart import ShopTables
 from patronmart.ingest import upsert
-from patronmart.marts import refresh
+from patronmart.marts import refresh, upkeep
 from patronmart.sinks.keyed import KeyedTable
 from tests.shops import day, line
 
@@ -61,3 +61,7 @@ def test_a_refresh_shuffles_only_the_lines_that_change(spark, big, wide, tmp_pat
     rebuild(big(**wide))
     wide["order_lines"].append(line(day(0), customer="C1"))
     assert shuffled_bytes(lambda: rebuild(big(**wide))) < A_TENTH
+
+
+def test_a_day_of_publishes_shuffles_no_whole_lines(spark, big, wide, many_parts, shuffled_bytes):
+    assert shuffled_bytes(lambda: upkeep.marts_by_name(spark, big(**wide))) < A_TENTH
