@@ -65,3 +65,7 @@ def test_a_refresh_shuffles_only_the_lines_that_change(spark, big, wide, tmp_pat
 
 def test_a_day_of_publishes_shuffles_no_whole_lines(spark, big, wide, many_parts, shuffled_bytes):
     assert shuffled_bytes(lambda: upkeep.marts_by_name(spark, big(**wide))) < A_TENTH
+
+
+def test_a_first_report_shuffles_no_whole_lines(spark, big, wide, many_parts, shuffled_bytes):
+    assert shuffled_bytes(lambda: refresh.mart_segment_report(spark, big(**wide))) < A_TENTH
