@@ -62,7 +62,7 @@ def patched_order_mart(
     rebuilt = build_order_mart(
         tables.replacing(order_lines=written(theirs), customers=master), as_of
     )
-    others = mart.read().join(touched, "customer", "left_anti")
+    others = sparse_lookup(mart.read(), touched, "customer", "left_anti")
     patched = mart.publish(rebuilt.unionByName(others), build_label(as_of, lines))
     lines.compact()
     return patched

@@ -69,3 +69,12 @@ def test_a_day_of_publishes_shuffles_no_whole_lines(spark, big, wide, many_parts
 
 def test_a_first_report_shuffles_no_whole_lines(spark, big, wide, many_parts, shuffled_bytes):
     assert shuffled_bytes(lambda: refresh.mart_segment_report(spark, big(**wide))) < A_TENTH
+
+
+def test_a_patch_does_not_shuffle_the_rows_that_stay(spark, shop, wide, tmp_path, shuffled_bytes):
+    wide["customers"] = wide["customers"][:200]
+    name = noise(0, 40_000)
+    folder = shop(**wide, goods_work=[{"goods": "G", "product_name": name}])
+    refresh.refresh(spark, folder, str(tmp_path))
+    patch = functools.partial(upkeep.patched_order_mart, spark, folder, target=str(tmp_path))
+    assert shuffled_bytes(patch) < 50 * len(name)
