@@ -1,16 +1,22 @@
 """A history of the purchase mart at past month ends, each as it would have been built then."""
 
 import functools
+import itertools
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronmart import rules
 from patronmart.clock import today
-from patronmart.functions.dates import last_month_ends
-from patronmart.marts.order_mart import build_order_mart
-from patronmart.sinks.scratch import scratch_folder
+from patronmart.functions.dates import days_since, last_month_ends, month_of
+from patronmart.functions.orders import is_active
+from patronmart.marts.current_sales import MONTH_TOTALS, SALE_COLUMNS, YEAR_TOTAL, current_period
+from patronmart.marts.order_counts import folded_orders
+from patronmart.marts.order_mart import FoldedLines, build_order_mart, fold_lines, run_date_columns
+from patronmart.operators.joins import sift, sparse_lookup
+from patronmart.sinks.scratch import scratch_folder, written
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import ShopTables, Source, open_tables
 
@@ -23,6 +29,9 @@ MAIN_COLUMNS = (
     "regular_times"
 ).split()
 
+# The months in which a line was loaded, ordered, and cancelled or returned.
+_EVENT_MONTHS = ("load_month", "order_month", "undo_month")
+
 
 def as_they_stood(tables: ShopTables, day: date) -> ShopTables:
     """The tables without the lines, contract records, cancellations and returns after `day`.
@@ -57,12 +66,117 @@ def order_mart_backfill(
     """
     target, tables = target or scratch_folder(spark), open_tables(spark, source)
     ends = last_month_ends(as_of or today(), months)
+    history = {day: SnapshotTable(spark, f"{target}/{HISTORY}/{day}", grace=0) for day in ends}
+    missing = {day: table for day, table in history.items() if rebuild or not table.current()}
+    if len(missing) > 1:
+        _fill_together(missing, tables, dates_at_once)
+    else:
+        for day, table in missing.items():
+            table.publish(build_order_mart(as_they_stood(tables, day), day), str(day))
+    marts = [table.read() for table in history.values()]
+    return functools.reduce(DataFrame.union, marts).select(MAIN_COLUMNS)
+
+
+def _fill_together(history: dict[date, SnapshotTable], tables: ShopTables, at_once: int) -> None:
+    """Fold the lines once, build the first date in full, and of later ones only what has news.
+
+    The other customers' rows are carried forward. They never come from a date that an earlier run
+    stored, as its tables may have differed, so every date equals a full build.
+    """
+    first, *later = days = list(history)
+
+    def changed(day: date) -> DataFrame:
+        return news.where(F.col("date") == day).select("customer")
+
+    def built(day: date) -> DataFrame:
+        then = as_they_stood(tables, day)
+        if day == first:
+            return build_order_mart(then, day, _standing_on(folded, day))
+        # The few strangers that sifting lets through are not in the cut master.
+        theirs = FoldedLines(*(sift(rows, changed(day), "customer")[0] for rows in folded))
+        master = sparse_lookup(then.customers, changed(day), "customer", "left_semi")
+        then = then.replacing(customers=master)
+        return written(build_order_mart(then, day, _standing_on(theirs, day)))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        declared = _folded_by_months(tables, first, days[-1])
+        folded = FoldedLines(*pool.map(written, declared, (None, None, "ship_month")))
+        news = written(_customers_with_news(folded.shipments, days), partition_by="date")
+        builds = pool.map(built, days)
+        mart = history[first].publish(next(builds), str(first))
+        for day, rebuilt in zip(later, builds):
+            quiet = sparse_lookup(mart, changed(day), "customer", "left_anti")
+            mart = history[day].publish(rebuilt.unionByName(_carried_to(quiet, day)), str(day))
+
+
+def _folded_by_months(tables: ShopTables, first: date, last: date) -> FoldedLines:
+    """All lines, undone ones too, folded so that any month end of the range can pick its own."""
+    undoings = ("cancel_dt", "return_dt")
+    months = {
+        "load_month": month_of(F.col("created_at").cast("date")),
+        "undo_month": month_of(F.least(*undoings).cast("date")),
+    }
+    revived = dict.fromkeys(undoings, F.lit(None).cast("timestamp_ntz"))
+    lines = tables.order_lines.withColumns(months).withColumns(revived)
+    folded = fold_lines(lines, tables.goods_work, last, *_EVENT_MONTHS)
+    ever_current = F.col("ship_date").between(current_period(first)[0], current_period(last)[1])
+    ship_month = month_of("ship_date").alias("ship_month")
+    sales = folded.sales.where(ever_current).select(*SALE_COLUMNS, *_EVENT_MONTHS, ship_month)
+    return folded._replace(sales=sales)
+
 
-    def filled(day: date) -> DataFrame:
-        table = SnapshotTable(spark, f"{target}/{HISTORY}/{day}", grace=0)
-        if table.current() and not rebuild:
-            return table.read()
-        return table.publish(build_order_mart(as_they_stood(tables, day), day), str(day))
+def _standing_on(folded: FoldedLines, day: date) -> FoldedLines:
+    """What `as_they_stood` leaves live at the month end `day`, out of lines folded by months."""
+    loaded, ordered, undone = (F.col(month) <= day for month in _EVENT_MONTHS)
+    stands = F.coalesce(loaded, F.lit(True)) & ~F.coalesce(undone, F.lit(False))
+    return FoldedLines(
+        folded.shipments.where(stands).withColumn("counts", F.col("counts") & ordered),
+        folded_orders(folded.orders.where(stands & ordered)),
+        folded.sales.where(stands & ordered & F.col("ship_month").between(*current_period(day))),
+    )
+
+
+def _customers_with_news(shipments: DataFrame, days: list[date]) -> DataFrame:
+    """For each `date` but the first, every `customer` whose row cannot just be carried forward.
+
+    Since the date before, one of their lines was loaded, ordered or undone, or has left the
+    one-year lists. Or it counts in the date's current sales.
+    """
+
+    def step(before: date, day: date) -> Column:
+        names = ("since", "date", "ships_from", "ships_until")
+        dates = (before + timedelta(days=1), day, *current_period(day))
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, dates)))
 
-    with ThreadPoolExecutor(dates_at_once) as pool:
-        return functools.reduce(DataFrame.union, pool.map(filled, ends)).select(MAIN_COLUMNS)
+    def is_new(event: Column) -> Column:
+        return event.between(F.col("since"), F.col("date"))
+
+    loaded, ordered, undone = (is_new(F.col(month)) for month in _EVENT_MONTHS)
+    aged = is_new(F.date_add("order_date", rules.YEAR_DAYS + 1))
+    ships = F.col("ship_date").between(F.col("ships_from"), F.col("ships_until"))
+    is_current = ships & (F.col("order_date") <= F.col("date"))
+    steps = F.array(*itertools.starmap(step, itertools.pairwise(days)))
+    return (
+        shipments.select("*", F.inline(steps))
+        .where(loaded | ordered | undone | aged | is_current)
+        .select("customer", "date")
+        .distinct()
+    )
+
+
+def _carried_to(mart: DataFrame, day: date) -> DataFrame:
+    """Mart rows as they read on a later `day`, for customers without news or current sales."""
+    last = {
+        kind: F.date_sub("date", F.col(f"days_from_last_{kind}"))
+        for kind in ("skincare", "make", "purchase")
+    }
+    return mart.withColumns(
+        {
+            **run_date_columns(day),
+            **{f"days_from_last_{kind}": days_since(last[kind], day) for kind in last},
+            "skincare_active": is_active(last["skincare"], day, rules.SKINCARE_ACTIVE_DAYS),
+            "make_active": is_active(last["make"], day, rules.MAKEUP_ACTIVE_DAYS),
+            **dict.fromkeys((*MONTH_TOTALS, YEAR_TOTAL), F.lit(None).cast("double")),
+            "order_count_in_a_month": F.lit(0).cast("long"),
+        }
+    )

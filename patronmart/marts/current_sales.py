@@ -34,6 +34,11 @@ MONTH_TOTALS = (
 )
 YEAR_TOTAL = "total_in_a_year"
 
+# What `current_sales` reads of a line.
+SALE_COLUMNS = (
+    "id customer order_id regular_sales ship_dt ship_date net_price qty goods_type"
+).split()
+
 
 def sales_kind_tests() -> dict[str, Column]:
     return {kind: contains_any(F.col("goods_type"), words) for kind, words in SALES_KINDS.items()}
@@ -43,6 +48,11 @@ def _year_end(as_of: date) -> date:
     return as_of + timedelta(days=rules.YEAR_DAYS)
 
 
+def current_period(as_of: date) -> tuple[date, date]:
+    """The first and last ship date that counts in the month's or the coming year's sales."""
+    return month_start(as_of), _year_end(as_of)
+
+
 def _forward_year_total(as_of: date) -> Column:
     ships_ahead = F.col("ship_date").between(as_of, _year_end(as_of))
     return F.sum(F.when(ships_ahead, value_in_sen())).alias(YEAR_TOTAL)
@@ -53,7 +63,7 @@ def current_sales(lines: DataFrame, regulars: DataFrame, as_of: date) -> DataFra
 
     Customers with no shipment in either period have no row.
     """
-    current = lines.where(F.col("ship_date").between(month_start(as_of), _year_end(as_of)))
+    current = lines.where(F.col("ship_date").between(*current_period(as_of)))
     this_month = F.col("ship_date") <= month_end(as_of)
     kinds = sales_kind_tests()
     tests = [F.lit(True), *kinds.values(), kinds["regular"] & is_first_delivery()]

@@ -89,12 +89,18 @@ def shipments(tables: ShopTables, as_of: date) -> DataFrame:
 
     Each row has its `basket` and carries its customer's lifetime values, in sen.
     """
+    return numbered_shipments(folded_shipments(marked_lines(tables, as_of)))
+
+
+def folded_shipments(marked: DataFrame, *apart: str) -> DataFrame:
+    """One row per shipment of marked lines, and per value of the columns to be kept `apart`."""
     marks = [F.max(mark).alias(name) for name, mark in (_kind_marks() | _trial_marks()).items()]
-    folded = (
-        marked_lines(tables, as_of)
-        .groupBy("customer", "order_date", "counts", "ship_date")
-        .agg(F.sum(value_in_sen()).alias("sen"), basket(), *marks)
-    )
+    groups = marked.groupBy("customer", "order_date", "counts", "ship_date", *apart)
+    return groups.agg(F.sum(value_in_sen()).alias("sen"), basket(), *marks)
+
+
+def numbered_shipments(folded: DataFrame) -> DataFrame:
+    """The folded shipments that count, numbered. A shipment may come in several rows."""
     whole = Window.partitionBy("customer")
     values = {name: value.over(whole) for name, value in _lifetime_values().items()}
     return numbered_days(folded).where("counts").withColumns(values)

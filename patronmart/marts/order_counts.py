@@ -38,15 +38,24 @@ def order_counts(lines: DataFrame) -> DataFrame:
     would copy each line nine times, and sets of order numbers would grow without bound for a
     shared account.
     """
-    tests = order_tests()
-    bits = sum(F.when(test, 1 << n).otherwise(0) for n, test in enumerate(tests.values()))
-    passed = F.when(F.isnotnull("order_id"), bits).otherwise(0)
-    return (
-        lines.groupBy("customer", "order_id")
-        .agg(F.bit_or(passed).alias("passed"))
-        .groupBy("customer")
-        .agg(*[F.sum(F.bit_get("passed", F.lit(n))).alias(name) for n, name in enumerate(tests)])
-    )
+    return counted_orders(folded_orders(tested_lines(lines)))
+
+
+def tested_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a bit in `passed` for each test. Those without an order number pass none."""
+    bits = sum(F.when(test, 1 << n).otherwise(0) for n, test in enumerate(order_tests().values()))
+    return lines.withColumn("passed", F.when(F.isnotnull("order_id"), bits).otherwise(0))
+
+
+def folded_orders(tested: DataFrame, *apart: str) -> DataFrame:
+    """What each order has `passed`, per value of the columns to be kept `apart`."""
+    return tested.groupBy("customer", "order_id", *apart).agg(F.bit_or("passed").alias("passed"))
+
+
+def counted_orders(orders: DataFrame) -> DataFrame:
+    """The counts of each customer, from one row per order."""
+    bits = {name: F.bit_get("passed", F.lit(n)) for n, name in enumerate(order_tests())}
+    return orders.groupBy("customer").agg(*[F.sum(bit).alias(name) for name, bit in bits.items()])
 
 
 def distinct_order_counts(

@@ -1,6 +1,7 @@
 """The purchase mart: one row of 66 figures for every known customer who has bought something."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,16 @@ from patronmart.marts.current_sales import MONTH_TOTALS, YEAR_TOTAL, with_curren
 from patronmart.marts.history import (
     LTV_SPANS,
     NTH_SHIP_DATES,
+    folded_shipments,
     history_figures,
     mart_rows,
-    shipments,
+    numbered_shipments,
 )
 from patronmart.marts.lists import SCOPES, goods_lists, scoped_goods
-from patronmart.marts.order_counts import order_counts
+from patronmart.marts.order_counts import counted_orders, folded_orders, tested_lines
 from patronmart.marts.stored import build_label, stored_date, stored_mart
-from patronmart.plans.lines import goods_lines
+from patronmart.plans.days import mark_lines
+from patronmart.plans.lines import customer_lines, with_goods
 from patronmart.rules import TRIAL_SETS
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -62,18 +65,37 @@ def run_date_columns(as_of: date) -> dict[str, Column]:
     }
 
 
-def build_order_mart(tables: ShopTables, as_of: date) -> DataFrame:
-    """Declare the purchase mart.
+class FoldedLines(NamedTuple):
+    """The order lines in the three shapes from which the purchase mart is made."""
+
+    shipments: DataFrame
+    orders: DataFrame
+    sales: DataFrame
+
+
+def fold_lines(
+    order_lines: DataFrame, goods_work: DataFrame, as_of: date, *apart: str
+) -> FoldedLines:
+    """Fold lines for the mart, but never together if they differ in a column to be kept `apart`."""
+    sales = with_goods(customer_lines(order_lines, as_of), goods_work)
+    shipments = folded_shipments(mark_lines(order_lines, goods_work, as_of), *apart)
+    return FoldedLines(shipments, folded_orders(tested_lines(sales), *apart), sales)
+
+
+def build_order_mart(
+    tables: ShopTables, as_of: date, folded: FoldedLines | None = None
+) -> DataFrame:
+    """Declare the purchase mart, of the tables' lines or of lines that are already `folded`.
 
     The history is read twice: once by purchase day for the dates, values and lists, and once by
     order for the counts. The month's and coming year's sales read only those shipments. Each pass
     folds the lines before anything is shuffled by customer, so joining them moves no data.
     """
-    lines = goods_lines(tables, as_of)
-    bought = scoped_goods(shipments(tables, as_of), as_of)
+    folded = folded or fold_lines(tables.order_lines, tables.goods_work, as_of)
+    bought = scoped_goods(numbered_shipments(folded.shipments), as_of)
     figures = goods_lists(bought, tables.goods_work, SCOPES, *history_figures(as_of))
-    figures = figures.join(order_counts(lines), "customer")
-    figures = with_current_sales(figures, lines, tables.regulars, as_of)
+    figures = figures.join(counted_orders(folded.orders), "customer")
+    figures = with_current_sales(figures, folded.sales, tables.regulars, as_of)
     return (
         mart_rows(figures, tables, sen=(*MONTH_TOTALS, YEAR_TOTAL, *LTV_SPANS))
         .withColumns(run_date_columns(as_of))

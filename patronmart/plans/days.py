@@ -38,8 +38,13 @@ def marked_lines(tables: ShopTables, as_of: date) -> DataFrame:
 
     A line `counts` in the purchase mart if it is not after `as_of` and has goods from the master.
     """
-    lines = live_lines(tables.order_lines).where(F.isnotnull("customer") & F.isnotnull("order_dt"))
-    goods = typed_goods(tables.goods_work).withColumn("listed", F.lit(True))
+    return mark_lines(tables.order_lines, tables.goods_work, as_of)
+
+
+def mark_lines(order_lines: DataFrame, goods_work: DataFrame, as_of: date) -> DataFrame:
+    """`marked_lines` for lines that may carry columns of the caller's own."""
+    lines = live_lines(order_lines).where(F.isnotnull("customer") & F.isnotnull("order_dt"))
+    goods = typed_goods(goods_work).withColumn("listed", F.lit(True))
     counts = F.isnotnull("listed") & (F.col("order_date") <= as_of)
     return lookup(lines, goods, "goods", "left").withColumn("counts", counts)
 

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from patronmart import ShopTables
+from patronmart import ShopTables, rules
 from patronmart.crosscheck import crosscheck_sql
 from patronmart.ingest.upsert import order_lines_upsert
 from patronmart.marts import backfill, order_mart, upkeep
@@ -199,3 +199,42 @@ def test_a_backfilled_date_equals_the_mart_of_the_tables_of_its_day(spark, sampl
         statement = moved_to(crosscheck_sql(order_customer_mart), date(2019, 5, 31))
         expected = connection.sql(statement).fetchall()
     assert_same_rows(read_parts(spark, f"{tmp_path}/{HISTORY}").collect(), expected)
+
+
+def test_a_backfill_rebuilds_only_customers_with_news_and_equals_full_builds(
+    spark, shop, tmp_path, monkeypatch
+):
+    news = {
+        "cancelled": line("2019-11-05", cancel_dt="2020-02-01"),
+        "returned": line("2019-11-05", return_dt="2020-02-29 23:59"),
+        "loaded late": line("2019-11-05", created_at="2020-02-01"),
+        "booked ahead": line("2020-02-29", created_at="2019-12-01"),
+        "a year on": line("2019-01-31"),
+        "just a year on": line("2019-02-28"),
+        "shipped late": line("2019-11-05", ship_dt="2020-02-01"),
+        "due in a year": line("2019-11-05", ship_dt="2021-02-28"),
+    }
+    quiet = {
+        "bought before": line("2020-01-31", ship_dt="2020-01-31"),
+        "lapsing": line("2019-10-20", ship_dt="2019-10-31"),
+        "just active": line("2019-10-20", ship_dt="2019-11-01"),
+        "lapsing in makeup": line("2019-08-20", ship_dt="2019-09-01", goods="M"),
+        "within the year": line("2019-03-01"),
+    }
+    lines = [row | {"customer": code} for code, row in (news | quiet).items()]
+    classes = {"G": rules.FULL_SIZE_SKINCARE, "M": rules.FULL_SIZE_MAKEUP}
+    folder = shop(
+        order_lines=lines + [line("2018-05-01", customer=code) for code in news | quiet],
+        customers=[{"customer": code} for code in [*news, *quiet, "shipped late", "lapsing"]],
+        goods_work=[{"goods": code, "product_kbn": kind} for code, kind in classes.items()],
+    )
+    build, leap_day = backfill.build_order_mart, date(2020, 2, 29)
+    monkeypatch.setattr(backfill, "build_order_mart", builds := Mock(wraps=build))
+    order_mart_backfill(spark, folder, leap_day, str(tmp_path), months=2)
+
+    [given] = [call.args[2] for call in builds.call_args_list if call.args[1] == leap_day]
+    assert {row.customer for row in given.shipments.collect()} == set(news)
+    full = build(backfill.as_they_stood(ShopTables.from_folder(spark, folder), leap_day), leap_day)
+    stored = read_parts(spark, f"{tmp_path}/{HISTORY}").where(f"date = '{leap_day}'")
+    assert stored.dtypes == full.dtypes
+    assert_same_rows(stored.collect(), full.collect())
