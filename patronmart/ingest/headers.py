@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronmart.functions.money import total
 from patronmart.functions.orders import is_live
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import sparse_lookup
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sinks.snapshot import SnapshotTable
 from patronmart.sources.tables import Source, open_tables
@@ -46,5 +46,5 @@ def order_headers(spark: SparkSession, source: Source, target: str | None = None
         folded.select(*columns, finding.alias("finding"))
     )
     doubtful = orders.where(F.col("finding") != "ok").select("order_id", "finding")
-    SnapshotTable(spark, f"{target}/{REVIEW}").publish(lookup(lines, doubtful, "order_id"))
+    SnapshotTable(spark, f"{target}/{REVIEW}").publish(sparse_lookup(lines, doubtful, "order_id"))
     return orders

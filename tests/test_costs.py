@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronmart import ShopTables
 from patronmart.ingest import upsert
+from patronmart.ingest.headers import order_headers
 from patronmart.marts import refresh, upkeep
 from patronmart.sinks.keyed import KeyedTable
 from tests.shops import day, line
@@ -78,3 +79,8 @@ def test_a_patch_does_not_shuffle_the_rows_that_stay(spark, shop, wide, tmp_path
     refresh.refresh(spark, folder, str(tmp_path))
     patch = functools.partial(upkeep.patched_order_mart, spark, folder, target=str(tmp_path))
     assert shuffled_bytes(patch) < 50 * len(name)
+
+
+def test_only_the_lines_for_review_are_shuffled_whole(spark, shop, wide, shuffled_bytes):
+    wide["order_lines"][0]["amt"] = 1
+    assert shuffled_bytes(lambda: order_headers(spark, shop(**wide))) < A_TENTH
