@@ -1,5 +1,6 @@
 """What customers spend, against each other and over time."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -105,20 +106,26 @@ def spend_deciles(spark: SparkSession, source: Source, as_of: date | None = None
 
 
 def trailing_year_spend(
-    spark: SparkSession, source: Source, as_of: date | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, lines_per_task: int = 200_000
 ) -> DataFrame:
     """Give for each purchase day the spend, purchase days and distinct goods of the year up to it.
 
     A purchase counts for a year, and so does its goods code, whose overlapping years are merged.
     Every figure is then a running sum of what enters and leaves on each day, and no set of goods
     is ever built.
+
+    Sorting and summing these narrow rows takes many times their shuffled bytes, by which Spark
+    would size the tasks. So once the lines are folded, there is a task for every `lines_per_task`.
     """
     as_of = as_of or today()
-    lines = customer_lines(open_tables(spark, source).order_lines, as_of)
-    lines = lines.withColumnRenamed("order_date", "start_date")
+    order_lines = open_tables(spark, source).order_lines
+    needed = math.ceil(order_lines.count() / lines_per_task)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    lines = customer_lines(order_lines, as_of).withColumnRenamed("order_date", "start_date")
     year_end = F.date_add("start_date", YEAR_DAYS)
     days = lines.groupBy("customer", "start_date").agg(total("value").alias("spend"))
     goods_days = lines.select("customer", "goods", "start_date").dropna().distinct()
+    goods_days = goods_days.repartition(tasks, "customer", "goods")
     goods_years = merge_intervals(
         goods_days.withColumn("end_date", year_end), ["customer", "goods"]
     )
@@ -130,13 +137,16 @@ def trailing_year_spend(
     changes = (
         end_points(intervals)
         .where(F.col("calendar_date") <= as_of)
-        .groupBy("customer", F.col("calendar_date").alias("order_date"))
+        .withColumnRenamed("calendar_date", "order_date")
+        .repartition(tasks, "customer", "order_date")
+        .groupBy("customer", "order_date")
         .agg(
             F.max(F.when(sign > 0, spend)).alias("day_spend"),
             F.sum(F.when(sign > 0, spend).otherwise(-spend)).alias("year_spend"),
             F.sum(F.when(is_day, sign).otherwise(0)).alias("year_days"),
             F.sum(F.when(is_day, 0).otherwise(sign)).alias("year_goods"),
         )
+        .repartition(tasks, "customer")
     )
     so_far = Window.partitionBy("customer").orderBy("order_date")
     purchased = F.when(F.isnotnull("day_spend"), F.col("order_date"))

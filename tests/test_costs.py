@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from patronmart import ShopTables
 from patronmart.ingest import upsert
 from patronmart.ingest.headers import order_headers
+from patronmart.lifecycle.spend import trailing_year_spend
 from patronmart.marts import refresh, upkeep
 from patronmart.sinks.keyed import KeyedTable
+from tests.comparison import assert_matches_sql
 from tests.shops import day, line
 
 LINES, PADDING = 1000, 4000
@@ -84,3 +86,11 @@ def test_a_patch_does_not_shuffle_the_rows_that_stay(spark, shop, wide, tmp_path
 def test_only_the_lines_for_review_are_shuffled_whole(spark, shop, wide, shuffled_bytes):
     wide["order_lines"][0]["amt"] = 1
     assert shuffled_bytes(lambda: order_headers(spark, shop(**wide))) < A_TENTH
+
+
+def test_trailing_years_take_more_tasks_for_more_lines(spark, shop):
+    lines = [line(day(-7 * n), customer=f"C{n % 3}", goods=f"G{n % 20}") for n in range(120)]
+    folder = shop(order_lines=lines)
+    spend = trailing_year_spend(spark, folder, lines_per_task=5)
+    assert spend.rdd.getNumPartitions() >= 24
+    assert_matches_sql(trailing_year_spend, spend, folder)
