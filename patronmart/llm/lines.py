@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronmart.llm.documents import BLANKS, boxed, row_key, unboxed, whole_text
 from patronmart.llm.line_runs import HASH, LineIndex
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import lookup, sparse_lookup
 from patronmart.sinks.scratch import scratch_folder, written
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -97,7 +97,7 @@ def _without_common(docs: DataFrame, lines: DataFrame, index: LineIndex) -> Data
     parts = F.col("parts")
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "dropped")
     return (
-        lookup(boxed(docs, row_key()), losses, "row_key", "left")
+        sparse_lookup(boxed(docs, row_key()), losses, "row_key", "left")
         .withColumn("parts", F.when(F.isnotnull("dropped"), F.split("doc.text", "\n")))
         .withColumn("new_text", F.array_join(F.transform(staying, lambda n: parts[n]), "\n"))
     )

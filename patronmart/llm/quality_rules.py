@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronmart.llm.documents import WORD, boxed, let, row_key, unboxed, whole_text
 from patronmart.llm.mcd import chi_squared_quantile, fit_mcd, squared_distance
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import lookup, sparse_lookup
 from patronmart.sinks.scratch import written
 
 MIN_WORDS = 20
@@ -48,7 +48,7 @@ def keep_quality(docs: DataFrame, confidence: float = 0.999, min_peers: int = 30
     """The rows of `docs` that `judge_quality` keeps."""
     rejected = _judged(docs, confidence, min_peers).where(~F.col("kept")).select("row_key")
     rows = boxed(docs, row_key("lang", "source"))
-    return unboxed(lookup(rows, written(rejected.distinct()), "row_key", "left_anti"))
+    return unboxed(sparse_lookup(rows, written(rejected.distinct()), "row_key", "left_anti"))
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:

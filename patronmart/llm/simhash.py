@@ -19,7 +19,7 @@ from patronmart.llm.arrays import portions
 from patronmart.llm.blocks import Forest, block_pairs
 from patronmart.llm.documents import boxed, row_key, unboxed, whole_text
 from patronmart.operators.components import connected_components
-from patronmart.operators.joins import lookup
+from patronmart.operators.joins import lookup, sift
 from patronmart.operators.ranking import first_per_key
 from patronmart.sinks.scratch import written
 
@@ -64,16 +64,30 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep the row with the smallest id of each group, once even if that row is repeated."""
+    """Keep the row with the smallest id of each group, once even if that row is repeated.
+
+    Verdicts are reached on row keys. Only texts that may have to go are shuffled to meet them.
+    """
+    rows = _grouped(docs, shingle_words, max_distance)
     seniority = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
     keepers = (
-        _grouped(docs, shingle_words, max_distance)
-        .groupBy("component")
-        .agg(F.min(seniority)["row_key"].alias("row_key"))
+        rows.groupBy("component")
+        .agg(F.min(seniority)["row_key"].alias("keeper"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    surplus = written(
+        lookup(rows, keepers, "component")
+        .groupBy("row_key")
+        .agg(
+            F.bool_and(F.col("row_key") != F.col("keeper")).alias("loses"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("loses") | (F.col("copies") > 1))
     )
+    doubtful, safe = sift(boxed(docs, row_key()), surplus, "row_key")
+    staying = lookup(doubtful, surplus.where("loses").select("row_key"), "row_key", "left_anti")
     other_columns = F.col("doc").dropFields("text").cast("string")
-    rows = first_per_key(boxed(docs, row_key()), ["row_key"], [other_columns])
-    return unboxed(rows.join(keepers, "row_key", "left_semi"))
+    return unboxed(safe.union(first_per_key(staying, ["row_key"], [other_columns])))
 
 
 def fingerprint_links(

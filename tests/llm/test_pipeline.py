@@ -1,5 +1,7 @@
 """Every stage's decisions reach the next one. The credential is made up."""
 
+import pytest
+
 import corpus_pipeline
 from patronmart.sinks.scratch import written
 from tests.llm.corpora import documents, odd_rows, prose
@@ -34,3 +36,11 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, [], clashing=False).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+@pytest.mark.parametrize("name", ["quality_rules", "line_dedup", "simhash_dedup"])
+def test_texts_that_a_stage_leaves_alone_are_not_shuffled(spark, corpus, shuffled_bytes, name):
+    texts = [prose(n, 8000).replace("\n", " ") for n in range(20)]
+    texts += [f"{BANNER}\n{prose(99, 5)}"] * 6
+    docs, stage = corpus(enumerate(texts)), dict(corpus_pipeline.STAGES)[name]
+    assert shuffled_bytes(lambda: written(stage(spark, docs, "unused"))) < sum(map(len, texts)) / 4
