@@ -26,8 +26,13 @@ def value_in_sen() -> Column:
 
 def mart_rows(figures: DataFrame, tables: ShopTables, sen: tuple[str, ...] = ()) -> DataFrame:
     """Keep known customers, and turn their sums in `sen` into yen, once per master row."""
+    return in_yen(known_customers(figures, tables.customers), sen)
+
+
+def in_yen(known: DataFrame, sen: tuple[str, ...]) -> DataFrame:
+    """Turn known customers' sums in `sen` into yen, once for each of their `customer_rows`."""
     yen = {name: F.col(name) * F.col("customer_rows") / 100 for name in sen}
-    return known_customers(figures, tables.customers).withColumns(yen).drop("customer_rows")
+    return known.withColumns(yen).drop("customer_rows")
 
 
 def _kind_marks() -> dict[str, Column]:
@@ -38,6 +43,10 @@ def _trial_marks() -> dict[str, Column]:
     return {f"has_{name}": F.col("goods_type") == kind for name, kind in rules.TRIAL_SETS.items()}
 
 
+def _shipment_marks() -> dict[str, Column]:
+    return _kind_marks() | _trial_marks()
+
+
 def _shipped(condition: Column) -> Column:
     return F.when(condition, F.col("ship_date"))
 
@@ -93,17 +102,24 @@ def shipments(tables: ShopTables, as_of: date) -> DataFrame:
 
 
 def folded_shipments(marked: DataFrame, *apart: str) -> DataFrame:
-    """One row per shipment of marked lines, and per value of the columns to be kept `apart`."""
-    marks = [F.max(mark).alias(name) for name, mark in (_kind_marks() | _trial_marks()).items()]
-    groups = marked.groupBy("customer", "order_date", "counts", "ship_date", *apart)
-    return groups.agg(F.sum(value_in_sen()).alias("sen"), basket(), *marks)
+    """One row per shipment of marked lines, and per value of the columns to be kept `apart`.
+
+    Spark sorts the lines to collect the baskets, so their product texts are first reduced to the
+    bits of one number, `marks`.
+    """
+    tests = _shipment_marks().values()
+    marks = sum(F.when(test, 1 << n).otherwise(0) for n, test in enumerate(tests))
+    narrow = marked.withColumns({"sen": value_in_sen(), "marks": marks})
+    groups = narrow.groupBy("customer", "order_date", "counts", "ship_date", *apart)
+    return groups.agg(F.sum("sen").alias("sen"), basket(), F.bit_or("marks").alias("marks"))
 
 
 def numbered_shipments(folded: DataFrame) -> DataFrame:
     """The folded shipments that count, numbered. A shipment may come in several rows."""
     whole = Window.partitionBy("customer")
     values = {name: value.over(whole) for name, value in _lifetime_values().items()}
-    return numbered_days(folded).where("counts").withColumns(values)
+    marks = {name: F.bit_get("marks", F.lit(n)) == 1 for n, name in enumerate(_shipment_marks())}
+    return numbered_days(folded).where("counts").withColumns(values | marks)
 
 
 def history_figures(as_of: date) -> list[Column]:

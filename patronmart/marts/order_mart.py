@@ -1,5 +1,6 @@
 """The purchase mart: one row of 66 figures for every known customer who has bought something."""
 
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from patronmart.marts.history import (
     NTH_SHIP_DATES,
     folded_shipments,
     history_figures,
-    mart_rows,
+    in_yen,
     numbered_shipments,
 )
 from patronmart.marts.lists import SCOPES, goods_lists, scoped_goods
@@ -22,6 +23,7 @@ from patronmart.marts.order_counts import counted_orders, folded_orders, tested_
 from patronmart.marts.stored import build_label, stored_date, stored_mart
 from patronmart.plans.days import mark_lines
 from patronmart.plans.lines import customer_lines, with_goods
+from patronmart.plans.masters import known_customers
 from patronmart.rules import TRIAL_SETS
 from patronmart.sinks.scratch import scratch_folder
 from patronmart.sources.tables import ShopTables, Source, open_tables
@@ -32,6 +34,9 @@ EARLIER_SEGMENTS = "earlier_segments"
 # The columns that make a campaign segment, as they are for a customer who is not in the mart.
 NO_SEGMENT = {"f_rank": "F0", "skincare_active": False, "make_active": False}
 
+# Making the mart rows of so many lines takes a few hundred MB.
+LINES_PER_TASK = 500_000
+
 
 def _lists(subject: str) -> list[str]:
     return [f"{scope}_{subject}" for scope in SCOPES]
@@ -89,15 +94,22 @@ def build_order_mart(
 
     The history is read twice: once by purchase day for the dates, values and lists, and once by
     order for the counts. The month's and coming year's sales read only those shipments. Each pass
-    folds the lines before anything is shuffled by customer, so joining them moves no data.
+    folds the lines before anything is shuffled by customer, and the wide lists are joined last.
+
+    The lists take many times the bytes of the shipments, by which Spark would size their tasks.
+    So the lines are counted now, and a large history gets a task for every LINES_PER_TASK.
     """
     folded = folded or fold_lines(tables.order_lines, tables.goods_work, as_of)
-    bought = scoped_goods(numbered_shipments(folded.shipments), as_of)
+    totals = with_current_sales(counted_orders(folded.orders), folded.sales, tables.regulars, as_of)
+    shipments, totals = folded.shipments, known_customers(totals, tables.customers)
+    if (needed := math.ceil(tables.order_lines.count() / LINES_PER_TASK)) > 1:
+        tasks = max(needed, shipments.sparkSession.sparkContext.defaultParallelism)
+        # The totals go to the same tasks, or Spark might shuffle the lists to meet them.
+        shipments, totals = (rows.repartition(tasks, "customer") for rows in (shipments, totals))
+    bought = scoped_goods(numbered_shipments(shipments), as_of)
     figures = goods_lists(bought, tables.goods_work, SCOPES, *history_figures(as_of))
-    figures = figures.join(counted_orders(folded.orders), "customer")
-    figures = with_current_sales(figures, folded.sales, tables.regulars, as_of)
     return (
-        mart_rows(figures, tables, sen=(*MONTH_TOTALS, YEAR_TOTAL, *LTV_SPANS))
+        in_yen(figures.join(totals, "customer"), (*MONTH_TOTALS, YEAR_TOTAL, *LTV_SPANS))
         .withColumns(run_date_columns(as_of))
         .select(COLUMNS)
     )

@@ -10,7 +10,8 @@ from patronmart import ShopTables
 from patronmart.ingest import upsert
 from patronmart.ingest.headers import order_headers
 from patronmart.lifecycle.spend import trailing_year_spend
-from patronmart.marts import refresh, upkeep
+from patronmart.marts import order_mart, refresh, upkeep
+from patronmart.marts.stored import stored_mart
 from patronmart.sinks.keyed import KeyedTable
 from tests.comparison import assert_matches_sql
 from tests.shops import day, line
@@ -74,6 +75,27 @@ def test_a_first_report_shuffles_no_whole_lines(spark, big, wide, many_parts, sh
     assert shuffled_bytes(lambda: refresh.mart_segment_report(spark, big(**wide))) < A_TENTH
 
 
+def test_a_first_report_takes_more_tasks_for_more_lines(spark, messy, tmp_path, monkeypatch):
+    lines, target = ShopTables.from_folder(spark, messy).order_lines.count(), str(tmp_path)
+    monkeypatch.setattr(order_mart, "LINES_PER_TASK", lines // 24)
+    report = refresh.mart_segment_report(spark, messy, target=target)
+    mart = stored_mart(spark, target, order_mart.ORDER_MART).read()
+    assert len(mart.inputFiles()) > 12
+    assert_matches_sql(order_mart.order_customer_mart, mart, messy)
+    assert_matches_sql(refresh.mart_segment_report, report, messy)
+
+
+@pytest.mark.parametrize("partitions", ["2", "64"])
+def test_sized_tasks_shuffle_no_lists(
+    spark, big, wide, monkeypatch, configure, shuffled_bytes, partitions
+):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    monkeypatch.setattr(order_mart, "LINES_PER_TASK", LINES // 10)
+    name = noise(0, 40_000)
+    tables = big(**wide, goods_work=[{"goods": "G", "product_name": name}])
+    assert shuffled_bytes(lambda: order_mart.order_customer_mart(spark, tables)) < 50 * len(name)
+
+
 def test_a_patch_does_not_shuffle_the_rows_that_stay(spark, shop, wide, tmp_path, shuffled_bytes):
     wide["customers"] = wide["customers"][:200]
     name = noise(0, 40_000)

@@ -9,7 +9,7 @@ from patronmart.crosscheck import REPORT_DATE
 from patronmart.marts.coupon_mart import build_coupon_mart
 from patronmart.marts.history import order_frequency_rank
 from patronmart.marts.order_base import enriched_lines
-from patronmart.marts.order_mart import build_order_mart
+from patronmart.marts.order_mart import build_order_mart, fold_lines
 from patronmart.sales.monthly import new_repeat_returning_sales
 from patronmart.trace.inputs import read_goods
 
@@ -52,6 +52,13 @@ def test_the_purchase_mart_shuffles_only_aggregates_by_customer_and_copies_no_li
     assert not re.search("Expand|Cartesian|NestedLoop|Python|SinglePartition", text)
 
 
+def test_lines_lose_their_product_texts_before_they_are_sorted_into_baskets(tables, plan):
+    shipments = fold_lines(tables.order_lines, tables.goods_work, REPORT_DATE).shipments
+    inputs = re.findall(r"\) ObjectHashAggregate\nInput .*", plan(shipments, "formatted"))
+    assert inputs
+    assert not re.search("product_kbn|goods_type|category", "".join(inputs))
+
+
 def test_the_coupon_mart_scans_once_and_limits_before_it_shuffles(tables, plan):
     text = plan(build_coupon_mart(tables, REPORT_DATE))
     assert text.count("coupons.parquet") == text.count("Join") == 1
